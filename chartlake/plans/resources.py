@@ -96,3 +96,23 @@ def release_access_urls(spark: SparkSession, base: str) -> DataFrame:
     return decl.join(urls, ["cluster", "kind", "object_namespace", "name"]).select(
         *RELEASE, "url", "source"
     ).distinct()
+
+
+def live_resources_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Live state maintained by the streaming job over the watch feed."""
+    from chartlake.session import scratch_path
+    from chartlake.sources.tables import table_path
+    from chartlake.streaming.live import run_live_resources
+
+    run = scratch_path(spark, "live-resources")
+    return run_live_resources(spark, table_path(base, "watch_events"), f"{run}/state", f"{run}/checkpoint")
+
+
+def repo_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Repository sync and cleanup actions emitted by the streaming job."""
+    from chartlake.session import scratch_path
+    from chartlake.sources.tables import table_path
+    from chartlake.streaming.repo_changes import run_repo_changes
+
+    run = scratch_path(spark, "repo-changes")
+    return run_repo_changes(spark, table_path(base, "watch_events"), f"{run}/actions", f"{run}/checkpoint")

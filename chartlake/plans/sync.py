@@ -115,8 +115,8 @@ def sync_catalog(spark: SparkSession, base: str, target: str | None = None) -> D
     out = S.sync_catalog(t.repo_specs, t.index_fetches, t.asset_fetches, catalog_charts(t), stored_repos(t))
     root = target or scratch_path(spark, "catalog")
     tables = {k: v for k, v in out.items()}
-    name, _ = catalog_store.write_snapshot(spark, root, tables)
-    return spark.read.parquet(f"{root}/{name}/report")
+    catalog_store.write_snapshot(spark, root, tables)
+    return spark.read.parquet(f"{catalog_store.latest_snapshot(spark, root)}/report")
 
 
 def write_catalog(spark: SparkSession, base: str, mode: str = "append-snapshot", target: str | None = None) -> DataFrame:
@@ -127,3 +127,19 @@ def write_catalog(spark: SparkSession, base: str, mode: str = "append-snapshot",
 
 def current_index_entries(t: Tables) -> DataFrame:
     return parse_index_entries(current_fetches(t.index_fetches)).where(F.col("error").isNull())
+
+
+def continuous_sync(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Runs the change-stream sync over the watch feed until caught up and
+    returns charts per repository of the resulting catalog."""
+    from chartlake.sources.tables import table_path
+    from chartlake.streaming.continuous_sync import catalog_summary, start_continuous_sync
+
+    t = Tables(spark, base)
+    run = target or scratch_path(spark, "continuous-sync")
+    q = start_continuous_sync(
+        spark, table_path(base, "watch_events"), f"{run}/catalog", f"{run}/checkpoint", t.repo_specs,
+        t.index_fetches, t.asset_fetches, catalog_charts(t), stored_repos(t),
+    )
+    q.awaitTermination()
+    return catalog_summary(spark, f"{run}/catalog")

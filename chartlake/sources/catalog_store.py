@@ -36,39 +36,56 @@ TABLE_SCHEMAS = {"charts": SCHEMAS["catalog_charts"], "repos": SCHEMAS["catalog_
 _MARKERS = "_published"
 
 
-def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> tuple[str, DataFrame]:
+def write_snapshot(
+    spark: SparkSession, root: str, tables: dict[str, DataFrame], name: str | None = None
+) -> tuple[str, DataFrame]:
     """Writes ``tables`` into a new snapshot under ``root`` and publishes it.
 
     Returns the snapshot name and a DataFrame of ``(table_name, rows_written)``
     read back from the written files.
     """
-    name = f"snapshot-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    folder = f"{root.rstrip('/')}/{name}"
+    name = name or f"snapshot-{time.time_ns():020d}"
+    # Each attempt writes to its own folder; only the marker names the one published.
+    folder = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:8]}"
     for table, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{table}")
     counts = [(t, spark.read.parquet(f"{folder}/{t}").count()) for t in tables]
-    spark.createDataFrame([(name,)], "snapshot string").coalesce(1).write.mode("errorifexists").json(
-        f"{root.rstrip('/')}/{_MARKERS}/{name}"
-    )
+    spark.createDataFrame([(name, folder)], "snapshot string, folder string").coalesce(1).write.mode(
+        "errorifexists"
+    ).json(f"{root.rstrip('/')}/{_MARKERS}/{name}")
     schema = StructType([StructField("table_name", StringType()), StructField("rows_written", LongType())])
     return name, spark.createDataFrame(counts, schema)
 
 
+def _markers(spark: SparkSession, root: str) -> DataFrame | None:
+    from chartlake.streaming.feeds import path_exists
+
+    path = f"{root.rstrip('/')}/{_MARKERS}"
+    if not path_exists(spark, path):
+        return None
+    return spark.read.schema("snapshot string, folder string").json(f"{path}/*")
+
+
+def is_published(spark: SparkSession, root: str, name: str) -> bool:
+    markers = _markers(spark, root)
+    return markers is not None and markers.where(F.col("snapshot") == name).limit(1).count() > 0
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Name of the newest published snapshot, or None."""
-    try:
-        markers = spark.read.schema("snapshot string").json(f"{root.rstrip('/')}/{_MARKERS}/*")
-    except Exception:
+    """Folder of the newest published snapshot, or None."""
+    markers = _markers(spark, root)
+    if markers is None:
         return None
-    row = markers.agg(F.max("snapshot")).first()
+    row = markers.agg(F.max_by("folder", "snapshot")).first()
     return row[0] if row else None
 
 
 def read_table(spark: SparkSession, root: str, table: str, snapshot: str | None = None) -> DataFrame:
-    snap = snapshot or latest_snapshot(spark, root)
-    if snap is None:
+    """One table of a snapshot folder (the newest published by default)."""
+    folder = snapshot or latest_snapshot(spark, root)
+    if folder is None:
         return spark.createDataFrame([], TABLE_SCHEMAS[table])
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{root.rstrip('/')}/{snap}/{table}")
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{folder}/{table}")
 
 
 def write_catalog(
