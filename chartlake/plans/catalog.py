@@ -138,3 +138,9 @@ def catalog_search_page(
     return paged.join(C.chart_summaries(charts), "chart_id").select(
         "chart_id", "position", F.col("total_pages").cast("int"), "latest_version", "short_description"
     )
+
+
+def export_documents(spark: SparkSession, base: str, kind: str = "chart") -> DataFrame:
+    from chartlake.sources.documents import export_documents as export
+
+    return export(catalog_charts(Tables(spark, base)), kind)

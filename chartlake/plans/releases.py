@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartlake.operators import releases as R
 from chartlake.plans.catalog import catalog_charts
+from chartlake.session import write_table
 from chartlake.sources.tables import Tables
 
 
@@ -15,8 +16,11 @@ def release_history(t: Tables) -> DataFrame:
     return R.normalize_releases(t.release_revisions)
 
 
-def release_catalog_load(spark: SparkSession, base: str) -> DataFrame:
-    return release_history(Tables(spark, base)).select(
+def release_catalog_load(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Writes the normalised history table and returns it."""
+    history = release_history(Tables(spark, base))
+    stored = write_table(spark, history, "release-history", path)
+    return stored.select(
         "cluster", "namespace", "release_name", "revision", "status", "chart_name", "chart_version",
         "app_version", "updated_at", "deleted_at",
     )
@@ -51,7 +55,16 @@ def update_report(spark: SparkSession, base: str, pick: str = "lowest") -> DataF
 
 
 def upgrade_check(spark: SparkSession, base: str) -> DataFrame:
-    return R.upgrade_rollup(update_report(spark, base))
+    """Writes the per-release update report, then the per-namespace rollup of it."""
+    report = write_table(spark, update_report(spark, base), "update-report")
+    return write_table(spark, R.upgrade_rollup(report), "upgrade-rollup")
+
+
+def check_change_requests(spark: SparkSession, base: str) -> DataFrame:
+    from chartlake.plans.access import namespaces
+
+    t = Tables(spark, base)
+    return R.check_change_requests(t.change_requests, release_history(t), namespaces(t))
 
 
 def rollback_targets(spark: SparkSession, base: str) -> DataFrame:

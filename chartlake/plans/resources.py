@@ -9,6 +9,7 @@ from chartlake.operators import releases as R
 from chartlake.operators import resources as K
 from chartlake.plans.releases import release_history
 from chartlake.sources.manifests import manifest_objects as parse_manifests
+from chartlake.session import write_table
 from chartlake.sources.tables import Tables
 
 RELEASE = ["cluster", "namespace", "release_name"]
@@ -52,9 +53,10 @@ def join_live_state(spark: SparkSession, base: str) -> DataFrame:
     return K.join_live_state(inventory(t), live_state(t)).select(*RELEASE, "doc", "missing", "object")
 
 
-def health(t: Tables) -> DataFrame:
+def health(t: Tables, live: DataFrame | None = None) -> DataFrame:
     latest = R.latest_revisions(release_history(t).select(*RELEASE, "revision", "status", "deleted_at"))
-    return K.release_health(latest, K.join_live_state(inventory(t), live_state(t)))
+    live = live_state(t) if live is None else live
+    return K.release_health(latest, K.join_live_state(inventory(t), live))
 
 
 def release_health(spark: SparkSession, base: str) -> DataFrame:
@@ -62,9 +64,13 @@ def release_health(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fleet_health_report(spark: SparkSession, base: str) -> DataFrame:
-    return health(Tables(spark, base)).groupBy("cluster", "namespace", "label").agg(
+    """Refreshes live state from the watch feed by the streaming job, then
+    writes and returns release counts per cluster, namespace and label."""
+    live = live_resources_stream(spark, base)
+    report = health(Tables(spark, base), live).groupBy("cluster", "namespace", "label").agg(
         F.count(F.lit(1)).alias("releases")
     )
+    return write_table(spark, report, "fleet-health")
 
 
 def workload_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -105,7 +111,8 @@ def live_resources_stream(spark: SparkSession, base: str) -> DataFrame:
     from chartlake.streaming.live import run_live_resources
 
     run = scratch_path(spark, "live-resources")
-    return run_live_resources(spark, table_path(base, "watch_events"), f"{run}/state", f"{run}/checkpoint")
+    state = run_live_resources(spark, table_path(base, "watch_events"), f"{run}/state", f"{run}/checkpoint")
+    return write_table(spark, state, "live-resources", f"{run}/current")
 
 
 def repo_changes(spark: SparkSession, base: str) -> DataFrame:

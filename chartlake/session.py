@@ -40,6 +40,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     path = tempfile.mkdtemp(prefix="chartlake-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
@@ -50,3 +52,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{purpose}-{uuid.uuid4().hex}"
+
+
+def write_table(spark: SparkSession, df, purpose: str, path: str | None = None):
+    """Writes ``df`` as Parquet (a new folder under the shared checkpoint folder
+    unless ``path`` is given) and returns the table read back, so later steps
+    start from stored data instead of recomputing the lineage."""
+    target = path or scratch_path(spark, purpose)
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

@@ -9,7 +9,7 @@ as JSON in either storage dialect: dialect A keys the id ``ID`` and versions
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.sources.tables import SCHEMAS
@@ -29,11 +29,12 @@ _COMMON = (
     "maintainers:array<struct<name:string,email:string,url:string>>,raw_icon:string,"
     "icon_content_type:string,synced_at:timestamp"
 )
-DOCUMENT_SCHEMA = (
-    f"struct<ID:string,_id:string,{_COMMON},"
-    f"chartVersions:array<struct<{_VERSION_FIELDS.format(av='app_version')}>>,"
-    f"chartversions:array<struct<{_VERSION_FIELDS.format(av='appversion')}>>>"
-)
+# JSON field names are case-sensitive but column names are not, so each
+# dialect is read with its own schema.
+DOCUMENT_SCHEMAS = {
+    d: f"struct<{k['id']}:string,{_COMMON},{k['versions']}:array<struct<{_VERSION_FIELDS.format(av=k['app_version'])}>>>"
+    for d, k in DIALECTS.items()
+}
 
 
 def export_documents(charts: DataFrame, kind: str = "chart") -> DataFrame:
@@ -63,33 +64,40 @@ def export_documents(charts: DataFrame, kind: str = "chart") -> DataFrame:
 
 def read_catalog_documents(docs: DataFrame, text: str = "document") -> DataFrame:
     """Typed catalog rows from stored chart documents of either dialect."""
-    d = docs.select(F.from_json(F.col(text), DOCUMENT_SCHEMA, JSON_OPTIONS).alias("d")).select("d.*")
-    a_versions = F.transform(
-        "chartVersions",
-        lambda x: F.struct(x["version"].alias("version"), x["app_version"].alias("app_version"), x["created"].alias("created"),
-                           x["digest"].alias("digest"), x["urls"].alias("urls")),
-    )
-    b_versions = F.transform(
-        "chartversions",
-        lambda x: F.struct(x["version"].alias("version"), x["appversion"].alias("app_version"), x["created"].alias("created"),
-                           x["digest"].alias("digest"), x["urls"].alias("urls")),
-    )
-    out = d.select(
-        F.col("repo.namespace").alias("repo_namespace"),
-        F.col("repo.name").alias("repo_name"),
-        F.coalesce("ID", "_id").alias("chart_id"),
-        "name",
-        F.col("repo.url").alias("repo_url"),
-        "description",
-        "home",
-        "icon",
-        "keywords",
-        "sources",
-        "maintainers",
-        F.coalesce(a_versions, b_versions).alias("versions"),
-        "synced_at",
-        F.try_to_binary(F.col("raw_icon"), F.lit("base64")).alias("raw_icon"),
-        "icon_content_type",
+    a, b = DIALECTS["A"], DIALECTS["B"]
+    da = F.from_json(F.col(text), DOCUMENT_SCHEMAS["A"], JSON_OPTIONS)
+    db = F.from_json(F.col(text), DOCUMENT_SCHEMAS["B"], JSON_OPTIONS)
+    parsed = docs.select(da.alias("a"), db.alias("b"))
+    is_a = F.col("a")[a["id"]].isNotNull()
+
+    def pick(field: str) -> Column:
+        return F.when(is_a, F.col("a")[field]).otherwise(F.col("b")[field])
+
+    def versions(doc: str, k: dict) -> Column:
+        return F.transform(
+            F.col(doc)[k["versions"]],
+            lambda x: F.struct(
+                x["version"].alias("version"), x[k["app_version"]].alias("app_version"), x["created"].alias("created"),
+                x["digest"].alias("digest"), x["urls"].alias("urls"),
+            ),
+        )
+
+    out = parsed.select(
+        pick("repo")["namespace"].alias("repo_namespace"),
+        pick("repo")["name"].alias("repo_name"),
+        F.when(is_a, F.col("a")[a["id"]]).otherwise(F.col("b")[b["id"]]).alias("chart_id"),
+        pick("name").alias("name"),
+        pick("repo")["url"].alias("repo_url"),
+        pick("description").alias("description"),
+        pick("home").alias("home"),
+        pick("icon").alias("icon"),
+        pick("keywords").alias("keywords"),
+        pick("sources").alias("sources"),
+        pick("maintainers").alias("maintainers"),
+        F.when(is_a, versions("a", a)).otherwise(versions("b", b)).alias("versions"),
+        pick("synced_at").alias("synced_at"),
+        F.try_to_binary(pick("raw_icon"), F.lit("base64")).alias("raw_icon"),
+        pick("icon_content_type").alias("icon_content_type"),
     )
     cols = SCHEMAS["catalog_charts"].fieldNames()
     return out.select(*cols, "raw_icon", "icon_content_type")
