@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from chartlake.functions import valuetree as vt
+from chartlake.functions.partitioning import spread
 
 NODES = "array<struct<path:array<string>,type:string,value_json:string,ordinal:int>>"
 OPS = "array<struct<op:string,path:array<string>,value_json:string>>"
@@ -52,8 +53,7 @@ def load_yaml_values(text: str | None):
 # ---------------------------------------------------------------- UDFs
 
 
-@F.pandas_udf(StringType())
-def _flatten_udf(text: pd.Series) -> pd.Series:
+def __flatten_udf_impl(text: pd.Series) -> pd.Series:
     def one(t):
         doc = vt.loads(t)
         return None if doc is vt.MISSING else json.dumps(vt.flatten(doc), ensure_ascii=False)
@@ -61,8 +61,12 @@ def _flatten_udf(text: pd.Series) -> pd.Series:
     return text.map(one)
 
 
-@F.pandas_udf(StringType())
-def _nest_udf(nodes: pd.Series) -> pd.Series:
+# Marked non-deterministic so the optimizer never copies the call into a
+# pushed-down filter, which would run the Python code twice.
+_flatten_udf = F.pandas_udf(__flatten_udf_impl, StringType()).asNondeterministic()
+
+
+def __nest_udf_impl(nodes: pd.Series) -> pd.Series:
     def one(ns):
         if ns is None:
             return None
@@ -72,8 +76,12 @@ def _nest_udf(nodes: pd.Series) -> pd.Series:
     return nodes.map(one)
 
 
-@F.pandas_udf(StringType())
-def _apply_udf(text: pd.Series, edits: pd.Series) -> pd.Series:
+# Marked non-deterministic so the optimizer never copies the call into a
+# pushed-down filter, which would run the Python code twice.
+_nest_udf = F.pandas_udf(__nest_udf_impl, StringType()).asNondeterministic()
+
+
+def __apply_udf_impl(text: pd.Series, edits: pd.Series) -> pd.Series:
     def one(t, es):
         doc = vt.loads(t)
         doc = None if doc is vt.MISSING else doc
@@ -86,8 +94,12 @@ def _apply_udf(text: pd.Series, edits: pd.Series) -> pd.Series:
     return pd.Series([one(t, es) for t, es in zip(text, edits)])
 
 
-@F.pandas_udf(StringType())
-def _diff_udf(old: pd.Series, new: pd.Series) -> pd.Series:
+# Marked non-deterministic so the optimizer never copies the call into a
+# pushed-down filter, which would run the Python code twice.
+_apply_udf = F.pandas_udf(__apply_udf_impl, StringType()).asNondeterministic()
+
+
+def __diff_udf_impl(old: pd.Series, new: pd.Series) -> pd.Series:
     def one(a, b):
         x, y = vt.loads(a), vt.loads(b)
         x = None if x is vt.MISSING else x
@@ -97,8 +109,12 @@ def _diff_udf(old: pd.Series, new: pd.Series) -> pd.Series:
     return pd.Series([one(a, b) for a, b in zip(old, new)])
 
 
-@F.pandas_udf(StringType())
-def _rebase_udf(old_defaults: pd.Series, new_defaults: pd.Series, deployed: pd.Series) -> pd.Series:
+# Marked non-deterministic so the optimizer never copies the call into a
+# pushed-down filter, which would run the Python code twice.
+_diff_udf = F.pandas_udf(__diff_udf_impl, StringType()).asNondeterministic()
+
+
+def __rebase_udf_impl(old_defaults: pd.Series, new_defaults: pd.Series, deployed: pd.Series) -> pd.Series:
     def one(o, n, d):
         old, new, dep = load_yaml_values(o), load_yaml_values(n), vt.loads(d)
         if old is vt.MISSING or new is vt.MISSING or dep is vt.MISSING:
@@ -108,8 +124,12 @@ def _rebase_udf(old_defaults: pd.Series, new_defaults: pd.Series, deployed: pd.S
     return pd.Series([one(o, n, d) for o, n, d in zip(old_defaults, new_defaults, deployed)])
 
 
-@F.pandas_udf(StringType())
-def _form_udf(schema: pd.Series, values: pd.Series) -> pd.Series:
+# Marked non-deterministic so the optimizer never copies the call into a
+# pushed-down filter, which would run the Python code twice.
+_rebase_udf = F.pandas_udf(__rebase_udf_impl, StringType()).asNondeterministic()
+
+
+def __form_udf_impl(schema: pd.Series, values: pd.Series) -> pd.Series:
     def one(s, v):
         sch = vt.loads(s)
         if sch is vt.MISSING or not isinstance(sch, dict):
@@ -120,8 +140,12 @@ def _form_udf(schema: pd.Series, values: pd.Series) -> pd.Series:
     return pd.Series([one(s, v) for s, v in zip(schema, values)])
 
 
-@F.pandas_udf(StringType())
-def _validate_udf(schema: pd.Series, values: pd.Series) -> pd.Series:
+# Marked non-deterministic so the optimizer never copies the call into a
+# pushed-down filter, which would run the Python code twice.
+_form_udf = F.pandas_udf(__form_udf_impl, StringType()).asNondeterministic()
+
+
+def __validate_udf_impl(schema: pd.Series, values: pd.Series) -> pd.Series:
     def one(s, v):
         sch, val = vt.loads(s), vt.loads(v)
         if sch is vt.MISSING or val is vt.MISSING or not isinstance(sch, dict):
@@ -131,12 +155,19 @@ def _validate_udf(schema: pd.Series, values: pd.Series) -> pd.Series:
     return pd.Series([one(s, v) for s, v in zip(schema, values)])
 
 
+# Marked non-deterministic so the optimizer never copies the call into a
+# pushed-down filter, which would run the Python code twice.
+_validate_udf = F.pandas_udf(__validate_udf_impl, StringType()).asNondeterministic()
+
+
 # ---------------------------------------------------------------- operators
 
 
 def flatten_values(docs: DataFrame) -> DataFrame:
     """``value_nodes``: one row per node of every parsable document."""
-    parsed = docs.select("doc_id", F.from_json(_flatten_udf("text"), NODES).alias("n")).where(F.col("n").isNotNull())
+    # No filter on the UDF output: the optimizer would copy it below the
+    # projection and run the UDF twice. explode of a null array emits nothing.
+    parsed = spread(docs).select("doc_id", F.from_json(_flatten_udf("text"), NODES).alias("n"))
     return parsed.select("doc_id", F.explode("n").alias("x")).select(
         "doc_id", "x.path", "x.type", "x.value_json", F.col("x.ordinal").cast("int").alias("ordinal")
     )
@@ -145,7 +176,7 @@ def flatten_values(docs: DataFrame) -> DataFrame:
 def nest_values(nodes: DataFrame) -> DataFrame:
     """Inverse of :func:`flatten_values`: one compact JSON document per ``doc_id``."""
     g = nodes.groupBy("doc_id").agg(F.collect_list(F.struct("path", "type", "value_json", "ordinal")).alias("n"))
-    return g.select("doc_id", _nest_udf("n").alias("document"))
+    return spread(g, after_shuffle=True).select("doc_id", _nest_udf("n").alias("document"))
 
 
 def get_values(docs: DataFrame, path: list[str], default_json: str) -> DataFrame:
@@ -164,21 +195,20 @@ def edited_documents(docs: DataFrame, edits: DataFrame) -> DataFrame:
     e = edits.groupBy("doc_id").agg(
         F.collect_list(F.struct("seq", "edit_id", "op", "path", "value_json")).alias("edits")
     )
-    j = docs.join(e, "doc_id")
+    j = spread(docs.join(e, "doc_id"), after_shuffle=True)
     return j.select("doc_id", F.col("text").alias("original"), _apply_udf("text", "edits").alias("document"))
 
 
 def diff_values(pairs: DataFrame, keys: list[str], old: str = "original", new: str = "document") -> DataFrame:
     """Structural operations turning ``old`` into ``new`` per row of ``pairs``."""
-    ops = pairs.select(*keys, F.from_json(_diff_udf(old, new), OPS).alias("o"))
+    ops = spread(pairs).select(*keys, F.from_json(_diff_udf(old, new), OPS).alias("o"))
     return ops.select(*keys, F.explode("o").alias("x")).select(*keys, "x.op", "x.path", "x.value_json")
 
 
 def rebase_values(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Replays the user's changes (old defaults to deployed) on the new defaults."""
-    return rows.select(*keys, _rebase_udf("old_defaults", "new_defaults", "deployed").alias("document")).where(
-        F.col("document").isNotNull()
-    )
+    """Replays the user's changes (old defaults to deployed) on the new defaults;
+    null when one of the three documents does not parse."""
+    return rows.select(*keys, _rebase_udf("old_defaults", "new_defaults", "deployed").alias("document"))
 
 
 def form_parameters(schemas: DataFrame, keys: list[str]) -> DataFrame:
@@ -197,18 +227,25 @@ def prune_empty_parameters(nodes: DataFrame) -> DataFrame:
     """Top-level keys whose subtree holds a number or a non-empty string, in order.
 
     A per-(document, top-level key) ``bool_or`` decides; booleans, nulls, ''
-    and empty containers are empty."""
-    root_objects = nodes.where((F.size("path") == 0) & (F.col("type") == "object")).select("doc_id")
-    below = nodes.where(F.size("path") >= 1).select(
+    and empty containers are empty. One pass over the nodes, two partial
+    aggregations; documents whose root is not an object keep no keys."""
+    depth = F.size("path")
+    n = nodes.select(
         "doc_id",
-        F.col("path")[0].alias("key"),
-        F.when(F.size("path") == 1, F.col("ordinal")).alias("ord"),
+        F.when(depth >= 1, F.col("path")[0]).alias("key"),
+        F.when(depth == 1, F.col("ordinal")).alias("ord"),
+        F.when(depth == 0, F.col("type")).alias("root_type"),
         ((F.col("type") == "number") | ((F.col("type") == "string") & (F.col("value_json") != '""'))).alias("filled"),
     )
-    per_key = below.groupBy("doc_id", "key").agg(F.max("ord").alias("ord"), F.bool_or("filled").alias("keep"))
-    kept = per_key.where("keep").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("ord", "key"))).alias("k"))
-    return root_objects.join(kept, "doc_id", "left").select(
-        "doc_id", F.coalesce(F.array_join(F.transform("k", lambda x: x["key"]), ","), F.lit("")).alias("kept_keys")
+    per_key = n.groupBy("doc_id", "key").agg(
+        F.max("ord").alias("ord"), F.bool_or("filled").alias("keep"), F.max("root_type").alias("root_type")
+    )
+    per_doc = per_key.groupBy("doc_id").agg(
+        F.max("root_type").alias("root_type"),
+        F.sort_array(F.collect_list(F.when(F.col("key").isNotNull() & F.col("keep"), F.struct("ord", "key")))).alias("k"),
+    )
+    return per_doc.where(F.col("root_type") == "object").select(
+        "doc_id", F.array_join(F.transform("k", lambda x: x["key"]), ",").alias("kept_keys")
     )
 
 

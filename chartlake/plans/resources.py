@@ -9,6 +9,7 @@ from chartlake.operators import releases as R
 from chartlake.operators import resources as K
 from chartlake.plans.releases import release_history
 from chartlake.sources.manifests import manifest_objects as parse_manifests
+from chartlake.functions.partitioning import spread
 from chartlake.session import write_table
 from chartlake.sources.tables import Tables
 
@@ -17,8 +18,10 @@ RELEASE = ["cluster", "namespace", "release_name"]
 
 def manifest_objects(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
     t = Tables(spark, base)
-    docs = t.release_revisions.dropDuplicates(RELEASE + ["revision"])
-    return parse_manifests(docs, RELEASE + ["revision"], "namespace", strict).select(
+    # Rows sharing a revision key are copies: parse straight off the scan and
+    # drop the repeated objects afterwards, so no shuffle precedes the parser.
+    objs = parse_manifests(t.release_revisions, RELEASE + ["revision"], "namespace", strict)
+    return objs.dropDuplicates(RELEASE + ["revision", "doc"]).select(
         *RELEASE, "revision", "doc", "api_version", "kind", "name", "object_namespace", "error"
     )
 
@@ -35,7 +38,7 @@ def live_resources(spark: SparkSession, base: str) -> DataFrame:
 def declared_objects(t: Tables) -> DataFrame:
     """Lenient objects of each release's highest revision."""
     head = R.latest_revisions(release_history(t).select(*RELEASE, "revision", "manifest"))
-    return parse_manifests(head, RELEASE, "namespace", strict=False)
+    return parse_manifests(spread(head, after_shuffle=True), RELEASE, "namespace", strict=False)
 
 
 def inventory(t: Tables) -> DataFrame:

@@ -34,7 +34,9 @@ def screening(t: Tables) -> DataFrame:
         "request_id", "repo_namespace", "repo_name", F.col("chart_name").alias("name"), F.col("chart_version").alias("version")
     )
     pkg = C.resolve_packages(index_entries_with_url(t), pkg_req).select("request_id", F.col("status").alias("package_status"))
-    perm = A.permission_audit(req, t.api_resources, t.rbac_grants)["verdicts"].select(
+    from chartlake.plans.access import parsed_requests
+
+    perm = A.permission_audit(req, t.api_resources, t.rbac_grants, parsed_requests(t))["verdicts"].select(
         "request_id", F.col("allowed").alias("permitted")
     )
     j = req.select("request_id").join(state, "request_id", "left").join(pkg, "request_id", "left").join(perm, "request_id", "left")
@@ -69,7 +71,7 @@ def upgrade_plan(spark: SparkSession, base: str) -> DataFrame:
     hist = release_history(t)
     charts = catalog_charts(t)
     report = R.update_report(hist, charts).where(~F.col("up_to_date") & F.col("error").isNull())
-    report = report.join(
+    report = report.checkpoint().join(
         charts.select("repo_name", F.col("name").alias("chart_name"), "repo_namespace").dropDuplicates(["repo_name", "chart_name"]),
         ["repo_name", "chart_name"],
         "left",

@@ -28,7 +28,7 @@ def changed_repos(spark: SparkSession, base: str) -> DataFrame:
 def merge_charts(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     changed = S.changed_repos(t.index_fetches, stored_repos(t))
-    incoming = S.incoming_charts(t.index_fetches, changed)
+    incoming = S.incoming_charts(t.index_fetches, changed).checkpoint()
     synced = incoming.select(*REPO).distinct()
     return S.merge_charts(catalog_charts(t), incoming, synced)
 

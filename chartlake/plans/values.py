@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.functions.partitioning import spread
 from chartlake.operators import releases as R
 from chartlake.operators import sync as S
 from chartlake.operators import values as V
@@ -19,7 +20,7 @@ RELEASE = ["cluster", "namespace", "release_name"]
 def value_documents(t: Tables) -> DataFrame:
     """Values of every distinct revision as ``(doc_id, text)``."""
     r = t.release_revisions.dropDuplicates(RELEASE + ["revision"])
-    return r.select(V.doc_id().alias("doc_id"), F.col("values").alias("text"))
+    return spread(r.select(V.doc_id().alias("doc_id"), F.col("values").alias("text")), after_shuffle=True)
 
 
 def flatten_values(spark: SparkSession, base: str) -> DataFrame:
@@ -55,7 +56,7 @@ def release_values_drift(spark: SparkSession, base: str) -> DataFrame:
     h = release_history(t).select(*RELEASE, "revision", "values")
     prev = h.select(*RELEASE, (F.col("revision") + 1).alias("revision"), F.col("values").alias("old"))
     pairs = h.join(prev, RELEASE + ["revision"]).where(F.col("revision") > 1)
-    return V.diff_values(pairs, RELEASE + ["revision"], old="old", new="values")
+    return V.diff_values(spread(pairs, after_shuffle=True), RELEASE + ["revision"], old="old", new="values")
 
 
 def prune_empty_parameters(spark: SparkSession, base: str) -> DataFrame:
@@ -66,12 +67,15 @@ def values_key_usage(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     head = R.latest_revisions(release_history(t).select(*RELEASE, "revision", "values"))
     docs = head.select(V.doc_id().alias("doc_id"), F.col("values").alias("text"))
-    return V.values_key_usage(V.flatten_values(docs))
+    return V.values_key_usage(V.flatten_values(spread(docs, after_shuffle=True)))
 
 
 def chart_files(t: Tables) -> DataFrame:
-    """Package files of every catalog chart version: repo, chart, version, texts."""
-    return S.merge_files(None, archives.extract_package_files(t.asset_fetches), catalog_charts(t))
+    """Package files of every catalog chart version: repo, chart, version, texts.
+
+    Checkpointed, because jobs join it more than once and extraction is the
+    expensive step."""
+    return S.merge_files(None, archives.extract_package_files(t.asset_fetches), catalog_charts(t)).checkpoint()
 
 
 def rebase_values(spark: SparkSession, base: str) -> DataFrame:

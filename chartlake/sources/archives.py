@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from chartlake.functions.partitioning import spread
+
 CORRUPT = "corrupt archive"
 MAX_DECOMPRESSED = 256 * 1024 * 1024
 WANTED = {"readme.md": "readme", "values.yaml": "values", "values.schema.json": "schema"}
@@ -84,14 +86,18 @@ def package_files(content: bytes | None) -> dict:
     return {**found, "error": None}
 
 
-@F.pandas_udf(FILES_SCHEMA)
-def _package_files_udf(content: pd.Series) -> pd.DataFrame:
+def __package_files_udf_impl(content: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([package_files(c) for c in content], columns=["readme", "values", "schema", "error"])
 
 
+# Marked non-deterministic so the optimizer never copies the call into a
+# pushed-down filter, which would run the Python code twice.
+_package_files_udf = F.pandas_udf(__package_files_udf_impl, FILES_SCHEMA).asNondeterministic()
+
+
 def extract_package_files(asset_fetches: DataFrame) -> DataFrame:
     """One row per successfully downloaded archive with its three texts or an error."""
-    archives = asset_fetches.where((F.col("asset") == "archive") & (F.col("http_status") == 200))
+    archives = spread(asset_fetches.where((F.col("asset") == "archive") & (F.col("http_status") == 200)))
     return archives.select("fetch_id", "url", "fetched_at", "repo_namespace", "repo_name", _package_files_udf("content").alias("f")).select(
         "fetch_id", "url", "fetched_at", "repo_namespace", "repo_name", "f.readme", "f.values", "f.schema", "f.error"
     )

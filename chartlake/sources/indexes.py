@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from chartlake.functions.partitioning import spread
 from chartlake.functions.yamltext import TooLarge, as_bool, as_text, load_text_yaml
 
 INVALID_INDEX = "invalid index"
@@ -86,11 +87,15 @@ def parse_index_document(content: bytes | None) -> str | None:
     return json.dumps(out, ensure_ascii=False)
 
 
-@F.pandas_udf(StringType())
-def _parse_index_udf(content: pd.Series) -> pd.Series:
+def __parse_index_udf_impl(content: pd.Series) -> pd.Series:
     return content.map(parse_index_document)
 
 
+# Marked non-deterministic so the optimizer never copies the call into a
+# pushed-down filter, which would run the Python code twice.
+_parse_index_udf = F.pandas_udf(__parse_index_udf_impl, StringType()).asNondeterministic()
+
+
 def current_fetches(index_fetches: DataFrame) -> DataFrame:
     """Each repository's latest fetch by ``fetched_at``, then ``fetch_id``."""
     w = Window.partitionBy("repo_namespace", "repo_name").orderBy(
@@ -107,7 +112,7 @@ def parse_index_entries(fetches: DataFrame) -> DataFrame:
     one row with ``pos`` null and ``error = 'invalid index'``.
     """
     parsed = (
-        fetches.where(F.col("content").isNotNull())
+        spread(fetches.where(F.col("content").isNotNull()))
         .select(
             "fetch_id",
             "repo_namespace",
@@ -115,13 +120,18 @@ def parse_index_entries(fetches: DataFrame) -> DataFrame:
             F.from_json(_parse_index_udf("content"), ENTRY_JSON_SCHEMA).alias("entries"),
         )
     )
-    # explode_outer keeps one row (with a null entry) for an invalid document;
-    # an index with no entries at all yields nothing.
-    rows = parsed.where(F.col("entries").isNull() | (F.size("entries") > 0)).select(
+    # An invalid document becomes a one-element array holding a null entry, so
+    # a single explode yields its error row, while an index without entries
+    # yields nothing. (A filter on the UDF output would make the optimizer run
+    # the parser twice.)
+    entry_type = ENTRY_JSON_SCHEMA[len("array<"):-1]
+    rows = parsed.select(
         "fetch_id",
         "repo_namespace",
         "repo_name",
-        F.explode_outer("entries").alias("e"),
+        F.explode(
+            F.when(F.col("entries").isNull(), F.array(F.lit(None).cast(entry_type))).otherwise(F.col("entries"))
+        ).alias("e"),
         F.when(F.col("entries").isNull(), F.lit(INVALID_INDEX)).alias("error"),
     )
     return rows.select(
