@@ -24,8 +24,9 @@ def test_nest_inverts_flatten(doc):
 @settings(max_examples=200, deadline=None)
 @given(trees, trees)
 def test_applying_the_diff_gives_the_new_document(a, b):
+    # Equal as data: object key order is not part of the comparison.
     out = vt.apply_ops(json.loads(json.dumps(a)), vt.diff(a, b))
-    assert vt.dumps(out) == vt.dumps(b)
+    assert json.dumps(out, sort_keys=True) == json.dumps(b, sort_keys=True)
 
 
 def test_edits(spark):
