@@ -14,6 +14,29 @@ from chartlake.sources import indexes
 from chartlake.sources.tables import Tables
 
 
+# Reference SQL (DuckDB) for the catalog jobs, over the tables as views.
+LOOKUP_CHARTS_SQL = """
+WITH keys AS (SELECT DISTINCT chart_name FROM release_revisions WHERE chart_name IS NOT NULL),
+per_name AS (SELECT name AS chart_name, count(*) AS matches
+             FROM (SELECT DISTINCT repo_namespace, repo_name, name FROM catalog_charts) GROUP BY name)
+SELECT k.chart_name, p.matches IS NOT NULL AS found, coalesce(p.matches, 0) AS matches
+FROM keys k LEFT JOIN per_name p USING (chart_name)
+"""
+
+LIST_VERSIONS_SQL = """
+SELECT chart_id, CAST(pos - 1 AS INTEGER) AS pos, v.version, v.app_version, v.digest
+FROM (SELECT DISTINCT ON (repo_namespace, repo_name, name) * FROM catalog_charts) c,
+     unnest(c.versions) WITH ORDINALITY AS u(v, pos)
+"""
+
+DEDUPE_BY_DIGEST_SQL = """
+WITH c AS (SELECT DISTINCT ON (repo_namespace, repo_name, name) * FROM catalog_charts)
+SELECT coalesce(versions[1].digest, '') AS digest,
+       arg_min(chart_id, (name, repo_namespace, repo_name)) AS chart_id, count(*) AS group_size
+FROM c GROUP BY ALL
+"""
+
+
 def catalog_charts(t: Tables) -> DataFrame:
     """The stored catalog; rows sharing a chart key are copies, so keep one."""
     return t.catalog_charts.dropDuplicates(["repo_namespace", "repo_name", "name"])

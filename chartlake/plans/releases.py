@@ -11,6 +11,58 @@ from chartlake.session import write_table
 from chartlake.sources.tables import Tables
 
 
+# Reference SQL (DuckDB) for the release jobs, over the tables as views.
+NORMALISED_STATUS_SQL = """
+CASE WHEN upper(replace(replace(lower(status), 'uninstall', 'delet'), '-', '_')) IN
+     ('DEPLOYED', 'DELETED', 'SUPERSEDED', 'FAILED', 'DELETING', 'PENDING_INSTALL', 'PENDING_UPGRADE', 'PENDING_ROLLBACK')
+     THEN upper(replace(replace(lower(status), 'uninstall', 'delet'), '-', '_')) ELSE 'UNKNOWN' END
+"""
+
+RELEASE_HISTORY_SQL = f"""
+SELECT DISTINCT cluster, namespace, release_name, revision, {NORMALISED_STATUS_SQL} AS status,
+       chart_name, chart_version, app_version
+FROM release_revisions
+"""
+
+LATEST_REVISIONS_SQL = f"""
+SELECT cluster, namespace, release_name, revision, status, chart_name, chart_version
+FROM ({RELEASE_HISTORY_SQL}) h
+QUALIFY row_number() OVER (PARTITION BY cluster, namespace, release_name ORDER BY revision DESC) = 1
+"""
+
+DEFAULT_STATUS_FILTER_SQL = f"""
+SELECT cluster, namespace, release_name, revision, status
+FROM ({RELEASE_HISTORY_SQL}) h WHERE status IN ('DEPLOYED', 'FAILED')
+"""
+
+ROLLBACK_TARGETS_SQL = f"""
+WITH h AS ({RELEASE_HISTORY_SQL}),
+heads AS (SELECT cluster, namespace, release_name, max(revision) AS head FROM h GROUP BY ALL HAVING max(revision) > 1),
+t AS (SELECT cluster, namespace, release_name, head, unnest(range(1, head)) AS target FROM heads)
+SELECT t.cluster, t.namespace, t.release_name, CAST(t.target AS INTEGER) AS target, t.target = t.head - 1 AS is_default,
+       h.status IS NOT NULL AS "exists", h.status
+FROM t LEFT JOIN h ON h.cluster = t.cluster AND h.namespace = t.namespace AND h.release_name = t.release_name
+                  AND h.revision = t.target
+"""
+
+SUMMARIZE_TESTS_SQL = """
+SELECT cluster, namespace, release_name, status,
+       string_agg(coalesce(message, ''), chr(10) ORDER BY logged_at, log_id) AS messages, count(*) AS n
+FROM op_log WHERE source = 'test' AND status IS NOT NULL
+GROUP BY cluster, namespace, release_name, status
+"""
+
+CLASSIFY_ERRORS_SQL = """
+SELECT log_id, CAST(CASE
+  WHEN contains(coalesce(message, ''), 'is still in use') OR contains(coalesce(message, ''), 'already exists') THEN 409
+  WHEN contains(coalesce(message, ''), 'Unauthorized') OR contains(coalesce(message, ''), 'forbidden') THEN 403
+  WHEN contains(coalesce(message, ''), 'not found') OR contains(coalesce(message, ''), 'no revision for release') THEN 404
+  WHEN regexp_matches(coalesce(message, ''), '[rR]elease.*failed') THEN 422
+  ELSE 500 END AS INTEGER) AS status_code
+FROM op_log WHERE source = 'api'
+"""
+
+
 def release_history(t: Tables) -> DataFrame:
     """Typed, de-duplicated release history with normalised status."""
     return R.normalize_releases(t.release_revisions)

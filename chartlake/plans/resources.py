@@ -16,6 +16,29 @@ from chartlake.sources.tables import Tables
 RELEASE = ["cluster", "namespace", "release_name"]
 
 
+# Reference SQL (DuckDB) for live state, over the tables as views.
+LIVE_RESOURCES_SQL = """
+SELECT cluster, api_version, kind, coalesce(namespace, '') AS namespace, name,
+       arg_max(seq, seq) AS seq, arg_max(resource_version, seq) AS resource_version, arg_max(object, seq) AS object
+FROM watch_events
+GROUP BY cluster, api_version, kind, coalesce(namespace, ''), name
+HAVING arg_max(event_type, seq) <> 'DELETED'
+"""
+
+WORKLOAD_SUMMARY_SQL = f"""
+WITH live AS ({LIVE_RESOURCES_SQL})
+SELECT cluster, kind, namespace, name,
+  coalesce(CAST(CASE WHEN kind = 'DaemonSet' THEN object->>'$.status.currentNumberScheduled'
+                     ELSE object->>'$.status.replicas' END AS BIGINT), 0) AS desired,
+  coalesce(CAST(CASE WHEN kind = 'DaemonSet' THEN object->>'$.status.currentNumberScheduled'
+                     ELSE object->>'$.status.updatedReplicas' END AS BIGINT), 0) AS up_to_date,
+  coalesce(CAST(CASE WHEN kind = 'Deployment' THEN object->>'$.status.availableReplicas'
+                     WHEN kind = 'StatefulSet' THEN object->>'$.status.readyReplicas'
+                     ELSE object->>'$.status.numberReady' END AS BIGINT), 0) AS available
+FROM live WHERE kind IN ('Deployment', 'StatefulSet', 'DaemonSet')
+"""
+
+
 def manifest_objects(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
     t = Tables(spark, base)
     # Rows sharing a revision key are copies: parse straight off the scan and
