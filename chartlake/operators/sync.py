@@ -9,6 +9,8 @@ one job and untouched repositories are never re-parsed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -181,6 +183,7 @@ def sync_catalog(
     repos: DataFrame,
     files: DataFrame | None = None,
     now: Column | None = None,
+    icons: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The whole idempotent sync of every declared repository.
 
@@ -189,11 +192,16 @@ def sync_catalog(
     index is reachable and its checksum changed; a bad or empty index leaves
     it untouched (and reported); undeclared repositories keep their charts.
     The checksum is recorded only for repositories whose charts were replaced.
+    Only archives and icons of replaced charts are read.
+
+    The per-repository state and the parsed entries are checkpointed: every
+    output table reads them, and parsing is the expensive step.
     """
-    now = F.current_timestamp() if now is None else now
+    if now is None:
+        now = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     specs = repo_specs.select(*REPO, F.trim("url").alias("spec_url")).dropDuplicates(REPO)
     cur = current_fetches(index_fetches).select(
-        *REPO, "fetch_id", "http_status", "content", F.sha2("content", 256).alias("checksum")
+        *REPO, "fetch_id", "http_status", F.col("content").isNull().alias("no_content"), F.sha2("content", 256).alias("checksum")
     )
     stored_repos = repos.dropDuplicates(REPO)
     state = (
@@ -202,9 +210,10 @@ def sync_catalog(
         .withColumn("valid", valid_url(F.col("spec_url")))
         .withColumn("fetched_ok", F.coalesce(F.col("http_status") == 200, F.lit(False)))
         .withColumn("unchanged", F.coalesce(F.col("checksum") == F.col("stored_checksum"), F.lit(False)))
-    )
-    todo = state.where(F.col("valid") & F.col("fetched_ok") & ~F.col("unchanged"))
-    parsed = parse_index_entries(todo.select("fetch_id", *REPO, "content"))
+    ).checkpoint()
+    todo = state.where(F.col("valid") & F.col("fetched_ok") & ~F.col("unchanged")).select("fetch_id")
+    docs = index_fetches.join(todo, "fetch_id", "left_semi")
+    parsed = parse_index_entries(docs).checkpoint()
     bad = parsed.where(F.col("error").isNotNull()).select(*REPO).distinct().withColumn("bad", F.lit(True))
     built = build_charts(parsed.where(F.col("error").isNull()))
     built_counts = built.groupBy(*REPO).agg(F.count(F.lit(1)).alias("built"))
@@ -218,7 +227,7 @@ def sync_catalog(
         F.when(~F.col("valid"), F.lit("invalid_url"))
         .when(~F.col("fetched_ok"), F.lit("fetch_failed"))
         .when(F.col("unchanged"), F.lit("unchanged"))
-        .when(F.col("content").isNull() | F.coalesce(F.col("bad"), F.lit(False)), F.lit("bad_index"))
+        .when(F.col("no_content") | F.coalesce(F.col("bad"), F.lit(False)), F.lit("bad_index"))
         .when(F.coalesce(F.col("built"), F.lit(0)) == 0, F.lit("empty"))
         .otherwise(F.lit("synced"))
     )
@@ -235,25 +244,28 @@ def sync_catalog(
     synced = report.where(F.col("outcome") == "synced").select(*REPO, "checksum", "spec_url")
     fresh = built.join(synced.select(*REPO, F.col("spec_url").alias("repo_url")), REPO).select(
         *REPO, "chart_id", "name", "repo_url", "description", "home", "icon", "keywords", "sources",
-        "maintainers", "versions", now.cast("timestamp").alias("synced_at"),
+        "maintainers", "versions", now.alias("synced_at"),
     )
     kept = charts.join(synced.select(*REPO), REPO, "left_anti").dropDuplicates(CHART)
     next_charts = kept.select(*fresh.columns).unionByName(fresh)
     next_repos = record_sync(stored_repos, synced, now)
-    fresh_files = merge_files(None, extract_package_files(asset_fetches), fresh)
+    wanted = version_urls(fresh).select("url").where(F.col("url").isNotNull()).distinct()
+    archives = asset_fetches.join(wanted, "url", "left_semi")
+    fresh_files = merge_files(None, extract_package_files(archives), fresh)
     if files is None:
         next_files = fresh_files
     else:
         next_files = files.join(fresh_files.select(*CHART, "version"), CHART + ["version"], "left_anti").unionByName(
             fresh_files
         )
-    icons = attach_icons(next_charts, asset_fetches).where("has_icon").select(
+    fresh_icons = attach_icons(fresh, asset_fetches).where("has_icon").select(
         *CHART, "chart_id", "icon_content_type", "raw_icon"
     )
+    next_icons = fresh_icons if icons is None else icons.join(synced.select(*REPO), REPO, "left_anti").unionByName(fresh_icons)
     return {
         "charts": next_charts,
         "repos": next_repos,
         "files": next_files,
-        "icons": icons,
+        "icons": next_icons,
         "report": report.drop("spec_url"),
     }
