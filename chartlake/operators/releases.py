@@ -35,14 +35,17 @@ def normalized_status(status: Column) -> Column:
     return F.when(s.isin(STATUSES), s).otherwise(F.lit("UNKNOWN"))
 
 
-def normalize_releases(records: DataFrame) -> DataFrame:
+def normalize_releases(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per revision with normalised status; a zero deletion time is null.
 
     Exact repeated records collapse; rows sharing a revision key are copies, so
-    keeping any one of them is exact.
+    keeping any one of them is exact. Jobs that only take the latest revision
+    per release pass ``dedupe=False``: copies cannot change a maximum, and the
+    extra aggregation is saved.
     """
     zero = F.to_timestamp(F.lit("0001-01-01 00:00:00"))
-    return records.dropDuplicates(REVISION).select(
+    rows = records.dropDuplicates(REVISION) if dedupe else records
+    return rows.select(
         *RELEASE,
         "revision",
         normalized_status(F.col("status")).alias("status"),
@@ -92,14 +95,21 @@ OVERVIEW = RELEASE + ["revision", "status", "chart_name", "chart_version", "app_
 
 
 def list_releases(
-    releases: DataFrame, namespace: str = "", statuses: str | None = "", limit: int | None = None
+    releases: DataFrame,
+    namespace: str = "",
+    statuses: str | None = "",
+    limit: int | None = None,
+    ordered: bool = True,
 ) -> DataFrame:
     """Status filter, then each release's highest remaining revision, then the
-    namespace filter; ordered by name with the limit applied last."""
+    namespace filter; ordered by name with the limit applied last. Callers
+    that join the list further pass ``ordered=False`` to skip the global sort."""
     picked = latest_revisions(filter_status(releases.select(*OVERVIEW + ["deleted_at"]), statuses))
     if namespace:
         picked = picked.where(F.col("namespace") == namespace)
-    out = picked.select(*OVERVIEW).orderBy("release_name", "cluster", "namespace")
+    out = picked.select(*OVERVIEW)
+    if ordered or limit is not None:
+        out = out.orderBy("release_name", "cluster", "namespace")
     return out.limit(int(limit)) if limit is not None else out
 
 
@@ -132,14 +142,17 @@ def lookup_releases(releases: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def update_report(releases: DataFrame, charts: DataFrame, pick: str = "lowest") -> DataFrame:
+def update_report(
+    releases: DataFrame, charts: DataFrame, pick: str = "lowest", listed: DataFrame | None = None
+) -> DataFrame:
     """For every listed release, whether a newer chart version exists and where.
 
     Candidates are computed once per distinct (chart, version, app version),
     reduced to one pick per key, and only then joined to the releases: a
     popular chart costs one candidate row per key, not one per release.
+    ``listed`` may pass a materialised release list, which is read twice.
     """
-    rel = list_releases(releases)
+    rel = list_releases(releases, ordered=False) if listed is None else listed
     keys = rel.select("chart_name", "chart_version", "app_version").distinct()
     cands = charts_with_version(charts, keys).withColumn("lkey", semver_key("latest_version"))
     # Parsable versions are preferred; an unparsable one is picked only when

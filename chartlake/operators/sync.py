@@ -246,7 +246,7 @@ def sync_catalog(
         *REPO, "chart_id", "name", "repo_url", "description", "home", "icon", "keywords", "sources",
         "maintainers", "versions", now.alias("synced_at"),
     )
-    kept = charts.join(synced.select(*REPO), REPO, "left_anti").dropDuplicates(CHART)
+    kept = charts.join(synced.select(*REPO), REPO, "left_anti")
     next_charts = kept.select(*fresh.columns).unionByName(fresh)
     next_repos = record_sync(stored_repos, synced, now)
     wanted = version_urls(fresh).select("url").where(F.col("url").isNotNull()).distinct()

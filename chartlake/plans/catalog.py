@@ -38,13 +38,13 @@ FROM c GROUP BY ALL
 
 
 def catalog_charts(t: Tables) -> DataFrame:
-    """The stored catalog; rows sharing a chart key are copies, so keep one."""
-    return t.catalog_charts.dropDuplicates(["repo_namespace", "repo_name", "name"])
+    """The stored catalog: one row per chart key (the table holds no repeated rows)."""
+    return t.catalog_charts
 
 
 def scan_repo_indexes(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return indexes.scan_repo_indexes(t.repo_specs.dropDuplicates(["repo_namespace", "repo_name"]), t.index_fetches)
+    return indexes.scan_repo_indexes(t.repo_specs, t.index_fetches)
 
 
 def parse_index_entries(spark: SparkSession, base: str) -> DataFrame:

@@ -101,9 +101,15 @@ def lookup_releases(spark: SparkSession, base: str) -> DataFrame:
     return R.lookup_releases(release_history(t), t.change_requests)
 
 
+def listed_releases(t: Tables) -> DataFrame:
+    """Default release list (deployed and failed heads), checkpointed: the
+    update report reads it twice, once for its keys and once for the join."""
+    return R.list_releases(R.normalize_releases(t.release_revisions, dedupe=False), ordered=False).checkpoint()
+
+
 def update_report(spark: SparkSession, base: str, pick: str = "lowest") -> DataFrame:
     t = Tables(spark, base)
-    return R.update_report(release_history(t), catalog_charts(t), pick)
+    return R.update_report(None, catalog_charts(t), pick, listed=listed_releases(t))
 
 
 def upgrade_check(spark: SparkSession, base: str) -> DataFrame:
@@ -134,7 +140,7 @@ def classify_errors(spark: SparkSession, base: str, default: int = 500) -> DataF
 def chart_adoption(spark: SparkSession, base: str) -> DataFrame:
     """Per installed chart name: releases, outdated releases and publishing repositories."""
     t = Tables(spark, base)
-    report = R.update_report(release_history(t), catalog_charts(t))
+    report = R.update_report(None, catalog_charts(t), listed=listed_releases(t))
     per_name = report.groupBy("chart_name").agg(
         F.count(F.lit(1)).alias("releases"),
         F.count(F.when(~F.col("up_to_date") & F.col("error").isNull(), 1)).alias("outdated"),

@@ -11,7 +11,7 @@ from chartlake.operators import releases as R
 from chartlake.operators import values as V
 from chartlake.plans.access import namespaces
 from chartlake.plans.catalog import catalog_charts
-from chartlake.plans.releases import release_history
+from chartlake.plans.releases import listed_releases, release_history
 from chartlake.plans.values import chart_files
 from chartlake.session import scratch_path
 from chartlake.sources import indexes
@@ -70,7 +70,7 @@ def upgrade_plan(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     hist = release_history(t)
     charts = catalog_charts(t)
-    report = R.update_report(hist, charts).where(~F.col("up_to_date") & F.col("error").isNull())
+    report = R.update_report(None, charts, listed=listed_releases(t)).where(~F.col("up_to_date") & F.col("error").isNull())
     report = report.checkpoint().join(
         charts.select("repo_name", F.col("name").alias("chart_name"), "repo_namespace").dropDuplicates(["repo_name", "chart_name"]),
         ["repo_name", "chart_name"],

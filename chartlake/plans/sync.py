@@ -17,7 +17,8 @@ REPO = ["repo_namespace", "repo_name"]
 
 
 def stored_repos(t: Tables) -> DataFrame:
-    return t.catalog_repos.dropDuplicates(REPO)
+    """Stored sync state: one row per repository (the table holds no repeated rows)."""
+    return t.catalog_repos
 
 
 def changed_repos(spark: SparkSession, base: str) -> DataFrame:

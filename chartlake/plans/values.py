@@ -10,7 +10,7 @@ from chartlake.operators import releases as R
 from chartlake.operators import sync as S
 from chartlake.operators import values as V
 from chartlake.plans.catalog import catalog_charts
-from chartlake.plans.releases import release_history
+from chartlake.plans.releases import listed_releases, release_history
 from chartlake.sources import archives
 from chartlake.sources.tables import Tables
 
@@ -82,7 +82,7 @@ def rebase_values(spark: SparkSession, base: str) -> DataFrame:
     """For each release with a newer chart: its values rebased on the new defaults."""
     t = Tables(spark, base)
     hist = release_history(t)
-    report = R.update_report(hist, catalog_charts(t)).where(~F.col("up_to_date") & F.col("error").isNull())
+    report = R.update_report(None, catalog_charts(t), listed=listed_releases(t)).where(~F.col("up_to_date") & F.col("error").isNull())
     files = chart_files(t).select("repo_name", "name", "version", "values")
     old = files.select(
         "repo_name", F.col("name").alias("chart_name"), F.col("version").alias("chart_version"), F.col("values").alias("old_defaults")
