@@ -5,7 +5,7 @@ task. Instead the rows are range-partitioned and sorted within partitions;
 ``monotonically_increasing_id`` then encodes (partition, local index), and a
 per-partition count gives each partition's offset. The offsets table has one
 row per partition, so broadcasting it is bounded by the partition count, not
-by the data. The sorted rows are checkpointed so that ids and counts come
+by the data. The sorted rows are written to the shared checkpoint folder so that ids and counts come
 from the same materialisation even when an executor is lost.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from chartlake.session import materialize
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -23,8 +24,8 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    ranged = materialize(ranged, "positions")
     part = F.shiftright(F.col("_mid"), 33)
     counts = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -18,6 +18,7 @@ from chartlake.functions.urls import join_to_repo
 from chartlake.operators.catalog import CHART, REPO, build_charts
 from chartlake.sources.archives import extract_package_files
 from chartlake.sources.indexes import VALID_URL, current_fetches, parse_index_entries
+from chartlake.session import materialize
 
 PNG = "89504E470D0A1A0A"
 JPEG = "FFD8FF"
@@ -194,7 +195,7 @@ def sync_catalog(
     The checksum is recorded only for repositories whose charts were replaced.
     Only archives and icons of replaced charts are read.
 
-    The per-repository state and the parsed entries are checkpointed: every
+    The per-repository state and the parsed entries are materialised: every
     output table reads them, and parsing is the expensive step.
     """
     if now is None:
@@ -210,10 +211,11 @@ def sync_catalog(
         .withColumn("valid", valid_url(F.col("spec_url")))
         .withColumn("fetched_ok", F.coalesce(F.col("http_status") == 200, F.lit(False)))
         .withColumn("unchanged", F.coalesce(F.col("checksum") == F.col("stored_checksum"), F.lit(False)))
-    ).checkpoint()
+    )
+    state = materialize(state, "sync-state")
     todo = state.where(F.col("valid") & F.col("fetched_ok") & ~F.col("unchanged")).select("fetch_id")
     docs = index_fetches.join(todo, "fetch_id", "left_semi")
-    parsed = parse_index_entries(docs).checkpoint()
+    parsed = materialize(parse_index_entries(docs), "sync-entries")
     bad = parsed.where(F.col("error").isNotNull()).select(*REPO).distinct().withColumn("bad", F.lit(True))
     built = build_charts(parsed.where(F.col("error").isNull()))
     built_counts = built.groupBy(*REPO).agg(F.count(F.lit(1)).alias("built"))

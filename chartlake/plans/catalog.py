@@ -128,9 +128,7 @@ def chart_summaries(spark: SparkSession, base: str) -> DataFrame:
 def resolve_packages(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     cur = indexes.current_fetches(t.index_fetches)
-    entries = indexes.parse_index_entries(cur).where(F.col("error").isNull()).join(
-        cur.select("fetch_id", "url"), "fetch_id"
-    )
+    entries = indexes.parse_index_entries(cur, carry=["url"]).where(F.col("error").isNull())
     req = t.change_requests.where(F.col("chart_name").isNotNull()).select(
         "request_id", "repo_namespace", "repo_name", F.col("chart_name").alias("name"), F.col("chart_version").alias("version")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartlake.operators import releases as R
 from chartlake.plans.catalog import catalog_charts
-from chartlake.session import write_table
+from chartlake.session import materialize, write_table
 from chartlake.sources.tables import Tables
 
 
@@ -104,7 +104,7 @@ def lookup_releases(spark: SparkSession, base: str) -> DataFrame:
 def listed_releases(t: Tables) -> DataFrame:
     """Default release list (deployed and failed heads), checkpointed: the
     update report reads it twice, once for its keys and once for the join."""
-    return R.list_releases(R.normalize_releases(t.release_revisions, dedupe=False), ordered=False).checkpoint()
+    return materialize(R.list_releases(R.normalize_releases(t.release_revisions, dedupe=False), ordered=False), "listed-releases")
 
 
 def update_report(spark: SparkSession, base: str, pick: str = "lowest") -> DataFrame:

@@ -13,7 +13,7 @@ from chartlake.plans.access import namespaces
 from chartlake.plans.catalog import catalog_charts
 from chartlake.plans.releases import listed_releases, release_history
 from chartlake.plans.values import chart_files
-from chartlake.session import scratch_path
+from chartlake.session import materialize, scratch_path, write_table
 from chartlake.sources import indexes
 from chartlake.sources.tables import Tables
 
@@ -22,7 +22,7 @@ RELEASE = ["cluster", "namespace", "release_name"]
 
 def index_entries_with_url(t: Tables) -> DataFrame:
     cur = indexes.current_fetches(t.index_fetches)
-    return indexes.parse_index_entries(cur).where(F.col("error").isNull()).join(cur.select("fetch_id", "url"), "fetch_id")
+    return indexes.parse_index_entries(cur, carry=["url"]).where(F.col("error").isNull())
 
 
 def screening(t: Tables) -> DataFrame:
@@ -36,7 +36,9 @@ def screening(t: Tables) -> DataFrame:
     pkg = C.resolve_packages(index_entries_with_url(t), pkg_req).select("request_id", F.col("status").alias("package_status"))
     from chartlake.plans.access import parsed_requests
 
-    perm = A.permission_audit(req, t.api_resources, t.rbac_grants, parsed_requests(t))["verdicts"].select(
+    objects = parsed_requests(t)
+    forbidden = materialize(A.forbidden_actions(req, t.api_resources, t.rbac_grants, objects), "forbidden")
+    perm = A.permission_audit(req, t.api_resources, t.rbac_grants, objects, forbidden)["verdicts"].select(
         "request_id", F.col("allowed").alias("permitted")
     )
     j = req.select("request_id").join(state, "request_id", "left").join(pkg, "request_id", "left").join(perm, "request_id", "left")
@@ -51,7 +53,7 @@ def screening(t: Tables) -> DataFrame:
 def install_screening(spark: SparkSession, base: str, rejected_path: str | None = None) -> DataFrame:
     """One verdict per planned change; rejected requests and their reasons are
     also written to their own table."""
-    s = screening(Tables(spark, base))
+    s = write_table(spark, screening(Tables(spark, base)), "screening")
     target = rejected_path or scratch_path(spark, "rejected-requests")
     reason = F.concat_ws(
         ";",
@@ -71,7 +73,7 @@ def upgrade_plan(spark: SparkSession, base: str) -> DataFrame:
     hist = release_history(t)
     charts = catalog_charts(t)
     report = R.update_report(None, charts, listed=listed_releases(t)).where(~F.col("up_to_date") & F.col("error").isNull())
-    report = report.checkpoint().join(
+    report = materialize(report, "outdated").join(
         charts.select("repo_name", F.col("name").alias("chart_name"), "repo_namespace").dropDuplicates(["repo_name", "chart_name"]),
         ["repo_name", "chart_name"],
         "left",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartlake.operators import catalog as C
 from chartlake.operators import sync as S
 from chartlake.plans.catalog import catalog_charts
-from chartlake.session import scratch_path
+from chartlake.session import materialize, scratch_path
 from chartlake.sources import archives, catalog_store
 from chartlake.sources.indexes import current_fetches, parse_index_entries
 from chartlake.sources.tables import Tables
@@ -29,7 +29,7 @@ def changed_repos(spark: SparkSession, base: str) -> DataFrame:
 def merge_charts(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     changed = S.changed_repos(t.index_fetches, stored_repos(t))
-    incoming = S.incoming_charts(t.index_fetches, changed).checkpoint()
+    incoming = materialize(S.incoming_charts(t.index_fetches, changed), "incoming-charts")
     synced = incoming.select(*REPO).distinct()
     return S.merge_charts(catalog_charts(t), incoming, synced)
 

@@ -13,6 +13,7 @@ from chartlake.plans.catalog import catalog_charts
 from chartlake.plans.releases import listed_releases, release_history
 from chartlake.sources import archives
 from chartlake.sources.tables import Tables
+from chartlake.session import materialize
 
 RELEASE = ["cluster", "namespace", "release_name"]
 
@@ -75,7 +76,7 @@ def chart_files(t: Tables) -> DataFrame:
 
     Checkpointed, because jobs join it more than once and extraction is the
     expensive step."""
-    return S.merge_files(None, archives.extract_package_files(t.asset_fetches), catalog_charts(t)).checkpoint()
+    return materialize(S.merge_files(None, archives.extract_package_files(t.asset_fetches), catalog_charts(t)), "chart-files")
 
 
 def rebase_values(spark: SparkSession, base: str) -> DataFrame:

@@ -60,4 +60,11 @@ def write_table(spark: SparkSession, df, purpose: str, path: str | None = None):
     start from stored data instead of recomputing the lineage."""
     target = path or scratch_path(spark, purpose)
     df.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
+
+
+def materialize(df, purpose: str = "stage"):
+    """Cuts the lineage of ``df``: computes it once into the shared checkpoint
+    folder and returns the stored rows. Cheaper than ``checkpoint()``, which
+    computes an uncached plan twice (once to count, once to save)."""
+    return write_table(df.sparkSession, df, purpose)

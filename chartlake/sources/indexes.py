@@ -104,19 +104,22 @@ def current_fetches(index_fetches: DataFrame) -> DataFrame:
     return index_fetches.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def parse_index_entries(fetches: DataFrame) -> DataFrame:
+def parse_index_entries(fetches: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """One typed row per chart version of every fetched index.
 
     Input: rows with ``fetch_id, repo_namespace, repo_name, content``. A
     document that is not a mapping with an ``entries`` mapping of lists gives
-    one row with ``pos`` null and ``error = 'invalid index'``.
+    one row with ``pos`` null and ``error = 'invalid index'``. Columns named in
+    ``carry`` (say, the fetch ``url``) are passed through to every row.
     """
+    carry = list(carry or [])
     parsed = (
         spread(fetches.where(F.col("content").isNotNull()))
         .select(
             "fetch_id",
             "repo_namespace",
             "repo_name",
+            *carry,
             F.from_json(_parse_index_udf("content"), ENTRY_JSON_SCHEMA).alias("entries"),
         )
     )
@@ -129,6 +132,7 @@ def parse_index_entries(fetches: DataFrame) -> DataFrame:
         "fetch_id",
         "repo_namespace",
         "repo_name",
+        *carry,
         F.explode(
             F.when(F.col("entries").isNull(), F.array(F.lit(None).cast(entry_type))).otherwise(F.col("entries"))
         ).alias("e"),
@@ -153,6 +157,7 @@ def parse_index_entries(fetches: DataFrame) -> DataFrame:
         F.col("e.maintainers").alias("maintainers"),
         F.coalesce(F.col("e.deprecated"), F.lit(False)).alias("deprecated"),
         "error",
+        *carry,
     )
 
 
