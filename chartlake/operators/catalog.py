@@ -368,3 +368,30 @@ def resolve_packages(entries: DataFrame, requests: DataFrame) -> DataFrame:
         "version",
         resolve_against_directory(first_url, F.col("index_url")).alias("url"),
     )
+
+
+def mirror_groups(charts: DataFrame) -> DataFrame:
+    """Charts that several repositories publish identically: same name and the
+    same versions with the same digests, in any order.
+
+    Each chart is reduced to a signature (SHA-256 of its sorted version and
+    digest list) and charts are grouped by name and signature, so no pairs of
+    repositories are ever compared. Groups of one are left out."""
+    items = F.transform(
+        "versions", lambda v: F.concat_ws("\u0001", v["version"], F.coalesce(v["digest"], F.lit("")))
+    )
+    signed = charts.select(
+        *REPO, "name", F.sha2(F.array_join(F.array_sort(items), "\u0002"), 256).alias("signature"),
+        F.size("versions").alias("n_versions"),
+    )
+    groups = signed.groupBy("name", "signature").agg(
+        F.sort_array(F.collect_list(F.struct(*REPO))).alias("repos"),
+        F.max("n_versions").cast("long").alias("versions"),
+    )
+    return groups.where(F.size("repos") > 1).select(
+        "name",
+        "signature",
+        F.array_join(F.transform("repos", lambda r: F.concat_ws("/", r["repo_namespace"], r["repo_name"])), ",").alias("repos"),
+        F.size("repos").cast("long").alias("mirrors"),
+        "versions",
+    )

@@ -118,7 +118,7 @@ def merge_files(stored: DataFrame | None, extracted: DataFrame, charts: DataFram
 
 def icon_test(content: Column, content_type: Column) -> Column:
     head = F.hex(F.substring(content, 1, 8))
-    return F.coalesce(F.lower(content_type).contains("image/svg"), F.lit(False)) | F.coalesce(
+    return F.coalesce(content_type.contains("image/svg"), F.lit(False)) | F.coalesce(
         head.startswith(PNG) | head.startswith(JPEG) | head.startswith(GIF + "7") | head.startswith(GIF + "9"),
         F.lit(False),
     )

@@ -165,3 +165,8 @@ def export_documents(spark: SparkSession, base: str, kind: str = "chart") -> Dat
     from chartlake.sources.documents import export_documents as export
 
     return export(catalog_charts(Tables(spark, base)), kind)
+
+
+def repo_mirror_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Charts published identically by several repositories (exact mirrors)."""
+    return C.mirror_groups(catalog_charts(Tables(spark, base)))

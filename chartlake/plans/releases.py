@@ -155,3 +155,28 @@ def chart_adoption(spark: SparkSession, base: str) -> DataFrame:
     return per_name.join(repos, "chart_name", "left").select(
         "chart_name", "releases", "outdated", F.coalesce("repos", F.lit(0)).cast("long").alias("repos")
     )
+
+
+def stale_installs_by_age(spark: SparkSession, base: str) -> DataFrame:
+    """Outdated releases with how long their newer chart version has been out.
+
+    ``days_available`` counts from the newer version's ``created`` time to the
+    release head's ``updated_at``; one row per outdated release."""
+    t = Tables(spark, base)
+    listed = listed_releases(t)
+    report = R.update_report(None, catalog_charts(t), listed=listed).where(~F.col("up_to_date") & F.col("error").isNull())
+    created = catalog_charts(t).select(
+        "repo_name", F.col("name").alias("chart_name"), F.get(F.col("versions"), 0).alias("v")
+    ).select("repo_name", "chart_name", F.col("v.version").alias("latest_version"), F.col("v.created").alias("latest_created"))
+    created = created.groupBy("repo_name", "chart_name", "latest_version").agg(F.min("latest_created").alias("latest_created"))
+    updated = R.latest_revisions(R.normalize_releases(t.release_revisions, dedupe=False).select(
+        "cluster", "namespace", "release_name", "revision", "updated_at"
+    )).select("cluster", "namespace", "release_name", "updated_at")
+    j = report.join(created, ["repo_name", "chart_name", "latest_version"], "left").join(
+        updated, ["cluster", "namespace", "release_name"], "left"
+    )
+    return j.select(
+        "cluster", "namespace", "release_name", "chart_name", "chart_version", "latest_version", "repo_name",
+        "update_kind", "latest_created", "updated_at",
+        F.floor((F.unix_micros("updated_at") - F.unix_micros("latest_created")) / F.lit(86_400_000_000)).cast("long").alias("days_available"),
+    )

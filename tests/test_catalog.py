@@ -128,3 +128,12 @@ def test_relative_urls_resolve_against_directory(spark):
     )
     out = [r[0] for r in df.select(resolve_against_directory(F.col("rel"), F.col("base"))).collect()]
     assert out == ["https://h/repo/a.tgz", "https://h/repo/a.tgz", "https://h/a.tgz", "https://h/a.tgz"]
+
+
+def test_mirror_groups(spark):
+    df = charts_df(spark, [
+        chart("ns", "a", "x", [version("1.0.0", digest="d1"), version("0.9.0", digest="d0")]),
+        chart("ns", "b", "x", [version("0.9.0", digest="d0"), version("1.0.0", digest="d1")]),
+        chart("ns", "c", "x", [version("1.0.0", digest="d1")]),
+    ])
+    assert rows(C.mirror_groups(df), "name", "repos", "mirrors", "versions") == [("x", "ns/a,ns/b", 2, 2)]
