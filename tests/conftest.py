@@ -5,12 +5,16 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from chartlake.session import local_session  # noqa: E402
+
+def _session():
+    from chartlake.session import local_session
+
+    return local_session(cores="*", shuffle_partitions=8, app="chartlake-tests")
 
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session(cores="*", shuffle_partitions=8, app="chartlake-tests")
+    s = _session()
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

@@ -1,7 +1,6 @@
 import datetime as dt
 
 from chartlake.operators import releases as R
-from chartlake.operators.catalog import charts_with_version  # noqa: F401
 from conftest import rows
 from helpers import chart, charts_df, release, releases_df, version
 
