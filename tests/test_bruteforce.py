@@ -87,3 +87,109 @@ def test_dedupe_matches_plain_python(spark, data_root, folder):
     expected = sorted((d, min(cs, key=lambda c: (c["name"], c["repo_namespace"], c["repo_name"]))["chart_id"], len(cs)) for d, cs in groups.items())
     got = sorted(tuple(r) for r in catalog.dedupe_by_digest(spark, tiny).collect())
     assert got == expected
+
+
+def expected_forbidden(required, requests, api, grants):
+    verbs = {"install": ["create"], "upgrade": ["create", "update", "delete"], "rollback": ["create", "update", "delete"], "delete": ["delete"]}
+    served = {(a["cluster"], a["api_version"]) for a in api}
+    kinds = {(a["cluster"], a["api_version"], a["kind"]): a for a in api}
+    req = {r["request_id"]: r for r in requests}
+    out = set()
+    for need in required:
+        r = req[need["request_id"]]
+        vs = verbs.get((r["action"] or "").strip().lower(), [])
+        if not vs or (r["cluster"], need["api_version"]) not in served:
+            continue
+        a = kinds.get((r["cluster"], need["api_version"], need["kind"]))
+        if a is None:
+            out.add((need["request_id"], need["namespace"], need["api_version"], None, None, "unknown kind"))
+            continue
+        group = "" if "/" not in need["api_version"] else need["api_version"].split("/")[0]
+        ns = need["namespace"] if a["namespaced"] else ""
+        for v in vs:
+            ok = any(
+                g["cluster"] == r["cluster"] and g["principal"] == r["principal"] and g["verb"] in (v, "*")
+                and g["api_group"] in (group, need["api_version"], "*") and g["resource"] in (a["resource"], "*")
+                and (g["namespace"] in ("", "*") if not a["namespaced"] else g["namespace"] in (ns, "*"))
+                for g in grants
+            )
+            if not ok:
+                out.add((need["request_id"], ns, need["api_version"], a["resource"], v, None))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_forbidden_actions_match_plain_python(spark, data_root, folder):
+    from chartlake.operators import access as A
+    from chartlake.sources.tables import load
+
+    base = os.path.join(data_root, folder)
+    req = load(spark, base, "change_requests")
+    required = [r.asDict() for r in A.required_resources(req).collect()]
+    expected = expected_forbidden(required, read(base, "change_requests"), read(base, "api_resources"), read(base, "rbac_grants"))
+    got = sorted(
+        (tuple(r) for r in A.forbidden_actions(req, load(spark, base, "api_resources"), load(spark, base, "rbac_grants"))
+         .select("request_id", "namespace", "api_version", "resource", "verb", "error").collect()),
+        key=repr,
+    )
+    assert got == expected
+
+
+def expected_resolve(base):
+    import urllib.parse
+
+    import yaml
+
+    fetches = {}
+    for f in read(base, "index_fetches"):
+        k = (f["repo_namespace"], f["repo_name"])
+        if k not in fetches or (f["fetched_at"], f["fetch_id"]) > (fetches[k]["fetched_at"], fetches[k]["fetch_id"]):
+            fetches[k] = f
+    entries = {}
+    for k, f in fetches.items():
+        if f["content"] is None:
+            continue
+        try:
+            doc = yaml.load(f["content"].decode(), Loader=yaml.BaseLoader)
+        except yaml.YAMLError:
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("entries", {}), dict):
+            continue
+        for name, vs in (doc.get("entries") or {}).items():
+            if isinstance(vs, list):
+                entries[k + (name,)] = [(i, v.get("version"), v.get("urls") or [], f["url"]) for i, v in enumerate(vs)]
+    out = {}
+    for r in read(base, "change_requests"):
+        if r["chart_name"] is None:
+            continue
+        want = (r["chart_version"] or "").strip()
+        cands = entries.get((r["repo_namespace"], r["repo_name"], r["chart_name"]), [])
+        if want == "":
+            ok = [c for c in cands if key(c[1]) is not None and key(c[1])[3] == 1]
+        elif m := re.match(r"^\^v?(\d+)\.(\d+)\.(\d+)$", want):
+            a, b, c_ = map(int, m.groups())
+            lo, hi = (a, b, c_, 1, []), ((0, b + 1, 0, 0, []) if a == 0 else (a + 1, 0, 0, 0, []))
+            ok = [c for c in cands if key(c[1]) is not None and lo <= key(c[1]) < hi]
+        elif m := re.match(r"^~v?(\d+)\.(\d+)(?:\.(\d+))?$", want):
+            a, b, c_ = int(m.group(1)), int(m.group(2)), int(m.group(3) or 0)
+            ok = [c for c in cands if key(c[1]) is not None and (a, b, c_, 1, []) <= key(c[1]) < (a, b + 1, 0, 0, [])]
+        else:
+            exact = [c for c in cands if c[1] == want]
+            ok = exact or [c for c in cands if key(want) is not None and key(c[1]) == key(want)]
+        if not ok:
+            out[r["request_id"]] = ("not_found", None, None)
+            continue
+        best = max(ok, key=lambda c: (c[1] == want, key(c[1]) is not None, key(c[1]) or (0,), -c[0]))
+        urls = best[2]
+        if not urls:
+            out[r["request_id"]] = ("no_urls", best[1], None)
+        else:
+            out[r["request_id"]] = ("ok", best[1], urllib.parse.urljoin(best[3], urls[0]))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_resolve_packages_match_plain_python(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    got = {r.request_id: (r.status, r.version, r.url) for r in catalog.resolve_packages(spark, base).collect()}
+    assert got == expected_resolve(base)
