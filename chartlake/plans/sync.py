@@ -73,8 +73,20 @@ def delete_repos(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lookup_assets(spark: SparkSession, base: str, asset: str = "readme") -> DataFrame:
-    """Readme, values or schema of every catalog chart version, or not found."""
+    """Readme, values, schema or icon of every catalog chart version, or not found.
+
+    The icon belongs to the chart, so every version of a chart reports it; its
+    content is the image as base64 text, and a chart without an image icon is
+    not found."""
     t = Tables(spark, base)
+    if asset == "icon":
+        icons = S.attach_icons(catalog_charts(t), t.asset_fetches).select(
+            "chart_id", "has_icon", F.regexp_replace(F.base64("raw_icon"), r"\s", "").alias("content")
+        )
+        versions = C.list_versions(catalog_charts(t)).select("chart_id", "version").distinct()
+        return versions.join(icons, "chart_id", "left").select(
+            "chart_id", "version", F.coalesce("has_icon", F.lit(False)).alias("found"), "content"
+        )
     column = {"readme": "readme", "values": "values", "schema": "schema"}[asset]
     files = package_files(t).select(
         F.concat_ws("/", "repo_name", "name").alias("chart_id"), "version", F.col(column).alias("content"), F.lit(True).alias("_f")
