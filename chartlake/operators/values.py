@@ -22,7 +22,10 @@ from chartlake.functions.partitioning import spread
 
 NODES = "array<struct<path:array<string>,type:string,value_json:string,ordinal:int>>"
 OPS = "array<struct<op:string,path:array<string>,value_json:string>>"
-FORM = "array<struct<path:string,parent:string,type:string,title:string,value_json:string,hidden:boolean>>"
+FORM = (
+    "array<struct<path:string,parent:string,type:string,title:string,value_json:string,hidden:boolean,"
+    "slider_value:double>>"
+)
 VIOLATIONS = "array<struct<path:array<string>,keyword:string,message:string>>"
 
 

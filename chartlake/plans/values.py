@@ -107,7 +107,8 @@ def schema_files(t: Tables) -> DataFrame:
 
 def form_parameters(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return V.form_parameters(schema_files(t).select("fetch_id", "schema", "values"), ["fetch_id"])
+    params = V.form_parameters(schema_files(t).select("fetch_id", "schema", "values"), ["fetch_id"])
+    return params.select("fetch_id", "path", "parent", "type", "title", "value_json", "hidden")
 
 
 def validate_values(spark: SparkSession, base: str) -> DataFrame:

@@ -74,6 +74,7 @@ def test_form_parameters_and_validation():
     by = {p["path"]: p for p in params}
     assert by["replicas"]["value_json"] == "1" and by["svc/type"]["hidden"] is True and by["svc/type"]["type"] == "string"
     assert by["plain/debug"]["value_json"] == "false" and by["plain/debug"]["parent"] == "plain"
+    assert vt.slider_value("10Gi", {}) == 10.0 and vt.slider_value(None, {"sliderMin": 2}) == 2.0
     bad = vt.validate({"properties": {"replicas": {"type": "integer"}}, "required": ["image"], "uniqueItems": True}, {"replicas": "3"})
     assert {(tuple(v["path"]), v["keyword"]) for v in bad} == {(("replicas",), "type"), (("image",), "required"), ((), "unsupported")}
 
