@@ -72,8 +72,6 @@ def parse_index_document(content: bytes | None) -> str | None:
     if not isinstance(doc, dict):
         return None
     entries = doc.get("entries")
-    if entries is None:
-        return "[]"
     if not isinstance(entries, dict):
         return None
     out = []

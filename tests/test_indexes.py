@@ -50,9 +50,10 @@ def test_entries_keep_text_and_positions(spark):
 
 
 def test_bad_documents_are_error_rows(spark):
-    e = indexes.parse_index_entries(fetches(spark, [b"just a scalar\n", b"entries: [1, 2]\n", b"entries: {}\n", b"a: [\n"]))
+    docs = [b"just a scalar\n", b"entries: [1, 2]\n", b"entries: {}\n", b"a: [\n", b"apiVersion: v1\n", b"entries:\n"]
+    e = indexes.parse_index_entries(fetches(spark, docs))
     out = sorted((r.fetch_id, r.pos, r.error) for r in e.collect())
-    assert out == [(1, None, "invalid index"), (2, None, "invalid index"), (4, None, "invalid index")]
+    assert out == [(i, None, "invalid index") for i in (1, 2, 4, 5, 6)]
 
 
 def test_build_charts_newest_first_and_deprecated_chart_dropped(spark):
