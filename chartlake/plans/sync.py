@@ -16,6 +16,18 @@ from chartlake.sources.tables import Tables
 REPO = ["repo_namespace", "repo_name"]
 
 
+# Reference SQL (DuckDB) for change detection, over the tables as views.
+CHANGED_REPOS_SQL = """
+WITH cur AS (
+  SELECT repo_namespace, repo_name, content FROM index_fetches
+  QUALIFY row_number() OVER (PARTITION BY repo_namespace, repo_name ORDER BY fetched_at DESC, fetch_id DESC) = 1
+)
+SELECT c.repo_namespace, c.repo_name, sha256(c.content) AS checksum, r.repo_name IS NULL AS is_new
+FROM cur c LEFT JOIN catalog_repos r USING (repo_namespace, repo_name)
+WHERE c.content IS NOT NULL AND (r.repo_name IS NULL OR r.checksum IS DISTINCT FROM sha256(c.content))
+"""
+
+
 def stored_repos(t: Tables) -> DataFrame:
     """Stored sync state: one row per repository (the table holds no repeated rows)."""
     return t.catalog_repos

@@ -18,6 +18,23 @@ from chartlake.session import materialize
 RELEASE = ["cluster", "namespace", "release_name"]
 
 
+# Reference SQL (DuckDB) for top-level key usage, over the tables as views.
+VALUES_KEY_USAGE_SQL = """
+WITH heads AS (
+  SELECT values FROM release_revisions
+  QUALIFY row_number() OVER (PARTITION BY cluster, namespace, release_name ORDER BY revision DESC) = 1
+),
+docs AS (SELECT CAST(values AS JSON) AS doc FROM heads WHERE json_valid(values) AND json_type(CAST(values AS JSON)) = 'OBJECT'),
+keys AS (SELECT doc, unnest(json_keys(doc)) AS key FROM docs),
+typed AS (
+  SELECT key, json_extract(doc, '$."' || replace(key, '"', '\\"') || '"') AS v FROM keys
+)
+SELECT key, count(*) AS releases,
+       count(*) FILTER (WHERE json_type(v) <> 'NULL' AND NOT (json_type(v) IN ('OBJECT', 'ARRAY') AND CAST(v AS VARCHAR) IN ('{}', '[]'))) AS non_empty
+FROM typed GROUP BY key
+"""
+
+
 def value_documents(t: Tables) -> DataFrame:
     """Values of every distinct revision as ``(doc_id, text)``."""
     r = t.release_revisions.dropDuplicates(RELEASE + ["revision"])
