@@ -37,6 +37,20 @@ FROM c GROUP BY ALL
 """
 
 
+CHART_SUMMARIES_SQL = """
+WITH c AS (SELECT chart_id, icon, versions[1] AS l, coalesce(description, '') AS d FROM catalog_charts)
+SELECT chart_id, l.version AS latest_version,
+       CASE WHEN coalesce(l.app_version, '') = '' THEN '-' ELSE l.app_version END AS app_version,
+       CASE WHEN length(d) <= 90 THEN d
+            WHEN strpos(substr(d, 1, 91), ' ') > 0 THEN regexp_extract(substr(d, 1, 91), '^([\\s\\S]*) ', 1) || '...'
+            ELSE '...' END AS short_description,
+       CASE WHEN coalesce(icon, '') <> '' THEN '/v1/assets/' || chart_id || '/logo' ELSE '' END AS icon_path,
+       '/v1/assets/' || chart_id || '/versions/' || l.version || '/README.md' AS readme_path,
+       '/v1/assets/' || chart_id || '/versions/' || l.version || '/values.yaml' AS values_path
+FROM c
+"""
+
+
 def catalog_charts(t: Tables) -> DataFrame:
     """The stored catalog: one row per chart key (the table holds no repeated rows)."""
     return t.catalog_charts

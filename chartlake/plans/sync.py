@@ -28,6 +28,27 @@ WHERE c.content IS NOT NULL AND (r.repo_name IS NULL OR r.checksum IS DISTINCT F
 """
 
 
+PENDING_FILES_SQL = """
+WITH v AS (
+  SELECT c.repo_namespace, c.repo_name, c.name, c.repo_url, u.v, CAST(u.pos - 1 AS INTEGER) AS pos
+  FROM catalog_charts c, unnest(c.versions) WITH ORDINALITY AS u(v, pos)
+),
+r AS (
+  SELECT repo_namespace, repo_name, name, v.version AS version, pos, v.digest AS digest,
+         CASE WHEN v.urls[1] IS NULL THEN NULL
+              WHEN regexp_matches(v.urls[1], '^[A-Za-z][A-Za-z0-9+.-]*:') THEN v.urls[1]
+              ELSE regexp_replace(coalesce(repo_url, ''), '/+$', '') || '/' || v.urls[1] END AS url
+  FROM v
+),
+fetched AS (
+  SELECT DISTINCT url, sha256(content) AS digest FROM asset_fetches
+  WHERE asset = 'archive' AND http_status = 200 AND content IS NOT NULL
+)
+SELECT r.repo_namespace, r.repo_name, r.name, r.version, r.pos, r.digest, r.url, r.pos = 0 AS is_latest
+FROM r WHERE NOT EXISTS (SELECT 1 FROM fetched f WHERE f.url = r.url AND f.digest = r.digest)
+"""
+
+
 def stored_repos(t: Tables) -> DataFrame:
     """Stored sync state: one row per repository (the table holds no repeated rows)."""
     return t.catalog_repos
