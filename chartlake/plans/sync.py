@@ -49,6 +49,26 @@ FROM r WHERE NOT EXISTS (SELECT 1 FROM fetched f WHERE f.url = r.url AND f.diges
 """
 
 
+ATTACH_ICONS_SQL = """
+WITH icons AS (
+  SELECT repo_namespace, repo_name, url, http_status, content_type, content FROM asset_fetches
+  WHERE asset = 'icon'
+  QUALIFY row_number() OVER (PARTITION BY repo_namespace, repo_name, url ORDER BY fetched_at DESC, fetch_id DESC) = 1
+),
+j AS (
+  SELECT c.chart_id, coalesce(c.icon, '') <> '' AND coalesce(i.http_status = 200, false)
+         AND (coalesce(contains(i.content_type, 'image/svg'), false)
+              OR coalesce(starts_with(hex(i.content), '89504E470D0A1A0A') OR starts_with(hex(i.content), 'FFD8FF')
+                          OR starts_with(hex(i.content), '4749463837') OR starts_with(hex(i.content), '4749463839'), false)) AS has_icon,
+         i.content_type, i.content
+  FROM catalog_charts c LEFT JOIN icons i ON i.repo_namespace = c.repo_namespace AND i.repo_name = c.repo_name AND i.url = c.icon
+)
+SELECT chart_id, has_icon, CASE WHEN has_icon THEN content_type END AS icon_content_type,
+       CASE WHEN has_icon THEN CAST(octet_length(content) AS INTEGER) END AS icon_bytes
+FROM j
+"""
+
+
 def stored_repos(t: Tables) -> DataFrame:
     """Stored sync state: one row per repository (the table holds no repeated rows)."""
     return t.catalog_repos
