@@ -51,6 +51,25 @@ FROM c
 """
 
 
+LOOKUP_VERSIONS_SQL = """
+WITH req AS (
+  SELECT request_id, repo_name || '/' || chart_name AS chart_id, coalesce(chart_version, '') AS want
+  FROM change_requests WHERE chart_name IS NOT NULL
+),
+j AS (
+  SELECT r.request_id, r.chart_id, r.want, c.versions, c.chart_id IS NOT NULL AS has_chart
+  FROM req r LEFT JOIN catalog_charts c ON c.chart_id = r.chart_id
+),
+h AS (
+  SELECT request_id, chart_id, has_chart,
+         CASE WHEN want = '' THEN versions[1].version
+              ELSE list_filter(versions, lambda x: x.version = want)[1].version END AS version
+  FROM j
+)
+SELECT request_id, chart_id, has_chart AND version IS NOT NULL AS found, version FROM h
+"""
+
+
 def catalog_charts(t: Tables) -> DataFrame:
     """The stored catalog: one row per chart key (the table holds no repeated rows)."""
     return t.catalog_charts
@@ -122,7 +141,7 @@ def lookup_versions(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     req = t.change_requests.where(F.col("chart_name").isNotNull()).select(
         "request_id",
-        F.concat_ws("/", "repo_name", "chart_name").alias("chart_id"),
+        F.concat(F.col("repo_name"), F.lit("/"), F.col("chart_name")).alias("chart_id"),
         F.col("chart_version").alias("version"),
     )
     return C.lookup_versions(catalog_charts(t), req)

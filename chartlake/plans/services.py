@@ -9,6 +9,25 @@ from chartlake.plans.resources import live_state
 from chartlake.sources.tables import Tables
 
 
+# Reference SQL (DuckDB) for instance status, over the tables as views.
+INSTANCE_STATUS_SQL = """
+WITH live AS (
+  SELECT cluster, coalesce(namespace, '') AS namespace, name, arg_max(object, seq) AS object, arg_max(event_type, seq) AS ev
+  FROM watch_events WHERE kind = 'ServiceInstance'
+  GROUP BY cluster, api_version, kind, coalesce(namespace, ''), name
+),
+r AS (SELECT cluster, namespace, name, object->>'$.status.conditions[0].reason' AS reason FROM live WHERE ev <> 'DELETED')
+SELECT cluster, namespace, name, reason,
+  CASE WHEN contains(coalesce(reason, ''), 'Provisioning') THEN 'Provisioning'
+       WHEN contains(coalesce(reason, ''), 'Provisioned') OR contains(coalesce(reason, ''), 'Success') THEN 'Provisioned'
+       WHEN contains(coalesce(reason, ''), 'Failed') OR contains(coalesce(reason, ''), 'Error') THEN 'Failed'
+       WHEN contains(coalesce(reason, ''), 'Deprovisioning') THEN 'Deprovisioning'
+       ELSE 'Unknown' END AS status,
+  coalesce(contains(lower(reason), 'provisioning'), false) AS pending
+FROM r
+"""
+
+
 def class_plans(spark: SparkSession, base: str) -> DataFrame:
     return B.class_plans(live_state(Tables(spark, base)))
 
