@@ -70,6 +70,19 @@ SELECT request_id, chart_id, has_chart AND version IS NOT NULL AS found, version
 """
 
 
+FILTER_BY_TEXT_SQL = "SELECT chart_id FROM catalog_charts WHERE contains(lower(chart_id), lower('DB'))"
+
+LIST_CHARTS_SQL = """
+WITH survivors AS (
+  SELECT arg_min(chart_id, (name, repo_namespace, repo_name)) AS chart_id
+  FROM catalog_charts GROUP BY coalesce(versions[1].digest, '')
+)
+SELECT c.chart_id, c.repo_namespace, c.repo_name, c.name,
+       row_number() OVER (ORDER BY c.name, c.repo_namespace, c.repo_name, c.chart_id) AS position
+FROM catalog_charts c JOIN survivors s USING (chart_id)
+"""
+
+
 def catalog_charts(t: Tables) -> DataFrame:
     """The stored catalog: one row per chart key (the table holds no repeated rows)."""
     return t.catalog_charts

@@ -63,6 +63,31 @@ FROM op_log WHERE source = 'api'
 """
 
 
+CHECK_CHANGE_REQUESTS_SQL = """
+WITH rel AS (SELECT DISTINCT cluster, namespace, release_name FROM release_revisions),
+live AS (
+  SELECT cluster, name, arg_max(event_type, seq) AS ev FROM watch_events WHERE kind = 'Namespace'
+  GROUP BY cluster, api_version, kind, coalesce(namespace, ''), name
+),
+ns AS (SELECT DISTINCT cluster, name AS namespace FROM live WHERE ev <> 'DELETED'),
+r AS (
+  SELECT q.request_id, lower(trim(q.action)) AS action, q.revision,
+         EXISTS (SELECT 1 FROM rel WHERE rel.cluster = q.cluster AND rel.namespace = q.namespace AND rel.release_name = q.release_name) AS has_release,
+         EXISTS (SELECT 1 FROM ns WHERE ns.cluster = q.cluster AND ns.namespace = q.namespace) AS has_ns
+  FROM change_requests q
+),
+s AS (
+  SELECT request_id, action, CASE
+    WHEN action = 'install' THEN CASE WHEN has_release THEN 'exists' WHEN NOT has_ns THEN 'no_namespace' END
+    WHEN action = 'rollback' THEN CASE WHEN revision IS NULL THEN 'no_revision' WHEN NOT has_release THEN 'not_found' END
+    WHEN action IN ('upgrade', 'delete', 'test') THEN CASE WHEN NOT has_release THEN 'not_found' END
+    ELSE 'unknown_action' END AS reason
+  FROM r
+)
+SELECT request_id, action, reason IS NULL AS ok, reason FROM s
+"""
+
+
 def release_history(t: Tables) -> DataFrame:
     """Typed, de-duplicated release history with normalised status."""
     return R.normalize_releases(t.release_revisions)
