@@ -88,6 +88,23 @@ SELECT request_id, action, reason IS NULL AS ok, reason FROM s
 """
 
 
+LOOKUP_RELEASES_SQL = """
+WITH h AS (SELECT DISTINCT ON (cluster, namespace, release_name, revision) * FROM release_revisions),
+heads AS (SELECT cluster, namespace, release_name, max(revision) AS head FROM h GROUP BY ALL),
+chosen AS (
+  SELECT q.request_id, q.revision AS want_rev, hd.cluster, hd.namespace, hd.release_name, hd.head
+  FROM change_requests q JOIN heads hd
+    ON hd.cluster = q.cluster AND hd.release_name = q.release_name
+   AND (coalesce(q.namespace, '') = '' OR q.namespace = hd.namespace)
+  QUALIFY row_number() OVER (PARTITION BY q.request_id ORDER BY hd.namespace) = 1
+)
+SELECT q.request_id, h.revision IS NOT NULL AS found, h.revision, h."values", h.manifest
+FROM change_requests q LEFT JOIN chosen c USING (request_id)
+LEFT JOIN h ON h.cluster = c.cluster AND h.namespace = c.namespace AND h.release_name = c.release_name
+            AND h.revision = coalesce(c.want_rev, c.head)
+"""
+
+
 def release_history(t: Tables) -> DataFrame:
     """Typed, de-duplicated release history with normalised status."""
     return R.normalize_releases(t.release_revisions)
