@@ -69,6 +69,27 @@ FROM j
 """
 
 
+DELETE_REPOS_SQL = """
+SELECT c.repo_namespace, c.repo_name, c.chart_id FROM catalog_charts c
+WHERE NOT EXISTS (
+  SELECT 1 FROM catalog_repos r
+  WHERE r.repo_namespace = c.repo_namespace AND r.repo_name = c.repo_name
+    AND NOT EXISTS (SELECT 1 FROM repo_specs s WHERE s.repo_namespace = r.repo_namespace AND s.repo_name = r.repo_name)
+)
+"""
+
+CATALOG_STALENESS_REPORT_SQL = f"""
+WITH changed AS ({CHANGED_REPOS_SQL}), pending AS ({PENDING_FILES_SQL})
+SELECT s.repo_namespace, s.repo_name,
+       EXISTS (SELECT 1 FROM changed c WHERE c.repo_namespace = s.repo_namespace AND c.repo_name = s.repo_name) AS changed,
+       (SELECT count(*) FROM pending p WHERE p.repo_namespace = s.repo_namespace AND p.repo_name = s.repo_name) AS pending,
+       (SELECT count(*) FROM pending p WHERE p.repo_namespace = s.repo_namespace AND p.repo_name = s.repo_name AND p.is_latest) AS pending_latest,
+       r.last_update
+FROM (SELECT DISTINCT repo_namespace, repo_name FROM repo_specs) s
+LEFT JOIN catalog_repos r USING (repo_namespace, repo_name)
+"""
+
+
 def stored_repos(t: Tables) -> DataFrame:
     """Stored sync state: one row per repository (the table holds no repeated rows)."""
     return t.catalog_repos
