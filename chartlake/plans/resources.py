@@ -39,6 +39,23 @@ FROM live WHERE kind IN ('Deployment', 'StatefulSet', 'DaemonSet')
 """
 
 
+SERVICE_SUMMARY_SQL = f"""
+WITH live AS ({LIVE_RESOURCES_SQL}),
+s AS (
+  SELECT cluster, namespace, name, object->>'$.spec.type' AS type, object->>'$.spec.clusterIP' AS cluster_ip,
+         json_transform(object->'$.spec.ports', '[{{"port":"BIGINT","nodePort":"BIGINT","protocol":"VARCHAR"}}]') AS ports,
+         json_transform(object->'$.status.loadBalancer.ingress', '[{{"ip":"VARCHAR","hostname":"VARCHAR"}}]') AS ing
+  FROM live WHERE kind = 'Service'
+)
+SELECT cluster, namespace, name, type, cluster_ip,
+       CASE WHEN type <> 'LoadBalancer' THEN 'None' ELSE coalesce(ing[1].hostname, ing[1].ip, 'Pending') END AS external_ip,
+       coalesce(array_to_string(list_transform(ports, lambda p: coalesce(CAST(p.port AS VARCHAR), '')
+           || CASE WHEN p.nodePort IS NOT NULL THEN ':' || CAST(p.nodePort AS VARCHAR) ELSE '' END
+           || '/' || coalesce(p.protocol, 'TCP')), ', '), '') AS ports
+FROM s
+"""
+
+
 def manifest_objects(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
     t = Tables(spark, base)
     # Rows sharing a revision key are copies: parse straight off the scan and
