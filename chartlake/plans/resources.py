@@ -56,6 +56,27 @@ FROM s
 """
 
 
+SERVICE_URLS_SQL = f"""
+WITH live AS ({LIVE_RESOURCES_SQL}),
+s AS (
+  SELECT cluster, namespace, name,
+         coalesce(json_transform(object->'$.spec.ports', '[{{"port":"BIGINT"}}]'), []) AS ports,
+         coalesce(flatten(list_transform(
+             json_transform(object->'$.status.loadBalancer.ingress', '[{{"ip":"VARCHAR","hostname":"VARCHAR"}}]'),
+             lambda e: list_filter([e.hostname, e.ip], lambda x: x IS NOT NULL))), []) AS addrs
+  FROM live WHERE kind = 'Service' AND object->>'$.spec.type' = 'LoadBalancer'
+),
+u AS (
+  SELECT cluster, namespace, name,
+         CASE WHEN len(addrs) = 0 THEN ['Pending'] ELSE flatten(list_transform(addrs, lambda a: list_transform(ports, lambda p:
+             CASE WHEN p.port = 443 THEN 'https' ELSE 'http' END || '://' || a
+             || CASE WHEN p.port IN (80, 443) THEN '' ELSE ':' || CAST(p.port AS VARCHAR) END))) END AS urls
+  FROM s
+)
+SELECT DISTINCT cluster, namespace, name, unnest(urls) AS url FROM u
+"""
+
+
 def manifest_objects(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
     t = Tables(spark, base)
     # Rows sharing a revision key are copies: parse straight off the scan and
