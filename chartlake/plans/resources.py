@@ -77,6 +77,25 @@ SELECT DISTINCT cluster, namespace, name, unnest(urls) AS url FROM u
 """
 
 
+INGRESS_URLS_SQL = f"""
+WITH live AS ({LIVE_RESOURCES_SQL}),
+i AS (
+  SELECT cluster, namespace, name,
+         coalesce(json_transform(object->'$.spec.rules', '[{{"host":"VARCHAR","http":{{"paths":[{{"path":"VARCHAR"}}]}}}}]'), []) AS rules,
+         coalesce(flatten(list_transform(json_transform(object->'$.spec.tls', '[{{"hosts":["VARCHAR"]}}]'),
+                                         lambda t: coalesce(t.hosts, []))), []) AS tls
+  FROM live WHERE kind = 'Ingress'
+),
+u AS (
+  SELECT cluster, namespace, name, flatten(list_transform(rules, lambda r: list_transform(
+           CASE WHEN len(coalesce(r.http.paths, [])) > 0 THEN list_transform(r.http.paths, lambda p: coalesce(p.path, '')) ELSE [''] END,
+           lambda path: CASE WHEN list_contains(tls, r.host) THEN 'https' ELSE 'http' END || '://' || coalesce(r.host, '') || path))) AS urls
+  FROM i
+)
+SELECT DISTINCT cluster, namespace, name, unnest(urls) AS url FROM u
+"""
+
+
 def manifest_objects(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
     t = Tables(spark, base)
     # Rows sharing a revision key are copies: parse straight off the scan and
