@@ -28,6 +28,49 @@ FROM r
 """
 
 
+_LIVE_SQL = """
+SELECT cluster, kind, coalesce(namespace, '') AS namespace, name, arg_max(object, seq) AS object
+FROM watch_events GROUP BY cluster, api_version, kind, coalesce(namespace, ''), name
+HAVING arg_max(event_type, seq) <> 'DELETED'
+"""
+
+CLASS_PLANS_SQL = f"""
+WITH live AS ({_LIVE_SQL}),
+c AS (
+  SELECT cluster, name AS class_name, object->>'$.spec.externalName' AS class_external_name,
+         coalesce(object->>'$.spec.externalMetadata.displayName', object->>'$.spec.externalName') AS class_display
+  FROM live WHERE kind = 'ClusterServiceClass'
+),
+p AS (
+  SELECT cluster, name AS plan_name, object->>'$.spec.clusterServiceClassRef.name' AS class_name,
+         object->>'$.spec.externalName' AS plan_external_name,
+         coalesce(object->>'$.spec.externalMetadata.displayName', object->>'$.spec.externalName') AS plan_display,
+         CAST(object->'$.spec.free' AS BOOLEAN) AS free
+  FROM live WHERE kind = 'ClusterServicePlan'
+)
+SELECT c.cluster, c.class_name, c.class_external_name, c.class_display, p.plan_name, p.plan_external_name, p.plan_display, p.free
+FROM c LEFT JOIN p ON p.cluster = c.cluster AND p.class_name = c.class_name
+"""
+
+INSTANCE_OVERVIEW_SQL = f"""
+WITH live AS ({_LIVE_SQL}),
+i AS (
+  SELECT cluster, namespace, name, object->>'$.spec.clusterServiceClassRef.name' AS class_ref,
+         object->>'$.spec.clusterServicePlanRef.name' AS plan_ref
+  FROM live WHERE kind = 'ServiceInstance'
+),
+c AS (SELECT cluster, name, object->>'$.spec.externalName' AS ext, object->>'$.spec.clusterServiceBrokerName' AS broker
+      FROM live WHERE kind = 'ClusterServiceClass'),
+p AS (SELECT cluster, name, object->>'$.spec.externalName' AS ext FROM live WHERE kind = 'ClusterServicePlan')
+SELECT i.cluster, i.namespace, i.name,
+       CASE WHEN c.name IS NULL THEN '-' ELSE coalesce(c.ext, '-') END AS class_external_name,
+       CASE WHEN c.name IS NULL THEN '-' ELSE coalesce(c.broker, '-') END AS broker,
+       CASE WHEN p.name IS NULL THEN '-' ELSE coalesce(p.ext, '-') END AS plan_external_name
+FROM i LEFT JOIN c ON c.cluster = i.cluster AND c.name = i.class_ref
+       LEFT JOIN p ON p.cluster = i.cluster AND p.name = i.plan_ref
+"""
+
+
 def class_plans(spark: SparkSession, base: str) -> DataFrame:
     return B.class_plans(live_state(Tables(spark, base)))
 
