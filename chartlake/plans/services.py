@@ -71,6 +71,23 @@ FROM i LEFT JOIN c ON c.cluster = i.cluster AND c.name = i.class_ref
 """
 
 
+LATEST_CONDITION_SQL = f"""
+WITH live AS ({_LIVE_SQL}),
+b AS (
+  SELECT cluster, namespace, name,
+         json_transform(object->'$.status.conditions', '[{{"lastTransitionTime":"VARCHAR","reason":"VARCHAR","message":"VARCHAR"}}]') AS cs
+  FROM live WHERE kind = 'ServiceBinding'
+),
+c AS (
+  SELECT cluster, namespace, name, u.c, u.pos FROM b, unnest(b.cs) WITH ORDINALITY AS u(c, pos)
+)
+SELECT cluster, namespace, name,
+       arg_max(c.reason, (try_cast(c.lastTransitionTime AS TIMESTAMPTZ), pos)) AS reason,
+       arg_max(c.message, (try_cast(c.lastTransitionTime AS TIMESTAMPTZ), pos)) AS message
+FROM c GROUP BY cluster, namespace, name
+"""
+
+
 def class_plans(spark: SparkSession, base: str) -> DataFrame:
     return B.class_plans(live_state(Tables(spark, base)))
 
