@@ -24,7 +24,7 @@ FROM keys k LEFT JOIN per_name p USING (chart_name)
 """
 
 LIST_VERSIONS_SQL = """
-SELECT chart_id, CAST(pos - 1 AS INTEGER) AS pos, v.version, v.app_version, v.digest
+SELECT chart_id, CAST(pos - 1 AS INTEGER) AS pos, v.version, v.app_version, v.created, v.digest
 FROM (SELECT DISTINCT ON (repo_namespace, repo_name, name) * FROM catalog_charts) c,
      unnest(c.versions) WITH ORDINALITY AS u(v, pos)
 """

@@ -20,7 +20,8 @@ CASE WHEN upper(replace(replace(lower(status), 'uninstall', 'delet'), '-', '_'))
 
 RELEASE_HISTORY_SQL = f"""
 SELECT DISTINCT cluster, namespace, release_name, revision, {NORMALISED_STATUS_SQL} AS status,
-       chart_name, chart_version, app_version
+       chart_name, chart_version, app_version, updated_at,
+       CASE WHEN deleted_at <= TIMESTAMPTZ '0001-01-01 00:00:00+00' THEN NULL ELSE deleted_at END AS deleted_at
 FROM release_revisions
 """
 
