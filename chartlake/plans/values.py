@@ -35,6 +35,16 @@ FROM typed GROUP BY key
 """
 
 
+GET_VALUES_SQL = """
+WITH docs AS (
+  SELECT DISTINCT cluster || '/' || namespace || '/' || release_name || '#' || CAST(revision AS VARCHAR) AS doc_id, "values"
+  FROM release_revisions
+),
+v AS (SELECT doc_id, CASE WHEN json_valid("values") THEN json_extract("values", '$."service"."type"') END AS j FROM docs)
+SELECT doc_id, CASE WHEN j IS NULL OR json_type(j) = 'NULL' THEN '"ClusterIP"' ELSE CAST(j AS VARCHAR) END AS value_json FROM v
+"""
+
+
 def value_documents(t: Tables) -> DataFrame:
     """Values of every distinct revision as ``(doc_id, text)``."""
     r = t.release_revisions.dropDuplicates(RELEASE + ["revision"])
