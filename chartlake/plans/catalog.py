@@ -83,6 +83,22 @@ FROM catalog_charts c JOIN survivors s USING (chart_id)
 """
 
 
+SEARCH_CHARTS_SQL = """
+WITH found AS (
+  SELECT * FROM catalog_charts
+  WHERE regexp_matches(coalesce(name, ''), 'gateway') OR regexp_matches(coalesce(description, ''), 'gateway')
+     OR regexp_matches(coalesce(repo_name, ''), 'gateway')
+     OR len(list_filter(keywords, lambda k: regexp_matches(coalesce(k, ''), 'gateway'))) > 0
+     OR len(list_filter(sources, lambda k: regexp_matches(coalesce(k, ''), 'gateway'))) > 0
+     OR len(list_filter(maintainers, lambda m: regexp_matches(coalesce(m.name, ''), 'gateway'))) > 0
+),
+survivors AS (
+  SELECT arg_min(chart_id, (name, repo_namespace, repo_name)) AS chart_id FROM found GROUP BY coalesce(versions[1].digest, '')
+)
+SELECT f.chart_id, f.name, f.repo_name FROM found f JOIN survivors USING (chart_id)
+"""
+
+
 def catalog_charts(t: Tables) -> DataFrame:
     """The stored catalog: one row per chart key (the table holds no repeated rows)."""
     return t.catalog_charts
