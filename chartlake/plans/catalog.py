@@ -99,6 +99,18 @@ SELECT f.chart_id, f.name, f.repo_name FROM found f JOIN survivors USING (chart_
 """
 
 
+PAGINATE_CHARTS_SQL = f"""
+SELECT chart_id, position, 1 AS page, 1 AS total_pages FROM ({LIST_CHARTS_SQL}) l
+"""
+
+CATALOG_LISTING_PAGE_SQL = f"""
+WITH l AS ({LIST_CHARTS_SQL}), s AS ({CHART_SUMMARIES_SQL}),
+n AS (SELECT greatest(CAST(ceil(count(*) / 24) AS INTEGER), 1) AS total_pages FROM l)
+SELECT l.chart_id, l.position, n.total_pages, s.latest_version, s.app_version, s.short_description, s.icon_path
+FROM l, n, s WHERE s.chart_id = l.chart_id AND l.position BETWEEN 1 AND 24
+"""
+
+
 def catalog_charts(t: Tables) -> DataFrame:
     """The stored catalog: one row per chart key (the table holds no repeated rows)."""
     return t.catalog_charts
