@@ -171,14 +171,9 @@ def _row_id(doc_id: Column, text: Column) -> Column:
     return F.coalesce(doc_id.cast("long"), -1 - F.shiftrightunsigned(F.xxhash64(text), 2))
 
 
-def similar_documents(
-    docs: DataFrame, percent: int = 80, width: int = 5, text: str | Column = "text", doc_id: str | Column = "doc_id",
-) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row: the smallest doc_id that links reach.
-
-    A null or empty text has no shingles and is a component of its own, and so
-    is every row without an id that is linked with none (component_id null).
-    Rows that share an id are compared by their texts like any others."""
+def _grouped(docs: DataFrame, percent: int, width: int, text: str | Column, doc_id: str | Column) -> DataFrame:
+    """row_id, doc_id, n_shingles, and of each row's group least_id (the smallest doc_id)
+    and kept_row (the row_id that goes with it, or the smallest one without ids)."""
     rule = Similarity(percent)
     as_column = lambda c: F.col(c) if isinstance(c, str) else c
     own = docs.select(as_column(doc_id).cast("long").alias("doc_id"), as_column(text).alias("text"))
@@ -232,18 +227,32 @@ def similar_documents(
 
     links = _mapped(grouped, search, "a long, b long", [pa.int64()] * 2)
     components = connected_components(links)
-    rooted = sets.select("doc_id", "n_shingles", "node").join(components, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "node").alias("root")
+    rooted = sets.select("row_id", "doc_id", "n_shingles", "node").join(components, "node", "left").select(
+        "row_id", "doc_id", "n_shingles", F.coalesce("root", "node").alias("root")
+    )
+    least = rooted.where("root is not null").groupBy("root").agg(
+        F.min("doc_id").alias("least_id"), F.coalesce(F.min("doc_id"), F.min("row_id")).alias("kept_row")
+    )
+    return rooted.join(least, "root", "left").drop("root")
+
+
+def similar_documents(
+    docs: DataFrame, percent: int = 80, width: int = 5, text: str | Column = "text", doc_id: str | Column = "doc_id",
+) -> DataFrame:
+    """doc_id, n_shingles and component_id of every row: the smallest doc_id that links reach.
+
+    A null or empty text has no shingles and is linked with none. Rows without an
+    id take part; component_id is null where no linked row has one. Rows that share
+    an id are compared by their texts like any others."""
+    return _grouped(docs, percent, width, text, doc_id).select(
+        "doc_id", "n_shingles", F.coalesce("least_id", "doc_id").alias("component_id")
     )
-    least = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
-    return rooted.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 80, width: int = 5, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The rows of ``docs``, with of each group of similar documents only the one with
     the smallest id. Rows without words stay. Rows that repeat an id count as one."""
-    found = similar_documents(docs, percent, width, text, doc_id)
-    gone = found.where("doc_id != component_id or (doc_id is null and component_id is not null)").select("doc_id", "n_shingles")
+    gone = _grouped(docs, percent, width, text, doc_id).where("row_id != kept_row").select(F.col("row_id").alias("gone_id"))
     rows = docs.select(F.struct("*").alias("row"), _row_id(F.col(doc_id), F.col(text)).alias("row_id"))
-    left = rows.join(gone.select(F.col("doc_id").alias("gone_id")), F.col("row_id") == F.col("gone_id"), "left_anti")
+    left = rows.join(gone, F.col("row_id") == F.col("gone_id"), "left_anti")
     return left.dropDuplicates(["row_id"]).select("row.*")
