@@ -33,7 +33,8 @@ SPAN_SCHEMA = "part int, doc_id long, at long, n_tokens long, ids_crc32 long"
 
 
 class WordwiseEncoder:
-    """Encodes texts with a tokenizer that never joins what a space separates.
+    """Encodes texts with a tokenizer that lower-cases them, splits letters from
+    punctuation and never joins what a space separates.
 
     Each distinct word is encoded once and remembered, up to ``max_words``."""
 
@@ -46,15 +47,27 @@ class WordwiseEncoder:
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
+        self.parts: dict[str, list[int]] = {}
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def learn(self, words: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        """Adds new words. The tokenizer splits letters from punctuation and ignores the
+        case, so words that differ in that only share their parts."""
+        parts = [self._parts(w) for w in words]
+        if new := list({p for some in parts for p in some if p not in self.parts}):
+            self.parts.update(zip(new, (x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+        found = [[i for p in some for i in self.parts[p]] for some in parts]
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words)), strict=True))
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(lengths))
         self.ids = np.append(self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum())))
 
+    def _parts(self, word: str) -> tuple[str, ...]:
+        if word.isascii():
+            word = word.lower()
+        bare = word.rstrip(".,;:!?")
+        return (bare, word[len(bare):]) if bare != word and bare[-1:].isalpha() else (word,)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
@@ -102,7 +115,7 @@ def write_token_files(
     A null text is empty and has the end id only. Rows without an id come first;
     rows that share an id stand in the order of their texts. ``path`` is a new
     folder that all executors reach. Without rows, no file is written."""
-    as_column = lambda c: F.col(c) if isinstance(c, str) else c
+    as_column = lambda c: F.col(c) if isinstance(c, str) else c
     docs = docs.select(as_column(doc_id).cast("long").alias("doc_id"), as_column(text).alias("text"))
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
@@ -129,7 +142,7 @@ def write_token_files(
             pad = n * length - real
             at = np.flatnonzero(ends[:real]) // length
             offsets = np.searchsorted(at, np.arange(n + 1)).astype(np.int32)
-            flat = lambda x, t: pa.FixedSizeListArray.from_arrays(pa.array(x, t), length)
+            flat = lambda x, t: pa.FixedSizeListArray.from_arrays(pa.array(x, t), length)
             writer.write_batch(pa.record_batch([
                 flat(np.concatenate([ids[:real], np.zeros(pad, kind)]), schema.field("ids").type.value_type),
                 flat(np.arange(n * length) < real, pa.bool_()),
