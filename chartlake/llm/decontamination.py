@@ -28,7 +28,10 @@ from pyspark.sql import functions as F
 
 from chartlake.llm.license_notices import words_of
 
-STEPS, FIRST, TABLE_BITS = 36, 12, 20
+#: The walk stops early where the hash so far fits no item, after these steps.
+STOPS = (6, 12, 36)
+STEPS, TABLE_BITS = STOPS[-1], 20
+WORDS_AT_ONCE = 20_000
 LEAST_BYTES = 40
 MATCH = "array<struct<item_id:long,first_word:long,edits:int>>"
 
@@ -43,28 +46,28 @@ class Walk:
 
     def __post_init__(self) -> None:
         rng = np.random.default_rng(self.seed)
-        self.moves = rng.integers(0, 2, (STEPS, 256), np.uint8)
+        self.moves = rng.integers(0, 2, (STEPS, 256))
         self.sampled = rng.random(STEPS) < 0.75
 
     def run(self, data: np.ndarray, at: np.ndarray, hashes: np.ndarray, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and hashes after the steps from begin to end, for all starts at once."""
         for step in range(begin, end):
-            seen = data[at]
+            seen = data.take(at)
             if self.sampled[step]:
-                hashes = (hashes ^ seen) * np.uint32(0x01000193)
-            at = at + self.moves[step][seen]
+                hashes = (hashes ^ seen) * 0x100000001B3
+            at = at + self.moves[step].take(seen)
         return at, hashes
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes * np.uint32(2654435769)) >> np.uint32(32 - TABLE_BITS)
+    return ((hashes ^ (hashes >> 29)) * 0x5851F42D4C957F2D >> (63 - TABLE_BITS)) & ((1 << TABLE_BITS) - 1)
 
 
 def _line(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The words with spaces between as bytes, with room for a walk, and where each begins."""
-    data = np.frombuffer(b" ".join(words) + b" " * (STEPS + 1), np.uint8)
-    lengths = np.fromiter(map(len, words), np.int32, len(words)) + np.int32(1)
-    return data, np.cumsum(lengths, dtype=np.int32) - lengths
+    data = np.frombuffer(b" ".join(words) + b" " * (STEPS + 1), np.uint8).astype(np.int64)
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    return data, np.cumsum(lengths) - lengths
 
 
 def edit_distance_within(item: bytes, text: bytes) -> tuple[int, int]:
@@ -86,6 +89,13 @@ def edit_distance_within(item: bytes, text: bytes) -> tuple[int, int]:
     return best
 
 
+def may_be_within(item: bytes, text: bytes, edits: int) -> bool:
+    """False if the item has too many three-byte sequences that the text lacks: an
+    edit changes three of them at most."""
+    sequences = lambda x: (a := np.frombuffer(x, np.uint8).astype(np.int32))[:-2] << 16 | a[1:-1] << 8 | a[2:]
+    return int((~np.isin(sequences(item), sequences(text))).sum()) <= 3 * edits
+
+
 class ItemSearch:
     """Finds items, given as (item_id, text), with up to ``edits`` (a share of the item's
     length) changes. Items of fewer than 40 bytes are found unchanged only."""
@@ -105,7 +115,7 @@ class ItemSearch:
         tests = self._edited_items()
         while self.items and len(self.walks) < most:
             self._add_walk()
-            if sum(bool({n for n, _ in self._candidates(w)} & {n0}) for n0, w in tests) >= recall * len(tests):
+            if sum(n0 in {n for n, _, _ in self._candidates(w)} for n0, w in tests) >= recall * len(tests):
                 break
 
     def _edited_items(self, at_most: int = 400) -> list[tuple[int, list[bytes]]]:
@@ -122,60 +132,73 @@ class ItemSearch:
 
     def _add_walk(self) -> None:
         walk, hashes, origin = Walk(len(self.walks)), [], []
-        early, late = np.zeros(1 << TABLE_BITS, bool), np.zeros(1 << TABLE_BITS, bool)
+        tables = np.zeros((len(STOPS), 1 << TABLE_BITS), bool)
         for n, (_, words, whole) in enumerate(self.items):
             data, at = _line(words)
-            inside = at <= len(whole) - STEPS // 2 - 4  # elsewhere the walk may leave the item
-            where, h = walk.run(data, at[inside], np.zeros(inside.sum(), np.uint32), 0, FIRST)
-            early[_slots(h)] = True
-            h = walk.run(data, where, h, FIRST, STEPS)[1]
-            late[_slots(h)] = True
+            at = at[at <= len(whole) - STEPS // 2 - 4]  # further on, the walk may leave the item
+            origin += [(n, w) for w in range(len(at))]
+            h, begin = np.zeros(len(at), np.int64), 0
+            for table, end in zip(tables, STOPS, strict=True):
+                at, h = walk.run(data, at, h, begin, end)
+                table[_slots(h)], begin = True, end
             hashes.append(h)
-            origin += [(n, w) for w in np.flatnonzero(inside).tolist()]
         hashes = np.concatenate(hashes)
         order = np.argsort(hashes, kind="stable")
-        self.walks.append((walk, early, late, hashes[order], np.array(origin, np.int64).reshape(-1, 2)[order]))
+        self.walks.append((walk, tables, hashes[order], np.array(origin, np.int64).reshape(-1, 2)[order]))
 
-    def _candidates(self, words: list[bytes]) -> set[tuple[int, int]]:
-        """(item, about the word where its window begins) where two hashes agree or more."""
+    def _candidates(self, words: list[bytes]) -> list[tuple[int, int, int]]:
+        """(item, about the word where its window begins, a word that agrees) where two
+        hashes agree or more. The words may be those of several texts."""
         data, starts = _line(words)
         votes = []
-        for walk, early, late, hashes, origin in self.walks:
-            at, h = walk.run(data, starts, np.zeros(len(starts), np.uint32), 0, FIRST)
-            left = np.flatnonzero(early[_slots(h)])
-            h = walk.run(data, at[left], h[left], FIRST, STEPS)[1]
-            some = late[_slots(h)]
-            left, h = left[some], h[some]
+        for walk, tables, hashes, origin in self.walks:
+            left, at, h, begin = np.arange(len(starts)), starts, np.zeros(len(starts), np.int64), 0
+            for table, end in zip(tables, STOPS, strict=True):
+                at, h = walk.run(data, at, h, begin, end)
+                fits = np.flatnonzero(table.take(_slots(h)))
+                left, at, h, begin = left[fits], at[fits], h[fits], end
             low, high = np.searchsorted(hashes, h, "left"), np.searchsorted(hashes, h, "right")
-            row = np.repeat(left, high - low)
-            hit = np.arange(len(row)) + np.repeat(low - np.concatenate([[0], np.cumsum(high - low)[:-1]]), high - low) if len(row) else row
+            row, upto = np.repeat(left, high - low), np.cumsum(high - low)
+            hit = np.arange(len(row)) + np.repeat(high - upto, high - low)
             votes.append(np.column_stack([origin[hit, 0], row - origin[hit, 1], row]))
         votes = np.unique(np.concatenate(votes), axis=0)
         votes = votes[np.lexsort((votes[:, 1], votes[:, 0]))]
         near = (np.diff(votes[:, 0]) == 0) & (np.diff(votes[:, 1]) <= 4) & (votes[1:, 2] != votes[:-1, 2])
-        return {(int(n), int(w)) for n, w, _ in votes[:-1][near]}
-
-    def find(self, text: str | None) -> list[tuple[int, int, int]]:
-        """(item_id, first word of the window, edits) of each item in the text, at its best place."""
-        words = words_of(text or "")
-        best: dict[int, tuple[int, int]] = {}
-        if words and self.items:
-            for n, first in sorted(self._candidates(words)):
-                item_id, own, whole = self.items[n]
-                slack = int(self.edits * len(whole))
-                if best.get(item_id, (slack + 1,))[0] == 0:
-                    continue
-                begin = max(first - 2 - slack // 4, 0)
-                window = b" ".join(words[begin : first + len(own) + 2 + slack // 4])
-                edits = 0 if whole in window else edit_distance_within(whole, window)[0]
-                if edits <= slack:
-                    best[item_id] = min(best.get(item_id, (edits, max(first, 0))), (edits, max(first, 0)))
-        if len(self.short) and words:
-            line = f" {b' '.join(words).decode('latin-1')} "
+        return np.unique(votes[:-1][near], axis=0).tolist()
+
+    def find(self, texts: list[str | None]) -> list[list[tuple[int, int, int]]]:
+        """For each text, (item_id, first word of the window, edits) of each item in it, at its best place."""
+        found, some = [], []
+        for text in texts:
+            some.append(words_of(text or ""))
+            if sum(map(len, some)) >= WORDS_AT_ONCE:
+                found, some = found + self._find(some), []
+        return found + self._find(some)
+
+    def _find(self, texts: list[list[bytes]]) -> list[list[tuple[int, int, int]]]:
+        best: list[dict[int, tuple[int, int]]] = [{} for _ in texts]
+        begins = np.cumsum([0, *map(len, texts)])
+        words = [w for text in texts for w in text]
+        for n, first, agrees in self._candidates(words) if words and self.items else ():
+            text = int(np.searchsorted(begins, agrees, "right")) - 1
+            (item_id, own, whole), first = self.items[n], first - int(begins[text])
+            slack, known = int(self.edits * len(whole)), best[text].get(self.items[n][0])
+            if known and known[0] == 0:
+                continue
+            margin = 2 + slack // 4
+            window = b" ".join(texts[text][max(first - margin, 0) : first + len(own) + margin])
+            if not may_be_within(whole, window, slack):
+                continue
+            edits = 0 if whole in window else edit_distance_within(whole, window)[0]
+            if edits <= slack:
+                place = (edits, max(first, 0))
+                best[text][item_id] = min(known or place, place)
+        for text, own in zip(texts, best, strict=True) if len(self.short) else ():
+            line = f" {b' '.join(text).decode('latin-1')} "
             for end, (length, ids) in self.short.iter(line):
                 for i in ids:
-                    best.setdefault(i, (0, line.count(" ", 0, end + 1 - length)))
-        return [(i, first, edits) for i, (edits, first) in sorted(best.items())]
+                    own.setdefault(i, (0, line.count(" ", 0, end + 1 - length)))
+        return [[(i, first, edits) for i, (edits, first) in sorted(own.items())] for own in best]
 
 
 def load_items(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", at_most: int = 200_000) -> list[tuple[int, str]]:
@@ -198,6 +221,7 @@ def find_items(
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         search = shared.value
         for texts in batches:
-            yield pd.Series([[{"item_id": i, "first_word": w, "edits": e} for i, w, e in search.find(t)] for t in texts], dtype=object)
+            found = search.find(list(texts))
+            yield pd.Series([[{"item_id": i, "first_word": w, "edits": e} for i, w, e in some] for some in found], dtype=object)
 
     return scan.asNondeterministic()(text)

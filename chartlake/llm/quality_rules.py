@@ -41,14 +41,14 @@ def _repeated_words(words: Column) -> Column:
     count needs and its hash above them, so that sorting makes equal windows
     neighbours."""
     bits = F.length(F.bin(F.size(words).cast("long")))
-    shift = lambda way, x: F.call_function(way, x, bits)
+    shift = lambda way, x: F.call_function(way, x, bits)
     windows = F.transform(
         F.sequence(F.lit(0).cast("long"), (F.size(words) - WINDOW).cast("long")),
         lambda i: shift("shiftleft", F.xxhash64(F.slice(words, i.cast("int") + 1, WINDOW))).bitwiseOR(i),
     )
 
     def twins(keys: Column) -> Column:
-        same = lambda key, i: F.coalesce(shift("shiftright", key) == shift("shiftright", F.get(keys, i)), F.lit(False))
+        same = lambda key, i: F.coalesce(shift("shiftright", key) == shift("shiftright", F.get(keys, i)), F.lit(False))
         found = F.filter(keys, lambda key, i: same(key, i - 1) | same(key, i + 1))
         position = shift("shiftleft", F.lit(1).cast("long")) - 1
         return F.sort_array(F.transform(found, lambda key: key.bitwiseAND(position)))
@@ -68,7 +68,7 @@ def text_statistics(text: Column) -> Column:
     (lines with a word), n_dup_lines (of these, equal to an earlier one) and
     n_repeat_words (words in eight-word windows that occur twice or more)."""
     text = F.coalesce(text, F.lit(""))
-    length = lambda x: F.length(x).cast("long")
+    length = lambda x: F.length(x).cast("long")
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0)
 
     def with_words(words: Column) -> Column:
@@ -92,8 +92,8 @@ def text_statistics(text: Column) -> Column:
 
 def features(stats: str = "stats") -> dict[str, Column]:
     """What the rules compare with thresholds, from the struct of counts."""
-    s = lambda name: F.col(f"{stats}.{name}")
-    share = lambda a, b: s(a) / F.greatest(s(b), F.lit(1))
+    s = lambda name: F.col(f"{stats}.{name}")
+    share = lambda a, b: s(a) / F.greatest(s(b), F.lit(1))
     return {
         "symbols per character": share("n_symbols", "word_chars"),
         "capitals per character": share("n_capitals", "word_chars"),
@@ -138,7 +138,7 @@ def learn_rules(
     cuts = [sorted(set(values or [])) for values in cuts]
     bins = [sum([(c >= t).cast("int") for t in ts], F.lit(0)).alias(f"b{i}") for i, (c, ts) in enumerate(zip(columns.values(), cuts, strict=True))]
     judge = F.pmod(F.xxhash64(F.col(key)), F.lit(3)) == 0
-    count = lambda *which: F.count_if(which[0] & which[1])
+    count = lambda *which: F.count_if(which[0] & which[1])
     good = F.col(label)
     table = rows.groupBy(*bins).agg(count(~judge, ~good), count(~judge, good), count(judge, ~good), count(judge, good)).collect()
     cells = [(tuple(r[: len(cuts)]), tuple(r[len(cuts):])) for r in table]
@@ -148,7 +148,7 @@ def learn_rules(
 def _cover(cells, names, cuts, min_precision, min_found, max_rules) -> list[Rule]:
     """Sequential covering over (bins, (bad, good, bad to judge, good to judge))."""
     rules, bad_to_judge = [], sum(n[2] for _, n in cells)
-    holds = lambda bins, c: (bins[c[0]] > c[1]) == c[2]
+    holds = lambda bins, c: (bins[c[0]] > c[1]) == c[2]
     while len(rules) < max_rules:
         left, conditions = cells, []
         while left:
@@ -176,7 +176,7 @@ def _cover(cells, names, cuts, min_precision, min_found, max_rules) -> list[Rule
             found = [n for bins, n in cells if all(holds(bins, c) for c in some)]
             return sum(n[2] for n in found), sum(n[3] for n in found)
 
-        worth = lambda p, q: (p - q) / (p + q) if p + q else -1.0
+        worth = lambda p, q: (p - q) / (p + q) if p + q else -1.0
         if not conditions:
             break
         kept = max((conditions[:k] for k in range(1, len(conditions) + 1)), key=lambda some: worth(*judged(some)))

@@ -76,7 +76,7 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     found = table(spark, folder, "documents").select("doc_id", license_notices.find_notices(wanted).alias("f")).select("doc_id", "f.*")
     found = found.withColumn("base", F.filter("matches", lambda m: m["notice"].isin(base)))
     starts = F.transform("base", lambda m: m["first_word"])
-    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
     return found.select(
         "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
@@ -124,7 +124,7 @@ def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archives all pages and returns what the archives' records say."""
     archives = warc.write_archives(table(spark, folder, "pages"), scratch_path(spark, "warc"))
-    number = lambda name: F.expr(f"nullif(substring({name}, {len(warc.RECORD_ID) + 1}), '')").cast("long")
+    number = lambda name: F.expr(f"nullif(substring({name}, {len(warc.RECORD_ID) + 1}), '')").cast("long")
     return warc.read_archives(spark, archives).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("warc_type").alias("record_type"),
         number("refers_to").alias("refers_to"), "url",

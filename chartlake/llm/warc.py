@@ -50,7 +50,7 @@ def mark_revisits(pages: DataFrame, payload: str | Column, page_id: str | Column
     """page_id, url, payload, digest (SHA-1, hex) and refers_to of each row. Among equal
     payloads of at least ``least_bytes``, rows refer to the largest page_id, which
     refers to none; nor do smaller payloads and rows without an id."""
-    as_column = lambda c: F.col(c) if isinstance(c, str) else c
+    as_column = lambda c: F.col(c) if isinstance(c, str) else c
     rows = pages.select(
         as_column(page_id).cast("long").alias("page_id"), as_column(url).cast("string").alias("url"),
         F.coalesce(as_column(payload), F.lit("")).cast("binary").alias("payload"),
@@ -86,7 +86,7 @@ def write_archives(
                 fs.create_dir(os.path.dirname(at_path), recursive=True)
                 sink = fs.open_output_stream(at_path, compression=None)
                 size += sink.write(_member(_record([("WARC-Type", "warcinfo"), ("WARC-Record-ID", f"<urn:uuid:{uuid.uuid4()}>"), ("Content-Type", "application/warc-fields")], b"format: WARC File Format 1.0\r\n")))
-            record_id = lambda x: f"<{RECORD_ID}{'' if x is None else x}>"
+            record_id = lambda x: f"<{RECORD_ID}{'' if x is None else x}>"
             head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(row['payload'])}\r\n\r\n".encode()
             fields = [
                 ("WARC-Type", "response" if row["refers_to"] is None else "revisit"),
@@ -184,7 +184,7 @@ def read_archives(spark: SparkSession, archives: DataFrame, split_bytes: int = 6
                     kind = fields.get("warc-type")
                     if kind not in ("response", "revisit"):
                         continue
-                    bare = lambda name: fields[name].strip("<>") if name in fields else None  # noqa: E731, B023
+                    bare = lambda name: fields[name].strip("<>") if name in fields else None
                     body = block.partition(b"\r\n\r\n")[2] if fields.get("content-type", "").startswith("application/http") else block
                     if kind == "response":
                         length, digest = len(body), hashlib.sha1(body).hexdigest()

@@ -1,6 +1,6 @@
 import random
 
-from chartlake.llm.decontamination import ItemSearch, edit_distance_within, find_items, load_items
+from chartlake.llm.decontamination import ItemSearch, edit_distance_within, find_items, load_items, may_be_within
 
 
 def words(rng, n):
@@ -21,7 +21,9 @@ def test_bit_parallel_distance_equals_the_table():
     rng = random.Random(1)
     for _ in range(200):
         item, text = ("".join(rng.choices("abc", k=rng.randint(1, 40))).encode() for _ in range(2))
-        assert edit_distance_within(item, text)[0] == plain_distance(item, text)
+        edits = plain_distance(item, text)
+        assert edit_distance_within(item, text)[0] == edits
+        assert may_be_within(item, text, edits)
 
 
 def test_edited_items_are_found_and_clean_text_is_left_alone():
@@ -32,10 +34,10 @@ def test_edited_items_are_found_and_clean_text_is_left_alone():
         edited = list(text)
         for _ in range(len(edited) // 14):
             edited[rng.randrange(len(edited))] = rng.choice("xyz")
-        found += i in {m[0] for m in search.find(f"{words(rng, 200)} {''.join(edited)}. {words(rng, 200)}")}
-        assert search.find(f"{words(rng, 90)}\n{text.upper()}!") == [(i, 90, 0)]
+        found += i in {m[0] for m in search.find([f"{words(rng, 200)} {''.join(edited)}. {words(rng, 200)}"])[0]}
+        assert search.find([None, f"{words(rng, 90)}\n{text.upper()}!", "x"]) == [[], [(i, 90, 0)], []]
     assert found >= 0.95 * len(items)
-    assert not any(search.find(words(rng, 500)) for _ in range(60))
+    assert not any(search.find([words(rng, 500) for _ in range(60)]))
 
 
 def test_odd_rows(spark):
