@@ -161,9 +161,9 @@ def _mapped(df: DataFrame, rows: Callable[[Iterator[dict]], Iterator[tuple]], sc
     return df.mapInArrow(lambda batches: _in_batches(rows(_arrow_rows(batches)), arrow), schema)
 
 
-def _signed(x: np.uint64 | int) -> int:
-    x = int(x)
-    return x - (1 << 64) if x >> 63 else x
+def _node(items: np.ndarray) -> int | None:
+    """The number that stands for a set of shingles; none for an empty set."""
+    return xxhash.xxh3_64_intdigest(items.tobytes()) - (1 << 63) if len(items) else None
 
 
 def _row_id(doc_id: Column, text: Column) -> Column:
@@ -182,19 +182,24 @@ def _grouped(docs: DataFrame, percent: int, width: int, text: str | Column, doc_
     def measure(rows: Iterator[dict]) -> Iterator[tuple]:
         for r in rows:
             items = shingles(r["text"], width)
-            node = _signed(xxhash.xxh3_64_intdigest(items.tobytes())) if len(items) else None
-            yield r["doc_id"], r["row_id"], len(items), node, rule.part_keys(items).view(np.int64)
+            yield r["doc_id"], r["row_id"], len(items), _node(items)
 
-    sets = materialize(_mapped(
-        own, measure, "doc_id long, row_id long, n_shingles long, node long, keys array<long>",
-        [pa.int64()] * 4 + [pa.list_(pa.int64())],
-    ), "shingle-sets")
-
-    nodes = sets.where(F.size("keys") > 0).groupBy("node").agg(
-        F.min("row_id").alias("row_id"), F.max("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")
+    sets = materialize(_mapped(own, measure, "doc_id long, row_id long, n_shingles long, node long", [pa.int64()] * 4), "shingle-sets")
+    nodes = sets.where(F.col("n_shingles") >= rule.least_size()).groupBy("node").agg(
+        F.min("row_id").alias("row_id"), F.max("n_shingles").alias("n_shingles")
     )
-    nodes = materialize(nodes, "shingle-nodes")
-    shared = nodes.select("node", F.explode("keys").alias("key")).withColumn("first", F.min("node").over(Window.partitionBy("key")))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # copies give the same rows: one of each task goes on
+        for r in _arrow_rows(batches):
+            items = shingles(r["text"], width)
+            if (node := _node(items)) is not None and node not in seen:
+                seen.add(node)
+                keys = rule.part_keys(items).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), node)), pa.array(keys)], ["node", "key"])
+
+    keyed = own.select("text").mapInArrow(parts, "node long, key long").repartition("key").distinct()
+    shared = keyed.withColumn("first", F.min("node").over(Window.partitionBy("key")))
     pools = connected_components(shared.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")))
     roots = pools.select(F.col("root").alias("node"), "root").distinct()
     members = nodes.select("node", "row_id", "n_shingles").join(pools.union(roots), "node")
@@ -221,7 +226,7 @@ def _grouped(docs: DataFrame, percent: int, width: int, text: str | Column, doc_
                 yield from finish()
                 group, found = key, {}
             items = shingles(r["text"], width)
-            if r["node"] not in found and _signed(xxhash.xxh3_64_intdigest(items.tobytes())) == r["node"]:
+            if r["node"] not in found and _node(items) == r["node"]:
                 found[r["node"]] = (items, r["block"])
         yield from finish()
 
@@ -255,4 +260,5 @@ def keep_one_of_each(docs: DataFrame, percent: int = 80, width: int = 5, text: s
     gone = _grouped(docs, percent, width, text, doc_id).where("row_id != kept_row").select(F.col("row_id").alias("gone_id"))
     rows = docs.select(F.struct("*").alias("row"), _row_id(F.col(doc_id), F.col(text)).alias("row_id"))
     left = rows.join(gone, F.col("row_id") == F.col("gone_id"), "left_anti")
-    return left.dropDuplicates(["row_id"]).select("row.*")
+    repeated = not docs.select(_row_id(F.col(doc_id), F.col(text)).alias("id")).groupBy("id").count().where("count > 1").isEmpty()
+    return (left.dropDuplicates(["row_id"]) if repeated else left).select("row.*")
