@@ -1,58 +1,21 @@
 """Spreading Python-heavy stages over the cluster.
 
-A vectorised UDF runs once per partition, so its parallelism is the partition
-count of its input. Two cases starve it:
-
-- a small input (a single small file) is a single scan partition;
-- after a shuffle, adaptive execution coalesces small outputs into a few
-  partitions, sized for JVM work rather than for per-row Python.
-
-``spread`` redistributes the rows round-robin over the session's default
-parallelism. For scans it does so only when the input files are too few and
-too small to give that many scan partitions (estimated from the file listing,
-without running anything); a large input is left as it is, with no extra
-shuffle. After a shuffle (``after_shuffle=True``) it always does, because the
-partition count adaptive execution will pick is not known in advance; the
-rows at that point are already reduced, so the extra exchange is small next
-to the Python work it parallelises.
+A vectorised UDF runs once per partition, and the partitions of a scan or a
+shuffle are sized for JVM work. The setting ``spark.chartlake.parsePartitions``
+gives the number of partitions to parse in; small inputs in few files need it.
+Without it, a scan keeps its partitions and rows after a shuffle are rebalanced
+to ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
 """
 
 from __future__ import annotations
 
-import math
-import re
-
 from pyspark.sql import DataFrame
 
-
-def _input_bytes(df: DataFrame) -> tuple[int, int]:
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total, files = 0, 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-        files += 1
-    return total, files
-
-
-_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-
-
-def _bytes(text: str) -> int:
-    m = re.fullmatch(r"\s*(\d+)\s*([a-zA-Z]*)\s*", text)
-    return int(m.group(1)) * _UNITS.get(m.group(2).lower(), 1) if m else 128 << 20
-
-
-def estimated_scan_partitions(df: DataFrame) -> int:
-    total, files = _input_bytes(df)
-    split = _bytes(df.sparkSession.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    return max(files, math.ceil(total / max(split, 1)))
+SETTING = "spark.chartlake.parsePartitions"
 
 
 def spread(df: DataFrame, after_shuffle: bool = False) -> DataFrame:
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if after_shuffle or estimated_scan_partitions(df) < target:
-        return df.repartition(target)
-    return df
+    partitions = df.sparkSession.conf.get(SETTING, None)
+    if partitions:
+        return df.repartition(int(partitions))
+    return df.hint("rebalance") if after_shuffle else df

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 HAS_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:"
 
 
+def trimmed(url: Column) -> Column:
+    """Without white space at both ends: tabs and line ends as well as spaces."""
+    return F.btrim(url, F.lit(" \t\n\r\x0b\f"))
+
+
 def is_relative(url: Column) -> Column:
     return ~url.rlike(HAS_SCHEME)
 
@@ -28,7 +33,7 @@ def resolve_against_directory(url: Column, base: Column) -> Column:
     with '/' replaces the whole path.
     """
     origin = F.regexp_extract(base, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/]*)", 1)
-    path = F.substring(base, F.length(origin) + 1, 1 << 20)
+    path = F.substring(base, F.length(origin) + 1, F.length(base))
     directory = F.concat(origin, F.regexp_replace(F.when(path == "", F.lit("/")).otherwise(path), r"[^/]*$", ""))
     rel = F.when(url.startswith("/"), F.concat(origin, url)).otherwise(F.concat(directory, url))
     return F.when(url.isNull(), F.lit(None).cast("string")).when(is_relative(url) & base.isNotNull(), rel).otherwise(url)

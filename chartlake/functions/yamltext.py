@@ -3,8 +3,8 @@
 Repository indexes and manifests are YAML. The standard safe loader turns
 ``1.10`` into the float 1.1, ``yes`` into True and ``2026-01-01`` into a date,
 which corrupts versions and names. :class:`TextLoader` resolves only ``null``
-implicitly, so every other plain scalar keeps its written text. Alias
-expansion is bounded by counting nodes while converting to plain Python.
+implicitly, so every other scalar keeps its written text, also one with a tag
+like ``!!int``.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ _BaseLoader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
 
 
 class TextLoader(_BaseLoader):
-    """Safe loader whose only implicit scalar type is null."""
+    """Safe loader whose scalars are texts or null."""
 
 
 TextLoader.yaml_implicit_resolvers = {}
@@ -27,36 +27,18 @@ TextLoader.add_implicit_resolver(
     ["~", "n", "N", ""],
 )
 
-MAX_NODES = 2_000_000
+TextLoader.add_implicit_resolver("tag:yaml.org,2002:merge", re.compile(r"^(?:<<)$"), ["<"])
+for _type in ("bool", "int", "float", "timestamp", "binary"):
+    TextLoader.add_constructor(f"tag:yaml.org,2002:{_type}", TextLoader.construct_yaml_str)
 
-
-class TooLarge(Exception):
-    pass
-
-
-def bounded(obj, budget: list[int]):
-    """Deep-copies ``obj`` into plain dicts and lists, failing past the node budget.
-
-    Aliases make a YAML tree a DAG; walking it as a tree can explode, so the
-    walk counts nodes and stops at ``MAX_NODES``.
-    """
-    budget[0] -= 1
-    if budget[0] < 0:
-        raise TooLarge()
-    if isinstance(obj, dict):
-        return {(k if isinstance(k, str) else str(k)): bounded(v, budget) for k, v in obj.items()}
-    if isinstance(obj, list):
-        return [bounded(v, budget) for v in obj]
-    return obj
+#: What loading a document can raise, depending on what is wrong with it.
+PARSE_ERRORS = (yaml.YAMLError, ValueError, TypeError, AttributeError, LookupError, ArithmeticError, RecursionError)
 
 
 def load_text_yaml(text: str):
-    return bounded(yaml.load(text, Loader=TextLoader), [MAX_NODES])
-
-
-def load_all_text_yaml(text: str):
-    budget = [MAX_NODES]
-    return [bounded(d, budget) for d in yaml.load_all(text, Loader=TextLoader)]
+    """The document as dicts, lists and texts. Aliases share their object, so read
+    the fields you need and don't walk the whole tree."""
+    return yaml.load(text, Loader=TextLoader)
 
 
 def as_text(value):

@@ -172,7 +172,7 @@ def service_summary(live: DataFrame) -> DataFrame:
     """Type, cluster IP, external address and formatted ports of each live service."""
     s = _services(live)
     first = F.get(F.col("b.status.loadBalancer.ingress"), 0)
-    external = F.when(F.col("b.spec.type") != "LoadBalancer", F.lit("None")).otherwise(
+    external = F.when(~F.col("b.spec.type").eqNullSafe("LoadBalancer"), F.lit("None")).otherwise(
         F.coalesce(first["hostname"], first["ip"], F.lit("Pending"))
     )
     port_text = F.transform(

@@ -124,7 +124,7 @@ def bindings(live: DataFrame) -> DataFrame:
 def instance_bindings(live: DataFrame) -> DataFrame:
     """Bindings of bindable instances in the same namespace, one row per secret key.
 
-    A missing secret keeps the binding with ``has_secret`` false. Values are
+    A missing secret keeps the binding with ``has_secret`` false; one without data gives no row. Values are
     base64-decoded; bytes that are not UTF-8 text give null."""
     inst = instances(live).select("cluster", "namespace", F.col("name").alias("instance"), "class_ref")
     bindable = classes(live).where("bindable").select("cluster", F.col("class_name").alias("class_ref"))
@@ -136,7 +136,7 @@ def instance_bindings(live: DataFrame) -> DataFrame:
     j = pairs.join(secrets, ["cluster", "namespace", "secret_name"], "left")
     entries = F.array_sort(F.map_entries(F.coalesce(F.col("data"), F.create_map().cast("map<string,string>"))))
     rows = j.select("cluster", "namespace", "binding", "instance", F.coalesce("_s", F.lit(False)).alias("has_secret"),
-                    F.explode_outer(entries).alias("e"))
+                    F.explode_outer(entries).alias("e")).where("not has_secret or e.key is not null")
     decoded = F.try_validate_utf8(F.try_to_binary(F.col("e.value"), F.lit("base64")).cast("string"))
     return rows.select("cluster", "namespace", "binding", "instance", "has_secret", F.col("e.key").alias("key"), decoded.alias("value"))
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.functions.urls import join_to_repo
+from chartlake.functions.urls import join_to_repo, trimmed
 from chartlake.operators.catalog import CHART, REPO, build_charts
 from chartlake.sources.archives import extract_package_files
 from chartlake.sources.indexes import VALID_URL, current_fetches, parse_index_entries
@@ -173,7 +173,7 @@ def undeclared_repos(repos: DataFrame, repo_specs: DataFrame) -> DataFrame:
 
 
 def valid_url(url: Column) -> Column:
-    return F.coalesce(F.trim(url).rlike(VALID_URL), F.lit(False))
+    return F.coalesce(trimmed(url).rlike(VALID_URL), F.lit(False))
 
 
 def sync_catalog(
@@ -200,7 +200,7 @@ def sync_catalog(
     """
     if now is None:
         now = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-    specs = repo_specs.select(*REPO, F.trim("url").alias("spec_url")).dropDuplicates(REPO)
+    specs = repo_specs.select(*REPO, trimmed(F.col("url")).alias("spec_url")).dropDuplicates(REPO)
     cur = current_fetches(index_fetches).select(
         *REPO, "fetch_id", "http_status", F.col("content").isNull().alias("no_content"), F.sha2("content", 256).alias("checksum")
     )

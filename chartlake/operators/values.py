@@ -9,7 +9,6 @@ schema checks) runs in vectorised Python UDFs, one document per call.
 
 from __future__ import annotations
 
-import json
 
 import pandas as pd
 import yaml
@@ -59,7 +58,7 @@ def load_yaml_values(text: str | None):
 def __flatten_udf_impl(text: pd.Series) -> pd.Series:
     def one(t):
         doc = vt.loads(t)
-        return None if doc is vt.MISSING else json.dumps(vt.flatten(doc), ensure_ascii=False)
+        return None if doc is vt.MISSING else vt.dumps(vt.flatten(doc))
 
     return text.map(one)
 
@@ -107,7 +106,7 @@ def __diff_udf_impl(old: pd.Series, new: pd.Series) -> pd.Series:
         x, y = vt.loads(a), vt.loads(b)
         x = None if x is vt.MISSING else x
         y = None if y is vt.MISSING else y
-        return json.dumps(vt.diff(x, y), ensure_ascii=False)
+        return vt.dumps(vt.diff(x, y))
 
     return pd.Series([one(a, b) for a, b in zip(old, new)])
 
@@ -138,7 +137,7 @@ def __form_udf_impl(schema: pd.Series, values: pd.Series) -> pd.Series:
         if sch is vt.MISSING or not isinstance(sch, dict):
             return "[]"
         vals = load_yaml_values(v)
-        return json.dumps(vt.form_parameters(sch, None if vals is vt.MISSING else vals), ensure_ascii=False)
+        return vt.dumps(vt.form_parameters(sch, None if vals is vt.MISSING else vals))
 
     return pd.Series([one(s, v) for s, v in zip(schema, values)])
 
@@ -153,7 +152,7 @@ def __validate_udf_impl(schema: pd.Series, values: pd.Series) -> pd.Series:
         sch, val = vt.loads(s), vt.loads(v)
         if sch is vt.MISSING or val is vt.MISSING or not isinstance(sch, dict):
             return "[]"
-        return json.dumps(vt.validate(sch, val), ensure_ascii=False)
+        return vt.dumps(vt.validate(sch, val))
 
     return pd.Series([one(s, v) for s, v in zip(schema, values)])
 
@@ -186,9 +185,12 @@ def get_values(docs: DataFrame, path: list[str], default_json: str) -> DataFrame
     """Compact JSON at ``path`` per document; the default when missing or null.
 
     Runs on the JVM: the document is parsed to a Variant and the path is read
-    with bracketed keys, so keys containing dots work."""
-    jpath = "$" + "".join(f"[{int(s)}]" if s.isdigit() else "['" + s.replace("'", "\\'") + "']" for s in path)
-    v = F.try_variant_get(F.try_parse_json(F.col("text")), jpath, "variant")
+    one segment after the other, so keys containing dots work. A segment of digits is an
+    object's key or an array's position, whichever is there."""
+    v = F.try_parse_json(F.col("text"))
+    for s in path:
+        by_key = F.try_variant_get(v, "$['" + s.replace("'", "\\'") + "']", "variant")
+        v = F.coalesce(by_key, F.try_variant_get(v, f"$[{int(s)}]", "variant")) if s.isdecimal() else by_key
     found = F.when(v.isNotNull() & ~F.is_variant_null(v), F.to_json(v))
     return docs.select("doc_id", F.coalesce(found, F.lit(default_json)).alias("value_json"))
 
@@ -226,19 +228,20 @@ def validate_values(pairs: DataFrame, keys: list[str]) -> DataFrame:
     return p.select(*keys, F.explode("v").alias("x")).select(*keys, "x.path", "x.keyword", "x.message")
 
 
-def prune_empty_parameters(nodes: DataFrame) -> DataFrame:
+def prune_empty_parameters(nodes: DataFrame, keep_booleans: bool = False) -> DataFrame:
     """Top-level keys whose subtree holds a number or a non-empty string, in order.
 
-    A per-(document, top-level key) ``bool_or`` decides; booleans, nulls, ''
-    and empty containers are empty. One pass over the nodes, two partial
-    aggregations; documents whose root is not an object keep no keys."""
+    A per-(document, top-level key) ``bool_or`` decides; nulls, '' and
+    empty containers are empty, and so are booleans unless ``keep_booleans``. One pass over the nodes, two partial
+    aggregations; documents whose root is not an object keep no keys ('')."""
     depth = F.size("path")
     n = nodes.select(
         "doc_id",
         F.when(depth >= 1, F.col("path")[0]).alias("key"),
         F.when(depth == 1, F.col("ordinal")).alias("ord"),
         F.when(depth == 0, F.col("type")).alias("root_type"),
-        ((F.col("type") == "number") | ((F.col("type") == "string") & (F.col("value_json") != '""'))).alias("filled"),
+        ((F.col("type") == "number") | ((F.col("type") == "string") & (F.col("value_json") != '""'))
+         | ((F.col("type") == "boolean") & F.lit(keep_booleans))).alias("filled"),
     )
     per_key = n.groupBy("doc_id", "key").agg(
         F.max("ord").alias("ord"), F.bool_or("filled").alias("keep"), F.max("root_type").alias("root_type")
@@ -247,9 +250,8 @@ def prune_empty_parameters(nodes: DataFrame) -> DataFrame:
         F.max("root_type").alias("root_type"),
         F.sort_array(F.collect_list(F.when(F.col("key").isNotNull() & F.col("keep"), F.struct("ord", "key")))).alias("k"),
     )
-    return per_doc.where(F.col("root_type") == "object").select(
-        "doc_id", F.array_join(F.transform("k", lambda x: x["key"]), ",").alias("kept_keys")
-    )
+    kept = F.when(F.col("root_type") == "object", F.array_join(F.transform("k", lambda x: x["key"]), ","))
+    return per_doc.select("doc_id", F.coalesce(kept, F.lit("")).alias("kept_keys"))
 
 
 def values_key_usage(nodes: DataFrame) -> DataFrame:

@@ -147,8 +147,11 @@ def build_charts(spark: SparkSession, base: str) -> DataFrame:
     return C.chart_overview(C.build_charts(indexes.current_entries(t.index_fetches)))
 
 
-def list_charts(spark: SparkSession, base: str) -> DataFrame:
-    listed = C.list_charts(catalog_charts(Tables(spark, base)))
+def list_charts(
+    spark: SparkSession, base: str, repo: tuple[str, str] | None = None, show_duplicates: bool = False
+) -> DataFrame:
+    """All charts by name, of one (namespace, name) repository if given; mirrors once unless asked for."""
+    listed = C.list_charts(catalog_charts(Tables(spark, base)), repo, show_duplicates)
     return listed.select("chart_id", "repo_namespace", "repo_name", "name", "position")
 
 
@@ -161,8 +164,10 @@ def paginate_charts(spark: SparkSession, base: str, page: int = 1, size: int = 0
     return C.paginate(listed, page, size).select("chart_id", "position", F.col("page").cast("int"), F.col("total_pages").cast("int"))
 
 
-def search_charts(spark: SparkSession, base: str, pattern: str = "gateway") -> DataFrame:
-    return C.search_charts(catalog_charts(Tables(spark, base)), pattern).select("chart_id", "name", "repo_name")
+def search_charts(
+    spark: SparkSession, base: str, pattern: str = "gateway", repo: tuple[str, str] | None = None, show_duplicates: bool = False
+) -> DataFrame:
+    return C.search_charts(catalog_charts(Tables(spark, base)), pattern, repo, show_duplicates).select("chart_id", "name", "repo_name")
 
 
 def filter_by_text(spark: SparkSession, base: str, text: str = "DB") -> DataFrame:

@@ -74,7 +74,7 @@ def package_files(content: bytes | None) -> dict:
                 if not member.isfile():
                     continue
                 head, _, leaf = name.rpartition("/")
-                if head != top:
+                if head.lower() != top.lower():
                     continue
                 key = WANTED.get(leaf.lower())
                 if key is None:

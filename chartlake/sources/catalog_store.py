@@ -34,6 +34,7 @@ FILES_SCHEMA = StructType(
 TABLE_SCHEMAS = {"charts": SCHEMAS["catalog_charts"], "repos": SCHEMAS["catalog_repos"], "files": FILES_SCHEMA}
 
 _MARKERS = "_published"
+_MARKER_SCHEMA = "snapshot string, folder string, number long"
 
 
 def write_snapshot(
@@ -50,7 +51,9 @@ def write_snapshot(
     for table, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{table}")
     counts = [(t, spark.read.parquet(f"{folder}/{t}").count()) for t in tables]
-    spark.createDataFrame([(name, folder)], "snapshot string, folder string").coalesce(1).write.mode(
+    published = _markers(spark, root)
+    last = published.agg(F.max("number")).first()[0] if published is not None else None
+    spark.createDataFrame([(name, folder, (last or 0) + 1)], _MARKER_SCHEMA).coalesce(1).write.mode(
         "errorifexists"
     ).json(f"{root.rstrip('/')}/{_MARKERS}/{name}")
     schema = StructType([StructField("table_name", StringType()), StructField("rows_written", LongType())])
@@ -63,7 +66,7 @@ def _markers(spark: SparkSession, root: str) -> DataFrame | None:
     path = f"{root.rstrip('/')}/{_MARKERS}"
     if not path_exists(spark, path):
         return None
-    return spark.read.schema("snapshot string, folder string").json(f"{path}/*")
+    return spark.read.schema(_MARKER_SCHEMA).json(f"{path}/*")
 
 
 def is_published(spark: SparkSession, root: str, name: str) -> bool:
@@ -76,7 +79,7 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     markers = _markers(spark, root)
     if markers is None:
         return None
-    row = markers.agg(F.max_by("folder", "snapshot")).first()
+    row = markers.agg(F.max_by("folder", F.struct("number", "snapshot"))).first()
     return row[0] if row else None
 
 

@@ -11,13 +11,13 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-import yaml
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from chartlake.functions.partitioning import spread
-from chartlake.functions.yamltext import TooLarge, as_bool, as_text, load_text_yaml
+from chartlake.functions.urls import trimmed
+from chartlake.functions.yamltext import PARSE_ERRORS, as_bool, as_text, load_text_yaml
 
 INVALID_INDEX = "invalid index"
 
@@ -67,7 +67,7 @@ def parse_index_document(content: bytes | None) -> str | None:
         return None
     try:
         doc = load_text_yaml(bytes(content).decode("utf-8"))
-    except (yaml.YAMLError, UnicodeDecodeError, TooLarge, RecursionError):
+    except PARSE_ERRORS:
         return None
     if not isinstance(doc, dict):
         return None
@@ -79,7 +79,7 @@ def parse_index_document(content: bytes | None) -> str | None:
         if not isinstance(versions, list) or not all(isinstance(v, dict) for v in versions):
             return None
         for pos, v in enumerate(versions):
-            e = _entry(name, v)
+            e = _entry(str(name), v)
             e["pos"] = pos
             out.append(e)
     return json.dumps(out, ensure_ascii=False)
@@ -96,10 +96,10 @@ _parse_index_udf = F.pandas_udf(__parse_index_udf_impl, StringType()).asNondeter
 
 def current_fetches(index_fetches: DataFrame) -> DataFrame:
     """Each repository's latest fetch by ``fetched_at``, then ``fetch_id``."""
-    w = Window.partitionBy("repo_namespace", "repo_name").orderBy(
-        F.col("fetched_at").desc(), F.col("fetch_id").desc()
+    latest = index_fetches.groupBy("repo_namespace", "repo_name").agg(
+        F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id")
     )
-    return index_fetches.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return index_fetches.join(latest.select("fetch_id"), "fetch_id", "left_semi")
 
 
 def parse_index_entries(fetches: DataFrame, carry: list[str] | None = None) -> DataFrame:
@@ -168,7 +168,7 @@ VALID_URL = r"(?i)^https?://[^/?#\s]+"
 
 
 def index_url(url: Column) -> Column:
-    u = F.trim(url)
+    u = trimmed(url)
     return F.when(
         u.rlike(VALID_URL),
         F.when(u.endswith(".yaml"), u).otherwise(F.concat(F.regexp_replace(u, "/+$", ""), F.lit("/index.yaml"))),
@@ -184,7 +184,7 @@ def scan_repo_indexes(repo_specs: DataFrame, index_fetches: DataFrame) -> DataFr
         "http_status",
         F.sha2("content", 256).alias("checksum"),
     )
-    specs = repo_specs.select("repo_namespace", "repo_name", F.trim("url").alias("url"))
+    specs = repo_specs.select("repo_namespace", "repo_name", trimmed(F.col("url")).alias("url"))
     valid = F.coalesce(F.col("url").rlike(VALID_URL), F.lit(False))
     return specs.join(cur, ["repo_namespace", "repo_name"], "left").select(
         "repo_namespace",
