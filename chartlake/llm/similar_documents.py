@@ -1,10 +1,12 @@
 """Documents whose sets of word shingles are similar, by T-occurrence search.
 
 Documents with equal sets are one node from the start. Nodes that may be
-linked are brought together first: if two sets of bounded size have a Jaccard
-similarity of at least t, they differ in at most k shingles, so if the shingles
-are dealt out to k + 1 parts by their hash, one part at least is equal in both.
-Nodes that share an equal part form a pool.
+linked are brought together first. A match must share at least T shingles, so
+the sets' shingles with the smallest hashes, somewhat more of them than may
+differ, have several in common. Of these, each set leaves out the ones that most
+sets have, as many as it can while one common shingle is sure to remain. Passages
+that many documents share are thus left out wherever a set has rarer shingles.
+Nodes that share a remaining shingle form a pool.
 
 Within a pool, each set is a query against inverted lists of the others. A
 match must occur on at least T of the query's lists. DivideSkip sets the longest
@@ -68,33 +70,18 @@ class Similarity:
         """Smaller sets are linked with equal ones only."""
         return ceil(self.share / (1 - self.share)) if self.percent < 100 else 1 << 62
 
-    def part_keys(self, items: np.ndarray) -> np.ndarray:
-        """One key for each part of the set; linked sets share a key at least.
-
-        The number of parts depends on the larger size, so sizes are dealt to
-        levels, and a set near the next level has keys for that one too. Some
-        parts more than needed allow for as many empty ones, which have no key."""
-        n, t = len(items), self.share
-        level, low = 0, self.least_size()
-        if n < low:
-            return np.zeros(0, np.uint64)
-        while n >= (high := int(low / t**2) + 1):
-            level, low = level + 1, high
-        keys = []
-        for number, top in ((level, high), (level + 1, int(high / t**2) + 1)):
-            if number > level and n < t * high:
-                break
-            differ = int((1 - t) / (1 + t) * 2 * (top - 1))
-            spare = differ // 16
-            parts = differ + 1 + spare
-            part = ((items * MIX) >> np.uint64(33)) % np.uint64(parts)
-            part = part.astype(np.int64)
-            low_sum = np.bincount(part, (items & np.uint64(0xFFFFFFFF)).astype(float), parts).astype(np.uint64)
-            high_sum = np.bincount(part, (items >> np.uint64(32)).astype(float), parts).astype(np.uint64)
-            own = _mixed(_mixed(low_sum * MIX + high_sum) * MIX + np.arange(parts, dtype=np.uint64) + np.uint64(number << 40))
-            full = np.bincount(part, minlength=parts) > 0
-            keys.append(own[full] if parts - full.sum() <= spare else own)
-        return np.concatenate(keys)
+    def prefix(self, items: np.ndarray) -> tuple[np.ndarray, int]:
+        """The first items of a sorted set, and how many of them it can spare: linked
+        sets still share one if each leaves out so many, the commonest first.
+
+        With T the least overlap, all but T - 1 items hold one that is shared, and each
+        further item one more. T / 8 further ones grow no faster than T with the size,
+        so the prefixes of two linked sets share more than either of them spares."""
+        if len(items) < self.least_size():
+            return items[:0], 0
+        least = -(-self.percent * len(items) // 100)
+        spare = least // 8
+        return items[: len(items) - least + 1 + spare], spare
 
     def links(self, sets: list[np.ndarray], side: list[int] | None = None) -> Iterator[tuple[int, int]]:
         """Pairs of positions of linked sets that connect all that is linked. With
@@ -189,18 +176,22 @@ def _grouped(docs: DataFrame, percent: int, width: int, text: str | Column, doc_
         F.min("row_id").alias("row_id"), F.max("n_shingles").alias("n_shingles")
     )
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()  # copies give the same rows: one of each task goes on
         for r in _arrow_rows(batches):
             items = shingles(r["text"], width)
             if (node := _node(items)) is not None and node not in seen:
                 seen.add(node)
-                keys = rule.part_keys(items).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), node)), pa.array(keys)], ["node", "key"])
-
-    keyed = own.select("text").mapInArrow(parts, "node long, key long").repartition("key").distinct()
-    shared = keyed.withColumn("first", F.min("node").over(Window.partitionBy("key")))
-    pools = connected_components(shared.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")))
+                keys, spare = rule.prefix(items)
+                columns = [np.full(len(keys), node), np.full(len(keys), spare), keys.view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["node", "spare", "key"])
+
+    keyed = own.select("text").mapInArrow(prefixes, "node long, spare long, key long").repartition("key").distinct()
+    shared = keyed.withColumn("sets", F.count("*").over(Window.partitionBy("key"))).where("sets > 1")
+    commonest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("sets"), "key"))
+    rare = shared.withColumn("rank", commonest).where("rank > spare")
+    near = rare.withColumn("first", F.min("node").over(Window.partitionBy("key"))).where("node != first")
+    pools = connected_components(near.select(F.col("node").alias("a"), F.col("first").alias("b")))
     roots = pools.select(F.col("root").alias("node"), "root").distinct()
     members = nodes.select("node", "row_id", "n_shingles").join(pools.union(roots), "node")
     weights = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("long").alias("blocks"))

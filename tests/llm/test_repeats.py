@@ -40,7 +40,9 @@ def variants(seed, bases, copies, words):
 @pytest.mark.parametrize("block", [4_000_000, 700])
 def test_similar_documents_equal_comparing_all_pairs(spark, monkeypatch, percent, width, block):
     monkeypatch.setattr("chartlake.llm.similar_documents.BLOCK_SHINGLES", block)
-    texts = [*variants(1, 12, 12, (5, 150)), *variants(2, 30, 2, (1, 20)), "", None, "one", "ONE", "one two"]
+    passages = [*variants(3, 6, 1, (30, 60))]  # stand in many texts, between words of their own or of a near copy
+    shared = [f"{passages[i % 6]} {t} {passages[i % 5]}" for i, t in enumerate(variants(4, 30, 2, (1, 90)))]
+    texts = [*variants(1, 12, 12, (5, 150)), *variants(2, 30, 2, (1, 20)), *shared, "", None, "one", "ONE", "one two"]
     sets = [set(shingles(t, width).tolist()) for t in texts]
     links = [(a, b) for a, b in combinations(range(len(texts)), 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     want = smallest_reachable(range(len(texts)), links)
