@@ -36,16 +36,14 @@ class WordwiseEncoder:
     """Encodes texts with a tokenizer that lower-cases them, splits letters from
     punctuation and never joins what a space separates.
 
-    Each distinct word is encoded once and remembered, up to ``max_words``."""
+    Each distinct word is encoded once and remembered. When there are ``max_words``,
+    further ones are forgotten after their batch; common words come early."""
 
     def __init__(self, tokenizer_json: str, max_words: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer, self.max_words = Tokenizer.from_str(tokenizer_json), max_words
-        self.forget()
-
-    def forget(self) -> None:
         self.number: dict[str, int] = {}
         self.parts: dict[str, list[int]] = {}
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
@@ -71,24 +69,31 @@ class WordwiseEncoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.number) > self.max_words:
-            self.forget()
+        words_before, parts_before = len(self.number), len(self.parts)
         if new := list({w for words in split for w in words if w not in self.number}):
             self.learn(new)
         rows = np.fromiter((self.number[w] for words in split for w in words), np.int64, sum(map(len, split)))
         lengths = self.starts[rows + 1] - self.starts[rows]
         upto = np.concatenate([[0], np.cumsum(lengths)])
         at = np.arange(upto[-1]) + np.repeat(self.starts[rows] - upto[:-1], lengths)
-        return self.ids[at], np.diff(upto[np.concatenate([[0], np.cumsum([len(x) for x in split])])])
+        found = self.ids[at]
+        if len(self.number) > self.max_words:
+            for known, before in ((self.number, words_before), (self.parts, parts_before)):
+                while len(known) > before:
+                    known.popitem()  # the last one added
+            self.starts = self.starts[: words_before + 1]
+            self.ids = self.ids[: self.starts[-1]]
+        return found, np.diff(upto[np.concatenate([[0], np.cumsum([len(x) for x in split])])])
 
 
 _encoders: dict[int, WordwiseEncoder] = {}  # lives as long as the worker process, over many tasks
 
 
-def _encoder(tokenizer_json: str) -> WordwiseEncoder:
+def _encoder(tokenizer_json: str, max_words: int) -> WordwiseEncoder:
     key = zlib.crc32(tokenizer_json.encode())
     if key not in _encoders:
         _encoders[key] = WordwiseEncoder(tokenizer_json)
+    _encoders[key].max_words = max_words
     return _encoders[key]
 
 
@@ -107,21 +112,22 @@ def _slices(texts: pa.Array, chars: int = 1 << 20) -> Iterator[list[str]]:
 
 def write_token_files(
     docs: DataFrame, path: str, tokenizer_json: str, length: int = 2048, end_id: int = 1,
-    text: str | Column = "text", doc_id: str | Column = "doc_id",
+    text: str | Column = "text", doc_id: str | Column = "doc_id", max_words: int = 1_500_000,
 ) -> DataFrame:
     """Writes every text's ids, each followed by ``end_id``, in ascending order of
     ``doc_id``, and returns the table of files (part, path, n_docs, n_tokens).
 
     A null text is empty and has the end id only. Rows without an id come first;
     rows that share an id stand in the order of their texts. ``path`` is a new
-    folder that all executors reach. Without rows, no file is written."""
+    folder that all executors reach. Without rows, no file is written. Each worker
+    remembers the ids of up to ``max_words`` words; fewer take less memory and more time."""
     as_column = lambda c: F.col(c) if isinstance(c, str) else c
     docs = docs.select(as_column(doc_id).cast("long").alias("doc_id"), as_column(text).alias("text"))
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = _encoder(shared.value), TaskContext.get().partitionId()
+        encoder, part = _encoder(shared.value, max_words), TaskContext.get().partitionId()
         small = encoder.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16
         schema = pa.schema([
             ("ids", pa.list_(pa.uint16() if small else pa.uint32(), length)), ("mask", pa.list_(pa.bool_(), length)),
