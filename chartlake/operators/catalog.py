@@ -239,7 +239,7 @@ def charts_with_version(charts: DataFrame, keys: DataFrame, show_duplicates: boo
             "chart_id",
             "name",
             *REPO,
-            "versions",
+            F.slice("versions", 1, 1).alias("versions"),  # only the latest goes with each version
             F.explode(F.array_distinct(F.transform("versions", lambda v: F.struct(v["version"], v["app_version"])))).alias("va"),
         )
         .select(
@@ -331,11 +331,11 @@ def resolve_packages(entries: DataFrame, requests: DataFrame) -> DataFrame:
     anything else the newest entry of equal version. Relative URLs resolve
     against the index URL's directory. Status is ok, not_found or no_urls.
     """
-    req = requests.select(
-        "request_id", *REPO, F.col("name"), F.trim(F.coalesce(F.col("version"), F.lit(""))).alias("want")
-    )
+    package = [*REPO, "name", "want"]
+    asked = requests.select("request_id", *REPO, "name", F.trim(F.coalesce(F.col("version"), F.lit(""))).alias("want"))
     kind, lower, upper = _constraint_bounds(F.col("want"))
-    req = req.select("*", kind.alias("kind"), lower.alias("lo"), upper.alias("hi"), semver_key("want").alias("wkey"))
+    # Many requests ask for the same package: each is resolved once.
+    req = asked.select(*package).distinct().select("*", kind.alias("kind"), lower.alias("lo"), upper.alias("hi"), semver_key("want").alias("wkey"))
     cand = entries.select(
         *REPO,
         "name",
@@ -345,7 +345,7 @@ def resolve_packages(entries: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("url").alias("index_url"),
         semver_key("version").alias("key"),
     )
-    j = req.join(cand, REPO + ["name"], "left")
+    j = req.join(cand, REPO + ["name"])
     ok_newest = (F.col("kind") == "newest") & (F.col("key")["is_release"] == 1)
     ok_exact_text = (F.col("kind") == "exact") & (F.col("version") == F.col("want"))
     ok_range = (F.col("kind") == "range") & (F.col("key") >= F.col("lo")) & (F.col("key") < F.col("hi"))
@@ -353,11 +353,11 @@ def resolve_packages(entries: DataFrame, requests: DataFrame) -> DataFrame:
     # Preference: exact text beats an equal version; then the newest key; then index order.
     tier = F.when(ok_exact_text, 2).when(ok_newest | ok_range | ok_equal, 1)
     m = j.withColumn("_tier", tier).where(F.col("_tier").isNotNull())
-    w = Window.partitionBy("request_id").orderBy(
+    w = Window.partitionBy(*package).orderBy(
         F.col("_tier").desc(), F.col("key").desc_nulls_last(), F.col("pos").asc()
     )
     best = m.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    out = requests.select("request_id").join(best.select("request_id", "version", "urls", "index_url"), "request_id", "left")
+    out = asked.join(best.select(*package, "version", "urls", "index_url"), package, "left")
     first_url = F.get(F.col("urls"), 0)
     return out.select(
         "request_id",

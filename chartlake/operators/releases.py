@@ -121,15 +121,15 @@ def lookup_releases(releases: DataFrame, requests: DataFrame) -> DataFrame:
     means the highest one.
     """
     heads = releases.groupBy(*RELEASE).agg(F.max("revision").alias("head"))
-    req = requests.select("request_id", "cluster", F.col("namespace").alias("want_ns"), "release_name", "revision")
-    cand = req.join(heads, ["cluster", "release_name"]).where(
-        (F.coalesce(F.col("want_ns"), F.lit("")) == "") | (F.col("want_ns") == F.col("namespace"))
-    )
-    chosen = cand.groupBy("request_id").agg(
-        F.min_by(F.struct("cluster", "namespace", "release_name", "head"), F.col("namespace")).alias("c")
-    ).select("request_id", "c.*")
-    wanted = req.select("request_id", F.col("revision").alias("want_rev")).join(chosen, "request_id", "left")
-    wanted = wanted.withColumn("revision", F.coalesce("want_rev", "head"))
+    # One row per name, so a name that every namespace uses doesn't fan out.
+    anywhere = heads.groupBy("cluster", "release_name").agg(
+        F.min_by(F.struct("namespace", "head"), "namespace").alias("c")
+    ).select("cluster", "release_name", "c.*")
+    req = requests.select("request_id", *RELEASE, F.col("revision").alias("want_rev"))
+    named = F.coalesce("namespace", F.lit("")) != ""
+    wanted = req.where(named).join(heads, RELEASE, "left").unionByName(
+        req.where(~named).drop("namespace").join(anywhere, ["cluster", "release_name"], "left")
+    ).withColumn("revision", F.coalesce("want_rev", "head"))
     rows = releases.select(*REVISION, "values", "manifest", F.lit(True).alias("_hit"))
     hit = wanted.join(rows, REVISION, "left")
     found = F.coalesce(F.col("_hit"), F.lit(False))

@@ -2,9 +2,13 @@
 
 An added repository is synced; a modified one only when its URL or its
 resync counter changed since the previous event of that repository; a
-deleted one is cleaned up. The stream keeps the previous event per repository
-in ``applyInPandasWithState``; the batch form uses ``lag`` and gives the same
-rows over the whole feed.
+deleted one is cleaned up.
+
+``start_repo_changes`` stores the few watched fields of each event, and the rule
+is applied to all stored events when they are read, so events that arrive late
+give the same rows as a whole table does. ``repo_actions_stream`` decides at once,
+from the previous event that it keeps per repository; an event older than that
+one no longer matters there and gives no action.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from chartlake.streaming.feeds import path_exists, read_feed
 KIND = "AppRepository"
 REPO_KEY = ["cluster", "namespace", "name"]
 ACTIONS_SCHEMA = "seq long, cluster string, namespace string, name string, action string, url string"
+EVENTS_SCHEMA = "seq long, event_type string, cluster string, namespace string, name string, url string, resync long"
 STATE_SCHEMA = "seq long, url string, resync long, seen boolean"
 
 
@@ -83,7 +88,12 @@ def repo_actions_stream(events: DataFrame) -> DataFrame:
 
 def repo_changes_batch(events: DataFrame) -> DataFrame:
     """The same rule over a whole table of events."""
-    e = repository_events(events).dropDuplicates(["seq"])
+    return actions_of(repository_events(events))
+
+
+def actions_of(events: DataFrame) -> DataFrame:
+    """The action of each repository event; repeated events count once."""
+    e = events.dropDuplicates(["seq"])
     w = Window.partitionBy(*REPO_KEY).orderBy("seq")
     prev_url, prev_resync = F.lag("url").over(w), F.lag("resync").over(w)
     first = F.lag("seq").over(w).isNull()
@@ -97,13 +107,14 @@ def repo_changes_batch(events: DataFrame) -> DataFrame:
 
 
 def start_repo_changes(spark: SparkSession, feed_path: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None):
-    actions = repo_actions_stream(read_feed(spark, feed_path, SCHEMAS["watch_events"], max_files_per_trigger))
+    """Stores the repository events of the feed under ``out_path``."""
+    events = repository_events(read_feed(spark, feed_path, SCHEMAS["watch_events"], max_files_per_trigger))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(out_path)
 
     return (
-        actions.writeStream.outputMode("append")
+        events.writeStream.outputMode("append")
         .foreachBatch(append)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -112,11 +123,11 @@ def start_repo_changes(spark: SparkSession, feed_path: str, out_path: str, check
 
 
 def read_actions(spark: SparkSession, out_path: str) -> DataFrame:
-    """Emitted actions; a batch replayed after a failure may append twice, and
-    ``seq`` identifies an action, so repeats are dropped."""
+    """The actions of all stored events. A batch replayed after a failure may have
+    stored its events twice; ``seq`` identifies them."""
     if not path_exists(spark, out_path):
         return spark.createDataFrame([], ACTIONS_SCHEMA)
-    return spark.read.schema(ACTIONS_SCHEMA).parquet(out_path).dropDuplicates(["seq"])
+    return actions_of(spark.read.schema(EVENTS_SCHEMA).parquet(out_path))
 
 
 def run_repo_changes(spark: SparkSession, feed_path: str, out_path: str, checkpoint: str) -> DataFrame:

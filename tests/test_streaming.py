@@ -11,11 +11,11 @@ from conftest import rows
 
 
 def split_feed(spark, tiny, folder):
-    """Writes the watch feed of the smallest tables as two files, split by seq."""
+    """Writes the watch feed of the smallest tables as two files. Half of the second
+    one's events are older than what the first one holds."""
     ev = load(spark, tiny, "watch_events")
-    mid = ev.select(F.percentile_approx("seq", 0.5)).first()[0]
-    ev.where(F.col("seq") <= mid).coalesce(1).write.parquet(f"{folder}/part1")
-    ev.where(F.col("seq") > mid).coalesce(1).write.parquet(f"{folder}/part2")
+    ev.where("seq % 2 = 0").coalesce(1).write.parquet(f"{folder}/part1")
+    ev.where("seq % 2 = 1").coalesce(1).write.parquet(f"{folder}/part2")
     return ev
 
 
