@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Families by ISO 639-1 code. A language that isn't listed is a family of its own.
@@ -101,18 +101,24 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc
     draw = F.xxhash64(F.lit("language sample"), F.col(key))
     named = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     slim = named.select(F.col(lang).alias("language"), draw.alias("draw"), F.col(text).alias("whole_text"))
-    languages = [r.language for r in slim.select("language").distinct().limit(rows + 1).collect()]
-    if len(languages) > rows:
+    counts = {r.language: r.n for r in slim.groupBy("language").agg(F.count("*").alias("n")).limit(rows + 1).collect()}
+    if len(counts) > rows:
         raise ValueError(f"more than {rows} languages")
+    if not counts:
+        return LanguageModel(np.zeros((0, (1 << BITS) + 1), np.float32), [])
+    each = rows // len(counts)
+    # Draws are spread evenly, so those up to this one hold somewhat more rows than are needed.
+    upto = {c: min(int((1.2 * each + 50) / n * 2**64), 2**64 - 1) - 2**63 for c, n in counts.items()}
+    first = slim.where(F.col("draw") <= F.create_map(*[F.lit(x) for pair in upto.items() for x in pair])[F.col("language")])
     begin = (F.pmod("draw", F.greatest(F.length("whole_text") - piece + 1, F.lit(1))) + 1).cast("int")
-    cut = slim.select("language", "draw", F.col("whole_text").substr(begin, F.lit(piece)).alias("piece"))
+    cut = first.select("language", "draw", F.col("whole_text").substr(begin, F.lit(piece)).alias("piece"))
+    place = F.row_number().over(Window.partitionBy("language").orderBy("draw", "piece"))
+    sample = cut.withColumn("place", place).where(F.col("place") <= each).collect()
     x, y = [], []
-    for language in sorted(languages):
-        some = cut.where(F.col("language") == language).orderBy("draw", "piece").limit(rows // len(languages)).collect()
-        for n, r in enumerate(some):
-            # Every other piece is cut to a few words, since short texts are to be told apart too.
-            x.append(profile(r.piece if n % 2 else r.piece[: 20 + r.draw % 180]))
-            y.append(language)
+    for r in sorted(sample, key=lambda r: (r.language, r.place)):
+        # Every other piece is cut to a few words, since short texts are to be told apart too.
+        x.append(profile(r.piece if r.place % 2 == 0 else r.piece[: 20 + r.draw % 180]))
+        y.append(r.language)
     return LanguageModel(np.array(x, np.float32).reshape(len(x), (1 << BITS) + 1), y)
 
 
