@@ -15,9 +15,12 @@ commits (``files``) says which ones count, so files of lost attempts don't.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,8 @@ from chartlake.session import materialize
 
 FILE_SCHEMA = "part int, path string, n_docs long, n_tokens long"
 SPAN_SCHEMA = "part int, doc_id long, at long, n_tokens long, ids_crc32 long"
+#: Punctuation that the tokenizer parts from the letter or digit before it.
+AFTER_LETTER = re.compile(r"(?<=[^\W_])[.,;:!?]")
 
 
 class WordwiseEncoder:
@@ -44,44 +49,39 @@ class WordwiseEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.max_words = Tokenizer.from_str(tokenizer_json), max_words
-        self.number: dict[str, int] = {}
-        self.parts: dict[str, list[int]] = {}
+        self.mark = self.tokenizer.encode("\0", add_special_tokens=False).ids
+        self.number: defaultdict[str, int] = defaultdict(count().__next__)  # a new word gets the next number
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def learn(self, words: list[str]) -> None:
-        """Adds new words. The tokenizer splits letters from punctuation and ignores the
-        case, so words that differ in that only share their parts."""
-        parts = [self._parts(w) for w in words]
-        if new := list({p for some in parts for p in some if p not in self.parts}):
-            self.parts.update(zip(new, (x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        found = [[i for p in some for i in self.parts[p]] for some in parts]
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words)), strict=True))
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(lengths))
-        self.ids = np.append(self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum())))
-
-    def _parts(self, word: str) -> tuple[str, ...]:
-        if word.isascii():
-            word = word.lower()
-        bare = word.rstrip(".,;:!?")
-        return (bare, word[len(bare):]) if bare != word and bare[-1:].isalpha() else (word,)
+        """Adds the ids of new words. They are encoded as one text with NUL characters
+        between them, which is faster than one by one."""
+        line = " \0 ".join([*words, ""])
+        if len(self.mark) == 1 and line.count("\0") == len(words):
+            found = np.array(self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, np.uint32)
+            is_mark = found == self.mark[0]
+            ends, found = np.flatnonzero(is_mark) - np.arange(len(words)), found[~is_mark]
+        else:
+            each = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            ends, found = np.cumsum([len(x) for x in each]), np.array([i for x in each for i in x], np.uint32)
+        self.starts = np.append(self.starts, self.starts[-1] + ends)
+        self.ids = np.append(self.ids, found)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        words_before, parts_before = len(self.number), len(self.parts)
-        if new := list({w for words in split for w in words if w not in self.number}):
-            self.learn(new)
-        rows = np.fromiter((self.number[w] for words in split for w in words), np.int64, sum(map(len, split)))
+        split, before = [AFTER_LETTER.sub(r" \g<0>", t.replace("\n", " ")).split(" ") for t in texts], len(self.number)
+        rows = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
+        if new := len(self.number) - before:
+            self.learn(list(islice(reversed(self.number), new))[::-1])
         lengths = self.starts[rows + 1] - self.starts[rows]
         upto = np.concatenate([[0], np.cumsum(lengths)])
         at = np.arange(upto[-1]) + np.repeat(self.starts[rows] - upto[:-1], lengths)
         found = self.ids[at]
         if len(self.number) > self.max_words:
-            for known, before in ((self.number, words_before), (self.parts, parts_before)):
-                while len(known) > before:
-                    known.popitem()  # the last one added
-            self.starts = self.starts[: words_before + 1]
+            while len(self.number) > before:
+                self.number.popitem()  # the last one added
+            self.number.default_factory = count(before).__next__
+            self.starts = self.starts[: before + 1]
             self.ids = self.ids[: self.starts[-1]]
         return found, np.diff(upto[np.concatenate([[0], np.cumsum([len(x) for x in split])])])
 

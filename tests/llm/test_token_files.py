@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 from chartlake.llm.token_files import WordwiseEncoder, read_documents, read_sequence, write_token_files
 
-TEXTS = ["Hello, World!  it's 'so'", "", None, "a\nb\tc d ́e É <|endoftext|> x", "don't " * 3000, "1234 ß ﬁ 漢字"]
+TEXTS = ["Hello, World!  it's 'so'", "", None, "a\nb\tc d ́e É <|endoftext|> x", "don't " * 3000, "1234 ß ﬁ 漢字", "Wait...what?! (a.b), 'x'. 3.5; ½. _. é: <|ENDOFTEXT|>", "a \0 b\0."]
 
 
 def tokenizer():
