@@ -32,7 +32,7 @@ from chartlake.llm.shared_files import filesystem
 from chartlake.session import materialize
 
 FILE_SCHEMA = "part int, path string, n_docs long, n_tokens long"
-SPAN_SCHEMA = "part int, doc_id long, at long, n_tokens long, ids_crc32 long"
+SPAN_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
 #: Punctuation that the tokenizer parts from the letter or digit before it.
 AFTER_LETTER = re.compile(r"(?<=[^\W_])[.,;:!?]")
 
@@ -207,7 +207,7 @@ def read_documents(spark: SparkSession, files: DataFrame) -> DataFrame:
         for file in (row for batch in batches for row in batch.to_pylist()):
             fs, at_path = filesystem(file["path"])
             with fs.open_input_file(at_path) as source:
-                reader, crc, held, at = pa.ipc.open_file(source), 0, 0, 0
+                reader, crc, held, at = pa.ipc.open_file(source), 0, 0, file["base"]
                 for i in range(reader.num_record_batches):
                     batch = reader.get_batch(i)
                     ids = batch.column("ids").flatten().to_numpy().astype("<u4")
@@ -216,12 +216,12 @@ def read_documents(spark: SparkSession, files: DataFrame) -> DataFrame:
                     rows, begin = [], 0
                     for doc_id, end in zip(batch.column("doc_ids").flatten().to_pylist(), ends.tolist(), strict=True):
                         n = held + end - begin
-                        rows.append((file["part"], doc_id, at, n, zlib.crc32(ids[begin:end], crc)))
+                        rows.append((doc_id, at, n, zlib.crc32(ids[begin:end], crc)))
                         at, begin, crc, held = at + n, end, 0, 0
                     crc, held = zlib.crc32(ids[begin:real], crc), held + real - begin
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 5, (pa.int32(), *[pa.int64()] * 4), strict=True)], ["part", "doc_id", "at", "n_tokens", "ids_crc32"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows, strict=True) if rows else [[]] * 4)], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
-    bases = files.select("part", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("base"))
-    spans = files.repartition(F.col("part")).mapInArrow(read, SPAN_SCHEMA)
-    return spans.join(bases, "part").select("doc_id", (F.col("base") + F.col("at")).alias("start"), "n_tokens", "ids_crc32")
+    placed = files.select("path", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("base"))
+    # With a number, small rows that stand for large files aren't put into one task.
+    return placed.repartitionByRange(max(files.count(), 1), "base").mapInArrow(read, SPAN_SCHEMA)
