@@ -196,4 +196,5 @@ def read_archives(spark: SparkSession, archives: DataFrame, split_bytes: int = 6
                         rows = []
         yield pa.RecordBatch.from_pylist([dict(zip(names, x, strict=True)) for x in rows], schema)
 
-    return ranges.repartition(F.xxhash64("path", "start")).mapInArrow(read, RECORD_SCHEMA)
+    # With a number, small rows that stand for large ranges aren't put into one task.
+    return ranges.repartitionByRange(max(ranges.count(), 1), "path", "start").mapInArrow(read, RECORD_SCHEMA)
