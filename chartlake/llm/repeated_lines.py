@@ -1,120 +1,148 @@
-"""Removes passages that repeat line by line, within and across documents.
-
-A passage is a run of whole lines with at least ``min_words`` words. Finding all
-repeated runs among all runs would shuffle every line, so documents are first
-winnowed: among the lines of every window of half as many words, the one with
-the smallest hash is selected, and the run of half as many words that begins
-there is a fingerprint. Any repeated passage holds such a fingerprint in both
-places. Only around fingerprints that occur twice are matches extended both
-ways: all passages that contain one are compared by their hash. The first
-occurrence stays; the lines of later ones are deleted.
+"""Removes passages that repeat word by word, within and across documents.
+
+A passage is a run of at least ``min_words`` words; it may begin and end inside a
+line. Comparing all such runs would shuffle every word, so documents are first
+winnowed: among the runs of half as many words in each passage, the one with the
+smallest hash is the passage's anchor, wherever the passage stands. Only passages
+whose anchor occurs twice are compared. Those that follow each other and have the
+same anchor form a block. Blocks are compared first, and single passages only
+where an anchor stands in different blocks. The first occurrence stays; the words
+of later ones are deleted, and lines that have none left.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.similar_documents import _mapped
 from chartlake.session import materialize
 
-
-def measure_lines(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and number of words of each line."""
-    lines = (text or "").encode("utf-8", "replace").split(b"\n")
-    return np.array([xxhash.xxh64_intdigest(x) for x in lines], np.uint64).view(np.int64), np.array([len(x.split()) for x in lines], np.int64)
-
-
-def runs(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Begin and end of the shortest run of at least ``least`` words from each line with words."""
-    upto = np.concatenate([[0], np.cumsum(words)])
-    ends = np.searchsorted(upto, upto[:-1] + least)
-    begins = np.flatnonzero((ends < len(upto)) & (words > 0))
-    return begins, ends[begins]
-
-
-def run_hash(hashes: np.ndarray, begin: int, end: int) -> int:
-    return xxhash.xxh3_64_intdigest(hashes[begin:end].tobytes()) - (1 << 63)
-
-
-def fingerprints(hashes: np.ndarray, words: np.ndarray, least: int) -> dict[int, int]:
-    """Where each selected line is, and the hash of the run that begins there."""
-    begins, ends = runs(words, least)
-    run_end = dict(zip(begins.tolist(), ends.tolist(), strict=True))
-    ranks = np.where(words > 0, hashes, np.iinfo(np.int64).max)
-    chosen = {b + int(np.argmin(ranks[b:e])) for b, e in run_end.items()}
-    return {i: run_hash(hashes, i, run_end[i]) for i in sorted(chosen) if i in run_end}
+#: A word as bytes.split() sees it, and the space after it in its line.
+WORD = re.compile(r"[^ \t\n\r\x0b\x0c]+[ \t\r\x0b\x0c]*")
+BASE = 0x9E3779B97F4A7C17
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(x) for x in (text or "").encode("utf-8", "replace").split()], np.uint64)
+
+
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the run of ``length`` words from each word that has so many."""
+    powers = lambda base: np.cumprod(np.full(len(words), base, np.uint64))
+    upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(BASE))])
+    runs = (upto[length:] - upto[:-length]) * powers(pow(BASE, -1, 1 << 64))[: len(upto) - length]
+    return ((runs ^ (runs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
+
+
+def anchors(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the passage of ``least`` words from each word: where its anchor is, and the anchor's hash."""
+    half = (least + 1) // 2
+    runs = run_hashes(words, half)
+    at = np.lib.stride_tricks.sliding_window_view(runs, least - half + 1).argmin(axis=1)
+    at += np.arange(len(at))
+    return at, runs[at]
+
+
+def without_words(text: str, spans: list[tuple[int, int]]) -> tuple[str, int, int]:
+    """The text without the words of the spans, and how many lines and words are gone.
+    Empty lines go where a span reaches over them."""
+    gone, inside = np.zeros((2, max(end for _, end in spans) + 2), int)
+    for begin, end in spans:
+        gone[begin] += 1
+        gone[end] -= 1
+        inside[begin + 1] += 1
+        inside[end] -= 1
+    gone, inside = np.cumsum(gone) > 0, np.cumsum(inside) > 0
+    lines, kept, at = text.split("\n"), [], 0
+    for line in lines:
+        words = WORD.findall(line)
+        cut = gone[at : at + len(words)].tolist()
+        if not any(cut):
+            if words or not inside[at : at + 1].any():
+                kept.append(line)
+        elif len(cut) < len(words) or not all(cut):
+            cut += [False] * (len(words) - len(cut))
+            rest = "".join(w for w, g in zip(words, cut, strict=True) if not g)
+            indent = "" if cut[0] else line[: len(line) - sum(map(len, words))]
+            kept.append(indent + (rest.rstrip() if cut[-1] else rest))
+        at += len(words)
+    return "\n".join(kept), len(lines) - len(kept), int(gone.sum())
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """doc_id, text without repeated passages, and removed_lines for every row.
+    """doc_id, text without repeated passages, removed_lines (those gone as a whole) and
+    removed_words for every row.
 
-    Occurrences are ordered by doc_id (null first), the text's hash and the line.
+    Occurrences are ordered by doc_id (null first), the text's hash and the word.
     Within a document, overlapping occurrences don't count as repeated. Rows that
-    repeat with the same id and text count as one and keep the same lines. A null
+    repeat with the same id and text count as one and keep the same words. A null
     text stays null."""
-    half = (min_words + 1) // 2
     own = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).withColumn("copy", F.xxhash64("text"))
     longs, number = pa.list_(pa.int64()), pa.int64()
 
     def winnow(rows: Iterator[dict]) -> Iterator[tuple]:
         for r in rows:
-            hashes, words = measure_lines(r["text"])
-            if words.sum() >= min_words:
-                yield r["doc_id"], r["copy"], hashes, words, list(fingerprints(hashes, words, half).values())
-
-    measured = materialize(_mapped(
-        own, winnow, "doc_id long, copy long, hashes array<long>, words array<long>, prints array<long>",
-        [number, number, longs, longs, longs],
-    ), "lines").dropDuplicates(["doc_id", "copy"])
-    prints = measured.select("doc_id", "copy", F.explode("prints").alias("print"))
-    twice = prints.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print")
-    hit = prints.join(twice, "print").groupBy("doc_id", "copy").agg(F.collect_set("print").alias("shared"))
-
-    def extend(rows: Iterator[dict]) -> Iterator[tuple]:
+            words = word_hashes(r["text"])
+            if len(words) >= min_words:
+                at, hashes = anchors(words, min_words)
+                found, n = np.unique(hashes[np.flatnonzero(np.diff(at, prepend=-1))], return_counts=True)
+                yield r["doc_id"], r["copy"], np.repeat(found, np.minimum(n, 2))  # twice is enough to repeat
+
+    measured = materialize(_mapped(own, winnow, "doc_id long, copy long, anchors array<long>", [number, number, longs]), "anchors")
+    single = measured.dropDuplicates(["doc_id", "copy"]).select("doc_id", "copy", F.explode("anchors").alias("anchor"))
+    twice = single.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    hit = single.join(twice, "anchor").groupBy("doc_id", "copy").agg(F.collect_set("anchor").alias("shared"))
+
+    def compare(rows: Iterator[dict]) -> Iterator[tuple]:
         for r in rows:
-            hashes, words, shared = np.array(r["hashes"], np.int64), np.array(r["words"], np.int64), set(r["shared"])
-            anchors = np.array([i for i, p in fingerprints(hashes, words, half).items() if p in shared])
-            begins, ends = runs(words, min_words)
-            near = np.searchsorted(anchors, begins) < np.searchsorted(anchors, ends)
-            for b, e in zip(begins[near].tolist(), ends[near].tolist(), strict=True):
-                yield run_hash(hashes, b, e), r["doc_id"], r["copy"], b, e
-
-    m, h = measured.alias("m"), hit.alias("h")
-    found = m.join(h, F.expr("m.doc_id <=> h.doc_id and m.copy = h.copy")).select("m.doc_id", "m.copy", "m.hashes", "m.words", "h.shared")
-    passages = materialize(_mapped(
-        found, extend, "passage long, doc_id long, copy long, begin long, end long", [number] * 5,
-    ), "passages")
-    place = F.struct("doc_id", "copy", "begin", "end")
-    first = passages.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    elsewhere = F.expr("not (doc_id <=> first.doc_id and copy = first.copy)")
-    later = passages.join(first, "passage").where(elsewhere | (F.col("begin") >= F.col("first.end")))
-    spans = later.groupBy("doc_id", "copy").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
-
-    @F.pandas_udf("text string, removed_lines long")
+            words = word_hashes(r["text"])
+            (at, hashes), passages = anchors(words, min_words), run_hashes(words, min_words)
+            begins = np.flatnonzero(np.diff(at, prepend=-1))
+            ends = np.append(begins[1:], len(at))
+            shared = np.isin(hashes[begins], np.array(r["shared"], np.int64))
+            for b, e in zip(begins[shared].tolist(), ends[shared].tolist(), strict=True):
+                block = passages[b:e]
+                yield hashes[b], xxhash.xxh3_64_intdigest(block.tobytes()) - (1 << 63), r["doc_id"], r["copy"], b, block
+
+    o, h = own.alias("o"), hit.alias("h")
+    found = o.join(h, F.expr("o.doc_id <=> h.doc_id and o.copy = h.copy")).select("o.doc_id", "o.copy", "o.text", "h.shared")
+    blocks = materialize(_mapped(
+        found, compare, "anchor long, block long, doc_id long, copy long, begin long, passages array<long>", [number] * 5 + [longs],
+    ), "blocks")
+    place = F.struct("doc_id", "copy", "begin")
+    later = F.expr(f"not (doc_id <=> first.doc_id and copy = first.copy) or begin >= first.begin + {min_words}")
+    span = lambda n: F.struct(F.col("begin"), (F.col("begin") + n + (min_words - 1)).alias("end")).alias("span")
+
+    first = blocks.groupBy("block").agg(F.min(place).alias("first"), F.min("anchor").alias("anchor"))
+    several = first.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    placed = blocks.join(first.select("block", "first"), "block")
+    passages = placed.where(~later).join(several, "anchor").select("doc_id", "copy", F.posexplode("passages").alias("n", "passage"), "begin")
+    passages = materialize(passages.select("passage", "doc_id", "copy", (F.col("begin") + F.col("n")).alias("begin")), "passages")
+    repeated = passages.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    spans = (
+        placed.where(later).select("doc_id", "copy", span(F.size("passages")))
+        .union(passages.join(repeated, "passage").where(later).select("doc_id", "copy", span(F.lit(1))))
+        .groupBy("doc_id", "copy").agg(F.collect_set("span").alias("spans"))
+    )
+
+    @F.pandas_udf("text string, removed_lines long, removed_words long")
     def without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, cuts in batches:
-            out = []
-            for t, spans in zip(texts, cuts, strict=True):
-                if t is None or spans is None:
-                    out.append((t, 0))
-                    continue
-                lines = t.split("\n")
-                gone = np.zeros(len(lines) + 1, int)
-                for s in spans:
-                    gone[s["begin"]] += 1
-                    gone[s["end"]] -= 1
-                gone = np.cumsum(gone)[:-1] > 0
-                out.append(("\n".join(x for x, g in zip(lines, gone, strict=True) if not g), int(gone.sum())))
-            yield pd.DataFrame(out, columns=["text", "removed_lines"])
-
-    o, s = own.alias("o"), spans.alias("s")
+            out = [
+                (t, 0, 0) if t is None or spans is None else without_words(t, [(s["begin"], s["end"]) for s in spans])
+                for t, spans in zip(texts, cuts, strict=True)
+            ]
+            yield pd.DataFrame(out, columns=["text", "removed_lines", "removed_words"])
+
+    s = spans.alias("s")
     joined = o.join(s, F.expr("o.doc_id <=> s.doc_id and o.copy = s.copy"), "left")
     cut = joined.select("o.doc_id", without.asNondeterministic()(F.col("o.text"), F.col("s.spans")).alias("cut"))
-    return cut.select("doc_id", "cut.text", "cut.removed_lines")
+    return cut.select("doc_id", "cut.text", "cut.removed_lines", "cut.removed_words")

@@ -62,8 +62,29 @@ def test_one_of_each_group_stays_with_its_columns(spark):
     assert keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def without_repeated_words(rows, least):
+    """Deletes every run of ``least`` words that stood before."""
+    seen, out = {}, {}
+    for doc_id, text in sorted(rows):
+        words, gone, inside, kept, at = text.split(), set(), set(), [], 0
+        for begin in range(len(words) - least + 1):
+            first = seen.setdefault(tuple(words[begin : begin + least]), (doc_id, begin))
+            if first[0] != doc_id or begin >= first[1] + least:
+                gone |= set(range(begin, begin + least))
+                inside |= set(range(begin + 1, begin + least))
+        lines = text.split("\n")
+        for line in lines:
+            own = line.split()
+            rest = [w for i, w in enumerate(own, at) if i not in gone]
+            if rest or not own and at not in inside:
+                kept.append(" ".join(rest))
+            at += len(own)
+        out[doc_id] = ("\n".join(kept), len(lines) - len(kept), len(gone))
+    return out
+
+
 def without_repeats(rows, least):
-    """Deletes every shortest run of at least ``least`` words that stood before."""
+    """Deletes every shortest run of whole lines with at least ``least`` words that stood before."""
     seen, out = {}, {}
     for doc_id, text in sorted(rows):
         lines, gone = text.split("\n"), set()
@@ -83,9 +104,22 @@ def test_repeated_passages_equal_comparing_all_runs(spark):
     passages = [[rng.choice(lines) for _ in range(9)] for _ in range(8)]
     rows = [(i, "\n".join(x for _ in range(4) for x in (rng.choice(passages) if rng.random() < 0.5 else rng.choices(lines, k=6)))) for i in range(60)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, copy int")
-    got = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(docs, min_words=20).collect()}
-    want = without_repeats(rows, 20)
-    assert got == want and sum(n for _, n in want.values()) > 100
+    got = {r.doc_id: (r.text, r.removed_lines, r.removed_words) for r in remove_repeated_lines(docs, min_words=20).collect()}
+    whole_lines = without_repeats(rows, 20)
+    assert got == without_repeated_words(rows, 20) and sum(n for _, n in whole_lines.values()) > 100
+    assert all(got[i][1] >= n for i, (_, n) in whole_lines.items())
+
+
+def test_repeated_passages_inside_lines_and_of_one_word(spark):
+    rng = random.Random(9)
+    text = lambda n: " ".join(f"w{rng.randrange(999)}" for _ in range(n))
+    passages = [text(n) for n in (19, 20, 21, 33, 60)]
+    rows = [(i, f"{text(7)} {passages[i % 5]} {text(5)}\n{text(9)}") for i in range(20)]
+    rows += [(20, "la " * 70 + "end"), (21, "so " + "la " * 30 + "\nla la"), (22, "a b c " * 30), (23, f"{text(3)}\n{'b c a ' * 9}")]
+    rows = [(i, t.strip()) for i, t in rows]
+    got = {r.doc_id: (r.text, r.removed_lines, r.removed_words) for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_words=20).collect()}
+    assert got == without_repeated_words(rows, 20)
+    assert got[6][2] == 20 and got[5][2] == 0
 
 
 def test_repeated_passages_on_odd_rows(spark):
