@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import uuid
 import zlib
 from collections import defaultdict
@@ -33,8 +34,14 @@ from chartlake.session import materialize
 
 FILE_SCHEMA = "part int, path string, n_docs long, n_tokens long"
 SPAN_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
+#: Letters that end in a combining mark once they are composed and lower-cased, such as a
+#: capital dotted I. The tokenizer joins the mark and the punctuation after it.
+MARKED = "".join(
+    c for c in map(chr, range(0x10000))
+    if c.isalpha() and unicodedata.category(unicodedata.normalize("NFC", c).lower()[-1])[0] == "M"
+)
 #: Punctuation that the tokenizer parts from the letter or digit before it.
-AFTER_LETTER = re.compile(r"(?<=[^\W_])[.,;:!?]")
+AFTER_LETTER = re.compile(rf"(?<=[^\W_{MARKED}])[.,;:!?]")
 
 
 class WordwiseEncoder:

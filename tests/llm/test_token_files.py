@@ -3,7 +3,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from chartlake.llm.token_files import WordwiseEncoder, read_documents, read_sequence, write_token_files
+from chartlake.llm.token_files import AFTER_LETTER, WordwiseEncoder, read_documents, read_sequence, write_token_files
 
 TEXTS = ["Hello, World!  it's 'so'", "", None, "a\nb\tc d ́e É <|endoftext|> x", "don't " * 3000, "1234 ß ﬁ 漢字", "Wait...what?! (a.b), 'x'. 3.5; ½. _. é: <|ENDOFTEXT|>", "a \0 b\0."]
 
@@ -28,6 +28,20 @@ def test_encoding_by_words_equals_encoding_whole_texts():
         assert [p.tolist() for p in parts] == [plain(rules, t) for t in TEXTS]
 
 
+def test_punctuation_after_any_letter_is_encoded_as_in_whole_texts():
+    from tokenizers import Tokenizer
+
+    rules = tokenizer()
+    whole = Tokenizer.from_str(rules)
+    # A letter or digit must be parted from the punctuation after it wherever the encoder does so.
+    for c in filter(str.isalnum, map(chr, range(0x110000))):
+        if AFTER_LETTER.search(f"{c}."):
+            assert whole.pre_tokenizer.pre_tokenize_str(whole.normalizer.normalize_str(f"{c}."))[-1][0] == ".", hex(ord(c))
+    texts = ["TAKSİ. x", "İ! İ; a", "\u0958. x", "\ufb4b, x: y"]
+    ids, counts = WordwiseEncoder(rules).encode(texts)
+    assert [p.tolist() for p in np.split(ids, np.cumsum(counts)[:-1])] == [plain(rules, t) for t in texts]
+
+
 def test_files_give_back_every_document_in_order(spark, tmp_path):
     rules = tokenizer()
     rows = [(40 - i, t, "x") for i, t in enumerate(TEXTS)] + [(None, "none", "x"), (40, TEXTS[0], "x")]
