@@ -7,8 +7,9 @@ words once at no cost and again at a cost that grows with every repetition, so
 the mix repeats documents only where a quota can't be met otherwise. Within a
 pattern, documents are chosen in a seeded random order.
 
-Only sums per pattern and a fixed number of documents around each pattern's
-cut reach the driver; the number of patterns is checked.
+The order is gone through until no document left would fit. In each pass, only
+sums per pattern and a fixed number of documents of each pattern reach the driver;
+the number of patterns is checked.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 12
+#: Ranges for each doubling of the distance, and single documents looked at in a pass.
+BUCKETS = 128
 POOL = 256
 
 
@@ -94,7 +96,8 @@ def _as_column(c: str | Column) -> Column:
 @dataclass(frozen=True)
 class Mix:
     """What is taken of each pattern: ``whole`` copies of all its documents, one more
-    of those up to the cut in the random order, and one more of single documents."""
+    of those in ``ranges`` of the random order that have at most so many words, and
+    one more of single documents."""
 
     patterns: DataFrame
     extra: DataFrame
@@ -108,15 +111,17 @@ class Mix:
             lambda s: F.coalesce(s.isin(known), F.lit(None in self.quotas)) if known else s.isNull() & F.lit(None in self.quotas),
         )
         words = F.coalesce(_as_column(size), F.lit(0)).cast("long")
-        return F.struct(member.alias("pattern"), words.alias("words"), F.xxhash64(F.lit(self.seed), _as_column(key), words).alias("draw"))
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), _as_column(key), words), 2)
+        return F.struct(member.alias("pattern"), words.alias("words"), draw.alias("draw"))
 
     def copies(self, docs: DataFrame, sources: str | Column = "sources", size: str | Column = "size", key: str | Column = "doc_id") -> DataFrame:
         """``docs`` with ``copies``: how often the mix takes each row. An existing column
         of that name is replaced."""
         decided = docs.select(F.struct("*").alias("doc"), self._row(sources, size, key).alias("r"))
-        plan = self.patterns.select(F.col("pattern").alias("plan_pattern"), "whole", "cut")
+        plan = self.patterns.select(F.col("pattern").alias("plan_pattern"), "whole", "ranges")
         extra = self.extra.select(F.col("pattern").alias("extra_pattern"), F.col("draw").alias("extra_draw"))
-        more = (_bucket("r.draw") <= F.col("cut")) | F.col("extra_draw").isNotNull()
+        draw, words = F.col("r.draw"), F.col("r.words")
+        more = F.exists("ranges", lambda x: (draw > x["after"]) & (draw <= x["last"]) & (words <= x["most"])) | F.col("extra_draw").isNotNull()
         copies = F.when(F.col("r.words") > 0, F.col("whole") + F.when(more, 1).otherwise(0))
         return (
             decided.join(plan, F.col("r.pattern") == F.col("plan_pattern"), "left")
@@ -126,9 +131,10 @@ class Mix:
         )
 
 
-def _bucket(draw: str) -> Column:
-    """Where a draw is in the random order, by its upper bits."""
-    return F.shiftrightunsigned(draw, 64 - BUCKET_BITS).cast("int")
+def _bucket(distance: Column) -> Column:
+    """Ranges of distances in the random order, each a small share of its distance: near
+    ones are narrow, so each pass comes much closer to the document that no longer fits."""
+    return F.floor(F.log2(distance.cast("double")) * BUCKETS).cast("int")
 
 
 def plan_mix(
@@ -149,28 +155,42 @@ def plan_mix(
         raise ValueError(f"the sources overlap in more than {max_patterns} patterns")
     patterns = {tuple(r.pattern): r.words for r in sums}
     taken = route(patterns, {s: round(q) for s, q in quotas.items()}, max_repeats)
-    plan = spark.createDataFrame([(list(p), taken[p] // w, taken[p] % w) for p, w in patterns.items()], "pattern array<string>, whole int, rest long")
-
-    # Whole buckets that fit are taken once more, then single documents that still fit.
-    cuts = (
-        slim.groupBy("pattern", _bucket("draw").alias("bucket")).agg(F.sum("words").alias("words"))
-        .withColumn("upto", F.sum("words").over(Window.partitionBy("pattern").orderBy("bucket")))
-        .join(plan, "pattern").where("upto <= rest")
-        .groupBy("pattern").agg(F.max("bucket").alias("cut"), F.max("upto").alias("upto"))
-    )
-    settled = plan.join(cuts, "pattern", "left").select(
-        "pattern", "whole", "rest", F.coalesce("cut", F.lit(-1)).alias("cut"), F.coalesce("upto", F.lit(0)).alias("upto")
-    ).collect()
-    plan = spark.createDataFrame(settled, "pattern array<string>, whole int, rest long, cut int, upto long")
-    nearest = Window.partitionBy("pattern").orderBy(_bucket("draw"), "draw")
-    pool = (
-        slim.join(plan, "pattern").where((F.col("upto") < F.col("rest")) & (_bucket("draw") > F.col("cut")))
-        .select("pattern", "draw", "words", F.row_number().over(nearest).alias("n")).where(F.col("n") <= POOL)
-        .groupBy("pattern", "draw").agg(F.sum("words").alias("words"), F.min("n").alias("n"))
+    left, after = {p: taken[p] % w for p, w in patterns.items()}, dict.fromkeys(patterns, -1)
+    ranges, extra = defaultdict(list), []
+
+    # Each pass goes on in the random order from where the last one ended, with the documents
+    # that still fit: whole buckets as far as they fit, then single documents.
+    open_ = [p for p in patterns if left[p] > 0]
+    while open_:
+        state = spark.createDataFrame([(list(p), after[p], left[p]) for p in open_], "pattern array<string>, after long, left long")
+        fits = slim.join(F.broadcast(state), "pattern").where("draw > after and words <= left")
+        cuts = (
+            fits.groupBy("pattern", "left", _bucket(F.col("draw") - F.col("after")).alias("bucket"))
+            .agg(F.sum("words").alias("words"), F.max("draw").alias("last"))
+            .withColumn("upto", F.sum("words").over(Window.partitionBy("pattern").orderBy("bucket")))
+            .where("upto <= left").groupBy("pattern").agg(F.max("last").alias("last"), F.max("upto").alias("upto"))
+        )
+        for r in cuts.collect():
+            p = tuple(r.pattern)
+            ranges[p].append((after[p], r.last, left[p]))
+            after[p], left[p] = r.last, left[p] - r.upto
+        state = spark.createDataFrame([(list(p), after[p], left[p]) for p in open_], "pattern array<string>, after long, left long")
+        nearest = Window.partitionBy("pattern").orderBy("draw")
+        pool = (
+            slim.join(F.broadcast(state), "pattern").where("draw > after and words <= left")
+            .select("pattern", "draw", "words", F.rank().over(nearest).alias("n")).where(F.col("n") <= POOL)
+            .groupBy("pattern", "draw").agg(F.sum("words").alias("words"), F.count("*").alias("rows"))
+        )
+        seen = dict.fromkeys(open_, 0)
+        for r in sorted(pool.collect(), key=lambda r: r.draw):
+            p = tuple(r.pattern)
+            seen[p], after[p] = seen[p] + r.rows, r.draw
+            if r.words <= left[p]:
+                left[p] -= r.words
+                extra.append((r.pattern, r.draw))
+        open_ = [p for p in open_ if left[p] > 0 and seen[p] >= POOL]  # fewer were the last ones
+    plan = spark.createDataFrame(
+        [(list(p), taken[p] // w, ranges[p]) for p, w in patterns.items()],
+        "pattern array<string>, whole int, ranges array<struct<after:long,last:long,most:long>>",
     )
-    left, extra = {tuple(r.pattern): r.rest - r.upto for r in settled}, []
-    for r in sorted(pool.collect(), key=lambda r: r.n):
-        if r.words <= left[tuple(r.pattern)]:
-            left[tuple(r.pattern)] -= r.words
-            extra.append((r.pattern, r.draw))
     return Mix(plan, spark.createDataFrame(extra, "pattern array<string>, draw long"), tuple(quotas), seed)

@@ -31,6 +31,15 @@ def test_mix_meets_quotas_and_repeats_on_rerun(spark):
     assert {r.doc_id: r.copies for r in plan_mix(docs, quotas).copies(docs).collect()} == {k: r.copies for k, r in got.items()}
 
 
+def test_a_long_document_does_not_shut_out_later_ones(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "array('a') as sources", "if(id % 200 = 7, 12000, 10 + id % 7) as size")
+    for seed in range(2):
+        for quota in (30_000, 150_000):
+            rows = plan_mix(docs, {"a": quota}, seed=seed).copies(docs).select("size", "copies").collect()
+            rest = quota - sum(r.size * r.copies for r in rows)
+            assert 0 <= rest < min(r.size for r in rows if not r.copies)
+
+
 def test_a_null_source_is_a_source_and_empty_tables_give_nothing(spark):
     docs = spark.createDataFrame([(1, None, 10), (2, "a", 10)], "doc_id long, source string, size long")
     by = F.array("source")
