@@ -1,15 +1,11 @@
 """Finds passages of benchmark items in documents, also with some edits.
 
-The CGK embedding walks over a string in random steps: each output character
-repeats the current one or moves on, as a random table says for the step and
-the character. Strings at a small edit distance soon walk in step again, so
-their embeddings differ in few places, and a hash of some sampled places (bit
-sampling) is often the same. The walk starts anew at every word, so overlapping
-item-sized windows share these hashes: a window is a candidate for an item if
-two or more of its words hash like the words at the same offsets of the item.
-Repetitions with other tables are added until items with the permitted share of
-edits are found as often as the target recall demands. Each candidate is
-verified by its exact edit distance.
+An item with k permitted edits is cut into k + 2 pieces. Wherever the item stands
+with up to k edits, two of them at least are unchanged, and their distance has
+changed by k bytes at most. So every place where two pieces of an item occur like
+this is a candidate, and no item is missed, however short it is and whatever its
+script. The first bytes of the pieces are looked up at every byte of the text. Each
+candidate is verified by its exact edit distance.
 
 Text is compared as words: A-Z in lower case, ASCII characters other than
 letters and digits separate them.
@@ -18,9 +14,7 @@ letters and digits separate them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
-import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,46 +22,21 @@ from pyspark.sql import functions as F
 
 from chartlake.llm.license_notices import words_of
 
-#: The walk stops early where the hash so far fits no item, after these steps.
-STOPS = (6, 12, 36)
-STEPS, TABLE_BITS = STOPS[-1], 20
+TABLE_BITS = 22
 WORDS_AT_ONCE = 20_000
+#: Shorter items must begin and end where words do, or spend edits on it.
 LEAST_BYTES = 40
 MATCH = "array<struct<item_id:long,first_word:long,edits:int>>"
 
 
-@dataclass
-class Walk:
-    """One repetition: a table of steps and the sampled places of the embedding."""
+def _slots(pieces: np.ndarray) -> np.ndarray:
+    return (pieces * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)
 
-    seed: int
-    moves: np.ndarray = field(init=False)
-    sampled: np.ndarray = field(init=False)
 
-    def __post_init__(self) -> None:
-        rng = np.random.default_rng(self.seed)
-        self.moves = rng.integers(0, 2, (STEPS, 256))
-        self.sampled = rng.random(STEPS) < 0.75
-
-    def run(self, data: np.ndarray, at: np.ndarray, hashes: np.ndarray, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and hashes after the steps from begin to end, for all starts at once."""
-        for step in range(begin, end):
-            seen = data.take(at)
-            if self.sampled[step]:
-                hashes = (hashes ^ seen) * 0x100000001B3
-            at = at + self.moves[step].take(seen)
-        return at, hashes
-
-
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return ((hashes ^ (hashes >> 29)) * 0x5851F42D4C957F2D >> (63 - TABLE_BITS)) & ((1 << TABLE_BITS) - 1)
-
-
-def _line(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The words with spaces between as bytes, with room for a walk, and where each begins."""
-    data = np.frombuffer(b" ".join(words) + b" " * (STEPS + 1), np.uint8).astype(np.int64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    return data, np.cumsum(lengths) - lengths
+def _starts(line: bytes, size: int) -> np.ndarray:
+    """The ``size`` bytes (8 at most) from each byte of the line as a number."""
+    whole = np.ndarray((len(line),), "<u8", line + bytes(8), strides=(1,))
+    return whole & np.uint64((1 << 8 * size) - 1)
 
 
 def edit_distance_within(item: bytes, text: bytes) -> tuple[int, int]:
@@ -98,106 +67,82 @@ def may_be_within(item: bytes, text: bytes, edits: int) -> bool:
 
 class ItemSearch:
     """Finds items, given as (item_id, text), with up to ``edits`` (a share of the item's
-    length) changes. Items of fewer than 40 bytes are found unchanged only."""
-
-    def __init__(self, items: list[tuple[int, str]], edits: float = 0.1, recall: float = 0.99, most: int = 8):
-        split = [(i, words_of(t or "")) for i, t in items]
-        self.edits = edits
-        self.items = [(i, w, b" ".join(w)) for i, w in split if len(b" ".join(w)) >= LEAST_BYTES]
-        self.short = ahocorasick.Automaton()
-        for i, w in split:
-            if w and len(b" ".join(w)) < LEAST_BYTES:
-                phrase = f" {b' '.join(w).decode('latin-1')} "
-                self.short.add_word(phrase, (len(phrase), [*(self.short.get(phrase, (0, []))[1]), i]))
-        if len(self.short):
-            self.short.make_automaton()
-        self.walks: list[tuple] = []
-        tests = self._edited_items()
-        while self.items and len(self.walks) < most:
-            self._add_walk()
-            if sum(n0 in {n for n, _, _ in self._candidates(w)} for n0, w in tests) >= recall * len(tests):
-                break
-
-    def _edited_items(self, at_most: int = 400) -> list[tuple[int, list[bytes]]]:
-        """Items with the permitted edits at random places, to measure recall with."""
-        rng, out = np.random.default_rng(5), []
-        for n in rng.permutation(len(self.items))[:at_most].tolist():
-            text = bytearray(self.items[n][2])
-            for at in rng.integers(0, len(text) - 1, int(self.edits * len(text))).tolist():
-                at = min(at, len(text) - 1)
-                kind = rng.integers(3)
-                text[at : at + (kind != 0)] = b"" if kind == 1 else bytes([97 + int(rng.integers(26))])
-            out.append((n, bytes(text).split()))
-        return out
-
-    def _add_walk(self) -> None:
-        walk, hashes, origin = Walk(len(self.walks)), [], []
-        tables = np.zeros((len(STOPS), 1 << TABLE_BITS), bool)
-        for n, (_, words, whole) in enumerate(self.items):
-            data, at = _line(words)
-            at = at[at <= len(whole) - STEPS // 2 - 4]  # further on, the walk may leave the item
-            origin += [(n, w) for w in range(len(at))]
-            h, begin = np.zeros(len(at), np.int64), 0
-            for table, end in zip(tables, STOPS, strict=True):
-                at, h = walk.run(data, at, h, begin, end)
-                table[_slots(h)], begin = True, end
-            hashes.append(h)
-        hashes = np.concatenate(hashes)
-        order = np.argsort(hashes, kind="stable")
-        self.walks.append((walk, tables, hashes[order], np.array(origin, np.int64).reshape(-1, 2)[order]))
-
-    def _candidates(self, words: list[bytes]) -> list[tuple[int, int, int]]:
-        """(item, about the word where its window begins, a word that agrees) where two
-        hashes agree or more. The words may be those of several texts."""
-        data, starts = _line(words)
+    length in bytes) changes."""
+
+    def __init__(self, items: list[tuple[int, str]], edits: float = 0.1):
+        self.items: list[tuple[int, bytes, int]] = []  # id, text to look for, permitted edits
+        pieces: dict[int, list[tuple[int, int, int]]] = {}
+        for item_id, text in items:
+            whole = b" ".join(words_of(text or ""))
+            if not whole:
+                continue
+            k = int(edits * len(whole))
+            if len(whole) < LEAST_BYTES:
+                whole = b" " + whole + b" "
+            n = k + 2 if k else 1
+            size = min(len(whole) // n, 8)
+            for i in range(n):
+                at = len(whole) * i // n
+                pieces.setdefault(size, []).append((int.from_bytes(whole[at : at + size], "little"), len(self.items), at))
+            self.items.append((item_id, whole, k))
+        self.permitted = np.array([k for _, _, k in self.items], np.int64)
+        self.pieces = []
+        for size, some in pieces.items():
+            some.sort()
+            keys, table = np.array([p for p, _, _ in some], np.uint64), np.zeros(1 << TABLE_BITS, bool)
+            table[_slots(keys)] = True
+            self.pieces.append((size, table, keys, np.array([x[1:] for x in some], np.int64)))
+
+    def _candidates(self, line: bytes, begins: np.ndarray) -> list[tuple[int, int, int]]:
+        """(text, item, about where it begins) for texts that begin at ``begins`` in the line."""
         votes = []
-        for walk, tables, hashes, origin in self.walks:
-            left, at, h, begin = np.arange(len(starts)), starts, np.zeros(len(starts), np.int64), 0
-            for table, end in zip(tables, STOPS, strict=True):
-                at, h = walk.run(data, at, h, begin, end)
-                fits = np.flatnonzero(table.take(_slots(h)))
-                left, at, h, begin = left[fits], at[fits], h[fits], end
-            low, high = np.searchsorted(hashes, h, "left"), np.searchsorted(hashes, h, "right")
-            row, upto = np.repeat(left, high - low), np.cumsum(high - low)
-            hit = np.arange(len(row)) + np.repeat(high - upto, high - low)
-            votes.append(np.column_stack([origin[hit, 0], row - origin[hit, 1], row]))
-        votes = np.unique(np.concatenate(votes), axis=0)
-        votes = votes[np.lexsort((votes[:, 1], votes[:, 0]))]
-        near = (np.diff(votes[:, 0]) == 0) & (np.diff(votes[:, 1]) <= 4) & (votes[1:, 2] != votes[:-1, 2])
-        return np.unique(votes[:-1][near], axis=0).tolist()
+        for size, table, keys, origin in self.pieces:
+            seen = _starts(line, size)
+            at = np.flatnonzero(table.take(_slots(seen).view(np.int64)))
+            low, high = np.searchsorted(keys, seen[at], "left"), np.searchsorted(keys, seen[at], "right")
+            where, upto = np.repeat(at, high - low), np.cumsum(high - low)
+            item, offset = origin[np.arange(len(where)) + np.repeat(high - upto, high - low)].T
+            votes.append(np.stack([np.searchsorted(begins, where, "right") - 1, item, where - offset, offset]))
+        text, item, begin, offset = np.concatenate(votes, axis=1)
+        order = np.lexsort((begin, item, text))
+        text, item, begin, offset = text[order], item[order], begin[order], offset[order]
+        k = self.permitted[item]
+        agree = k == 0
+        agree[:-1] |= (np.diff(text) == 0) & (np.diff(item) == 0) & (np.diff(begin) <= k[:-1]) & (np.diff(offset) != 0)
+        return list(zip(text[agree].tolist(), item[agree].tolist(), begin[agree].tolist(), strict=True))
 
     def find(self, texts: list[str | None]) -> list[list[tuple[int, int, int]]]:
-        """For each text, (item_id, first word of the window, edits) of each item in it, at its best place."""
-        found, some = [], []
+        """For each text, (item_id, about its first word, edits) of each item in it, at its best place."""
+        found, some, n = [], [], 0
         for text in texts:
             some.append(words_of(text or ""))
-            if sum(map(len, some)) >= WORDS_AT_ONCE:
-                found, some = found + self._find(some), []
+            n += len(some[-1])
+            if n >= WORDS_AT_ONCE:
+                found, some, n = found + self._find(some), [], 0
         return found + self._find(some)
 
     def _find(self, texts: list[list[bytes]]) -> list[list[tuple[int, int, int]]]:
         best: list[dict[int, tuple[int, int]]] = [{} for _ in texts]
-        begins = np.cumsum([0, *map(len, texts)])
-        words = [w for text in texts for w in text]
-        for n, first, agrees in self._candidates(words) if words and self.items else ():
-            text = int(np.searchsorted(begins, agrees, "right")) - 1
-            (item_id, own, whole), first = self.items[n], first - int(begins[text])
-            slack, known = int(self.edits * len(whole)), best[text].get(self.items[n][0])
-            if known and known[0] == 0:
-                continue
-            margin = 2 + slack // 4
-            window = b" ".join(texts[text][max(first - margin, 0) : first + len(own) + margin])
-            if not may_be_within(whole, window, slack):
+        lines = [b" " + b" ".join(text) + b" " for text in texts]
+        begins, checked = np.cumsum([0, *map(len, lines)]), (-1, -1, 0)
+        for text, n, begin in self._candidates(b"".join(lines), begins[:-1]) if texts and self.items else ():
+            (item_id, whole, k), line = self.items[n], lines[text]
+            known = best[text].get(item_id)
+            if known and known[0] == 0 or checked[:2] == (text, n) and k and begin <= checked[2] + k:
+                continue  # the window of the candidate before covers this one
+            checked, begin = (text, n, begin), begin - int(begins[text])
+            start = max(begin - 2 * k, 0)
+            window = line[start : max(begin + len(whole) + 3 * k, 0)]
+            if (at := window.find(whole)) >= 0:
+                edits, end = 0, at + len(whole)
+            elif k and may_be_within(whole, window, k):
+                edits, end = edit_distance_within(whole, window)
+            else:
                 continue
-            edits = 0 if whole in window else edit_distance_within(whole, window)[0]
-            if edits <= slack:
+            if edits <= k:
+                first = line.count(b" ", 0, max(start + end - len(whole), 0) + whole.startswith(b" ")) - 1
                 place = (edits, max(first, 0))
                 best[text][item_id] = min(known or place, place)
-        for text, own in zip(texts, best, strict=True) if len(self.short) else ():
-            line = f" {b' '.join(text).decode('latin-1')} "
-            for end, (length, ids) in self.short.iter(line):
-                for i in ids:
-                    own.setdefault(i, (0, line.count(" ", 0, end + 1 - length)))
         return [[(i, first, edits) for i, (edits, first) in sorted(own.items())] for own in best]
 
 
@@ -211,11 +156,9 @@ def load_items(benchmark: DataFrame, item_id: str = "item_id", text: str = "text
     return sorted(items)
 
 
-def find_items(
-    spark: SparkSession, items: list[tuple[int, str]], edits: float = 0.1, recall: float = 0.99, text: str | Column = "text",
-) -> Column:
+def find_items(spark: SparkSession, items: list[tuple[int, str]], edits: float = 0.1, text: str | Column = "text") -> Column:
     """An array of the items that the whole text contains; empty for a null text."""
-    shared = spark.sparkContext.broadcast(ItemSearch(items, edits, recall))  # bounded by the items
+    shared = spark.sparkContext.broadcast(ItemSearch(items, edits))  # bounded by the items
 
     @F.pandas_udf(MATCH)
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -40,6 +40,20 @@ def test_edited_items_are_found_and_clean_text_is_left_alone():
     assert not any(search.find([words(rng, 500) for _ in range(60)]))
 
 
+def test_every_item_within_its_edits_is_found_at_any_length():
+    rng = random.Random(4)
+    items = []
+    for i, size in enumerate([*range(12, 40, 3), *range(40, 160, 4)] * 4):
+        items.append((i, words(rng, 40)[:size].strip().ljust(size, "e")))
+    search = ItemSearch(items, edits=0.1)
+    for i, text in items:
+        edited = text
+        for _ in range(int(0.1 * len(text))):
+            at = rng.randrange(len(edited))
+            edited = edited[:at] + rng.choice(["", "x", edited[at] + "y"]) + edited[at + 1 :]
+        assert i in {m[0] for m in search.find([f"{words(rng, 50)} {edited} {words(rng, 50)}"])[0]}, (text, edited)
+
+
 def test_odd_rows(spark):
     long = words(random.Random(3), 4000)
     benchmark = spark.createDataFrame([(1, "a short one"), (1, "a short one"), (2, None), (None, "x"), (3, ""), (4, long)], "item_id long, text string")
