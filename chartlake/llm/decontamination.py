@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ TABLE_BITS = 22
 WORDS_AT_ONCE = 20_000
 #: Shorter items must begin and end where words do, or spend edits on it.
 LEAST_BYTES = 40
+#: Scripts that put no spaces between words.
+UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]")
 MATCH = "array<struct<item_id:long,first_word:long,edits:int>>"
 
 
@@ -78,7 +81,8 @@ class ItemSearch:
                 continue
             k = int(edits * len(whole))
             if len(whole) < LEAST_BYTES:
-                whole = b" " + whole + b" "
+                first, last = (UNSPACED.match(whole.decode("utf-8", "replace")[i]) for i in (0, -1))
+                whole = (b"" if first else b" ") + whole + (b"" if last else b" ")
             n = k + 2 if k else 1
             size = min(len(whole) // n, 8)
             for i in range(n):

@@ -54,6 +54,18 @@ def test_every_item_within_its_edits_is_found_at_any_length():
         assert i in {m[0] for m in search.find([f"{words(rng, 50)} {edited} {words(rng, 50)}"])[0]}, (text, edited)
 
 
+def test_items_in_scripts_without_spaces():
+    rng = random.Random(5)
+    text = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(n))
+    items = [(i, text(n)) for i, n in enumerate((2, 5, 12, 13, 14, 40, 200))] + [(7, "art")]
+    search = ItemSearch(items)
+    for i, item in items[:-1]:
+        assert [m[::2] for m in search.find([f"{text(30)}{item}{text(30)}"])[0]] == [(i, 0)]
+    changed = items[5][1][:20] + text(2) + items[5][1][22:]
+    assert [m[0] for m in search.find([text(9) + changed + text(9)])[0]] == [5]
+    assert search.find(["a cart", "an art"]) == [[], [(7, 1, 0)]]
+
+
 def test_odd_rows(spark):
     long = words(random.Random(3), 4000)
     benchmark = spark.createDataFrame([(1, "a short one"), (1, "a short one"), (2, None), (None, "x"), (3, ""), (4, long)], "item_id long, text string")
