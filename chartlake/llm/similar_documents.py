@@ -159,19 +159,20 @@ def _row_id(doc_id: Column, text: Column) -> Column:
 
 
 def _grouped(docs: DataFrame, percent: int, width: int, text: str | Column, doc_id: str | Column) -> DataFrame:
-    """row_id, doc_id, n_shingles, and of each row's group least_id (the smallest doc_id)
-    and kept_row (the row_id that goes with it, or the smallest one without ids)."""
+    """row_id, copy (the text's hash), doc_id, n_shingles, and of each row's group least_id
+    (the smallest doc_id) and kept (the row_id and copy of one row with that id, or of the
+    row with the smallest row_id without ids)."""
     rule = Similarity(percent)
     as_column = lambda c: F.col(c) if isinstance(c, str) else c
     own = docs.select(as_column(doc_id).cast("long").alias("doc_id"), as_column(text).alias("text"))
-    own = own.withColumn("row_id", _row_id(F.col("doc_id"), F.col("text")))
+    own = own.withColumn("row_id", _row_id(F.col("doc_id"), F.col("text"))).withColumn("copy", F.xxhash64("text"))
 
     def measure(rows: Iterator[dict]) -> Iterator[tuple]:
         for r in rows:
             items = shingles(r["text"], width)
-            yield r["doc_id"], r["row_id"], len(items), _node(items)
+            yield r["doc_id"], r["row_id"], r["copy"], len(items), _node(items)
 
-    sets = materialize(_mapped(own, measure, "doc_id long, row_id long, n_shingles long, node long", [pa.int64()] * 4), "shingle-sets")
+    sets = materialize(_mapped(own, measure, "doc_id long, row_id long, copy long, n_shingles long, node long", [pa.int64()] * 5), "shingle-sets")
     nodes = sets.where(F.col("n_shingles") >= rule.least_size()).groupBy("node").agg(
         F.min("row_id").alias("row_id"), F.max("n_shingles").alias("n_shingles")
     )
@@ -223,11 +224,11 @@ def _grouped(docs: DataFrame, percent: int, width: int, text: str | Column, doc_
 
     links = _mapped(grouped, search, "a long, b long", [pa.int64()] * 2)
     components = connected_components(links)
-    rooted = sets.select("row_id", "doc_id", "n_shingles", "node").join(components, "node", "left").select(
-        "row_id", "doc_id", "n_shingles", F.coalesce("root", "node").alias("root")
+    rooted = sets.select("row_id", "copy", "doc_id", "n_shingles", "node").join(components, "node", "left").select(
+        "row_id", "copy", "doc_id", "n_shingles", F.coalesce("root", "node").alias("root")
     )
     least = rooted.where("root is not null").groupBy("root").agg(
-        F.min("doc_id").alias("least_id"), F.coalesce(F.min("doc_id"), F.min("row_id")).alias("kept_row")
+        F.min("doc_id").alias("least_id"), F.min(F.struct(F.isnull("doc_id").alias("no_id"), "row_id", "copy")).alias("kept")
     )
     return rooted.join(least, "root", "left").drop("root")
 
@@ -247,9 +248,11 @@ def similar_documents(
 
 def keep_one_of_each(docs: DataFrame, percent: int = 80, width: int = 5, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The rows of ``docs``, with of each group of similar documents only the one with
-    the smallest id. Rows without words stay. Rows that repeat an id count as one."""
-    gone = _grouped(docs, percent, width, text, doc_id).where("row_id != kept_row").select(F.col("row_id").alias("gone_id"))
-    rows = docs.select(F.struct("*").alias("row"), _row_id(F.col(doc_id), F.col(text)).alias("row_id"))
-    left = rows.join(gone, F.col("row_id") == F.col("gone_id"), "left_anti")
-    repeated = not docs.select(_row_id(F.col(doc_id), F.col(text)).alias("id")).groupBy("id").count().where("count > 1").isEmpty()
-    return (left.dropDuplicates(["row_id"]) if repeated else left).select("row.*")
+    the smallest id. Rows without words stay. Rows that repeat with the same id and text
+    count as one; different texts that share an id are different documents."""
+    gone = _grouped(docs, percent, width, text, doc_id).where("row_id != kept.row_id or copy != kept.copy")
+    gone = gone.select(F.col("row_id").alias("gone_id"), F.col("copy").alias("gone_copy"))
+    rows = docs.select(F.struct("*").alias("row"), _row_id(F.col(doc_id), F.col(text)).alias("row_id"), F.xxhash64(text).alias("copy"))
+    left = rows.join(gone, (F.col("row_id") == F.col("gone_id")) & (F.col("copy") == F.col("gone_copy")), "left_anti")
+    repeated = not rows.groupBy("row_id", "copy").count().where("count > 1").isEmpty()
+    return (left.dropDuplicates(["row_id", "copy"]) if repeated else left).select("row.*")

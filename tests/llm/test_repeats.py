@@ -62,6 +62,13 @@ def test_one_of_each_group_stays_with_its_columns(spark):
     assert keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_different_texts_that_share_an_id_are_different_documents(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (2, text + " more"), (2, "something else"), (2, "something else"), (3, "one text"), (3, "another text"), (4, ""), (4, None)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, {*rows} - {rows[1]}))
+
+
 def without_repeated_words(rows, least):
     """Deletes every run of ``least`` words that stood before."""
     seen, out = {}, {}
