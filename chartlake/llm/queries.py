@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.llm import (
-    decontamination, language, license_notices, mixing, quality_classifier, quality_rules, repeated_lines, similar_documents, token_files, warc,
+    decontamination, language, license_notices, mixing, quality_classifier, quality_rules, repeated_lines, similar_documents, source_divergence,
+    token_files, warc,
 )
 from chartlake.session import materialize, scratch_path
 
@@ -129,3 +130,8 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("warc_type").alias("record_type"),
         number("refers_to").alias("refers_to"), "url",
     )
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark each source."""
+    return source_divergence.source_divergence(table(spark, folder, "documents"))
