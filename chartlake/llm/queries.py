@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.llm import (
-    decontamination, language, license_notices, mixing, quality_classifier, quality_rules, repeated_lines, similar_documents, source_divergence,
+    decontamination, language, license_notices, mixing, ngram_model, quality_classifier, quality_rules, repeated_lines, similar_documents, source_divergence,
     token_files, warc,
 )
 from chartlake.session import materialize, scratch_path
@@ -135,3 +135,13 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ, and the terms that mark each source."""
     return source_divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document by a language model of those that aren't held out."""
+    docs = table(spark, folder, "documents")
+    held_out = _share(F.coalesce("doc_id", F.lit(0)), 7) == 2
+    model = ngram_model.fit(docs.where(~held_out))
+    return ngram_model.score_texts(model, docs).withColumnRenamed("key", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
