@@ -261,6 +261,8 @@ def fit(docs: DataFrame, text: str = "text", strength: float = 30.0, part_bytes:
         _write(f"{path}/{level}-{number}", _levels(level, keys, counts, strength))
         return pa.table({"level": [level], "tokens": pa.array([int(counts.sum())], pa.int64()), "grams": pa.array([len(keys)], pa.int64())})
 
+    # With a number that grows with the parts, a task builds about one of them.
+    counted = counted.repartition(parts + word_parts, "level", "part")
     files = materialize(counted.groupBy("level", "part").applyInArrow(build, "level string, tokens long, grams long"), "ngram-files")
     n = files.where("level = 'words'").agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("grams"), F.lit(0))).first()
     return NgramModel(path, parts, word_parts, n[0], n[1], strength)
