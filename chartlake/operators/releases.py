@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.functions.late_columns import rows_near
 from chartlake.functions.semver import semver_key
 from chartlake.operators.catalog import charts_with_version
 
@@ -118,7 +119,8 @@ def lookup_releases(releases: DataFrame, requests: DataFrame) -> DataFrame:
 
     ``requests``: ``request_id, cluster, namespace, release_name, revision``. An
     empty namespace matches any namespace (the smallest wins); a null revision
-    means the highest one.
+    means the highest one. Values and manifests of revisions that nobody asked for
+    stay where they are read; copies of a revision count once.
     """
     heads = releases.groupBy(*RELEASE).agg(F.max("revision").alias("head"))
     # One row per name, so a name that every namespace uses doesn't fan out.
@@ -130,7 +132,8 @@ def lookup_releases(releases: DataFrame, requests: DataFrame) -> DataFrame:
     wanted = req.where(named).join(heads, RELEASE, "left").unionByName(
         req.where(~named).drop("namespace").join(anywhere, ["cluster", "release_name"], "left")
     ).withColumn("revision", F.coalesce("want_rev", "head"))
-    rows = releases.select(*REVISION, "values", "manifest", F.lit(True).alias("_hit"))
+    texts = rows_near(releases.select(*REVISION, "values", "manifest"), wanted, REVISION)
+    rows = texts.dropDuplicates(REVISION).withColumn("_hit", F.lit(True))
     hit = wanted.join(rows, REVISION, "left")
     found = F.coalesce(F.col("_hit"), F.lit(False))
     return hit.select(

@@ -128,9 +128,9 @@ def filter_status(spark: SparkSession, base: str, statuses: str = "") -> DataFra
 
 
 def latest_revisions(spark: SparkSession, base: str) -> DataFrame:
-    return R.latest_revisions(release_history(Tables(spark, base))).select(
-        "cluster", "namespace", "release_name", "revision", "status", "chart_name", "chart_version"
-    )
+    # Copies of a revision can't change the highest one, and only the wanted columns go through the shuffle.
+    history = R.normalize_releases(Tables(spark, base).release_revisions, dedupe=False)
+    return R.latest_revisions(history.select(*R.REVISION, "status", "chart_name", "chart_version"))
 
 
 def list_releases(
@@ -141,7 +141,7 @@ def list_releases(
 
 def lookup_releases(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return R.lookup_releases(release_history(t), t.change_requests)
+    return R.lookup_releases(t.release_revisions, t.change_requests)
 
 
 def listed_releases(t: Tables) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from chartlake.operators import releases as R
 from chartlake.operators import resources as K
-from chartlake.plans.releases import release_history
 from chartlake.sources.manifests import manifest_objects as parse_manifests
-from chartlake.functions.partitioning import spread
+from chartlake.functions.late_columns import rows_near
 from chartlake.session import write_table
 from chartlake.sources.tables import Tables
 
@@ -115,10 +114,20 @@ def live_resources(spark: SparkSession, base: str) -> DataFrame:
     return live_state(Tables(spark, base))
 
 
+def release_heads(t: Tables) -> DataFrame:
+    """The highest revision of each release, from the key columns alone."""
+    return t.release_revisions.groupBy(*RELEASE).agg(F.max("revision").alias("revision"))
+
+
 def declared_objects(t: Tables) -> DataFrame:
-    """Lenient objects of each release's highest revision."""
-    head = R.latest_revisions(release_history(t).select(*RELEASE, "revision", "manifest"))
-    return parse_manifests(spread(head, after_shuffle=True), RELEASE, "namespace", strict=False)
+    """Lenient objects of each release's highest revision.
+
+    Only manifests of heads are parsed, in the tasks that read them (unless a setting
+    spreads them, see :mod:`chartlake.functions.partitioning`)."""
+    heads = release_heads(t)
+    near = rows_near(t.release_revisions.select(*RELEASE, "revision", "manifest"), heads, RELEASE + ["revision"])
+    objects = parse_manifests(near, RELEASE + ["revision"], "namespace", strict=False)
+    return objects.join(heads, RELEASE + ["revision"], "left_semi").dropDuplicates(RELEASE + ["doc"]).drop("revision")
 
 
 def inventory(t: Tables) -> DataFrame:
@@ -137,7 +146,7 @@ def join_live_state(spark: SparkSession, base: str) -> DataFrame:
 
 
 def health(t: Tables, live: DataFrame | None = None) -> DataFrame:
-    latest = R.latest_revisions(release_history(t).select(*RELEASE, "revision", "status", "deleted_at"))
+    latest = R.latest_revisions(R.normalize_releases(t.release_revisions, dedupe=False).select(*RELEASE, "revision", "status", "deleted_at"))
     live = live_state(t) if live is None else live
     return K.release_health(latest, K.join_live_state(inventory(t), live))
 
