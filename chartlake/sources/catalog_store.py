@@ -32,6 +32,11 @@ FILES_SCHEMA = StructType(
 )
 
 TABLE_SCHEMAS = {"charts": SCHEMAS["catalog_charts"], "repos": SCHEMAS["catalog_repos"], "files": FILES_SCHEMA}
+#: Tables that only the sync jobs write.
+SYNC_SCHEMAS = {
+    "icons": "repo_namespace string, repo_name string, name string, chart_id string, icon_content_type string, raw_icon binary",
+    "actions": "repo_namespace string, repo_name string, action string, seq long",
+}
 
 _MARKERS = "_published"
 _MARKER_SCHEMA = "snapshot string, folder string, number long"
@@ -74,21 +79,25 @@ def is_published(spark: SparkSession, root: str, name: str) -> bool:
     return markers is not None and markers.where(F.col("snapshot") == name).limit(1).count() > 0
 
 
+def newest_published(spark: SparkSession, root: str) -> tuple[str, str] | None:
+    """Name and folder of the newest published snapshot, or None."""
+    markers = _markers(spark, root)
+    newest = markers and markers.agg(F.max_by(F.struct("snapshot", "folder"), F.struct("number", "snapshot"))).first()[0]
+    return tuple(newest) if newest else None
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest published snapshot, or None."""
-    markers = _markers(spark, root)
-    if markers is None:
-        return None
-    row = markers.agg(F.max_by("folder", F.struct("number", "snapshot"))).first()
-    return row[0] if row else None
+    newest = newest_published(spark, root)
+    return newest and newest[1]
 
 
 def read_table(spark: SparkSession, root: str, table: str, snapshot: str | None = None) -> DataFrame:
     """One table of a snapshot folder (the newest published by default)."""
-    folder = snapshot or latest_snapshot(spark, root)
+    folder, schema = snapshot or latest_snapshot(spark, root), (TABLE_SCHEMAS | SYNC_SCHEMAS)[table]
     if folder is None:
-        return spark.createDataFrame([], TABLE_SCHEMAS[table])
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{folder}/{table}")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/{table}")
 
 
 def write_catalog(

@@ -1,10 +1,11 @@
 """Keeps the catalog current from the repository change stream.
 
-Every micro-batch of repository actions is reduced to the last action per
-repository. Repositories whose last action is ``sync`` go through the full
-incremental sync; ``cleanup`` deletes them with their charts and files. The
-result is published as a new catalog snapshot named after the batch, so a
-replayed batch finds its snapshot already published and does nothing.
+Every micro-batch of repository actions is reduced to the newest action per
+repository. Repositories whose newest action is ``sync`` go through the full
+incremental sync; ``cleanup`` deletes them with their charts, files and icons. The
+newest action of each repository is part of the catalog, so a late one can't undo
+what a newer one did. The result is published as a new catalog snapshot named after
+the batch, so a replayed batch finds its snapshot already published and does nothing.
 """
 
 from __future__ import annotations
@@ -13,18 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.operators import sync as S
+from chartlake.session import materialize
 from chartlake.sources import catalog_store
 from chartlake.sources.tables import SCHEMAS
 from chartlake.streaming.feeds import read_feed
-from chartlake.streaming.repo_changes import repo_actions_stream
+from chartlake.streaming.repo_changes import repo_actions_stream, start_with_state
 
 REPO = ["repo_namespace", "repo_name"]
 
 
-def last_actions(actions: DataFrame) -> DataFrame:
-    return actions.groupBy(F.col("namespace").alias("repo_namespace"), F.col("name").alias("repo_name")).agg(
-        F.max_by("action", "seq").alias("action")
-    )
+def due_actions(actions: DataFrame, applied: DataFrame) -> DataFrame:
+    """The newest action of each repository, unless ``applied`` holds a newer one."""
+    newest = actions.where(F.col("action").isNotNull()).groupBy(
+        F.col("namespace").alias("repo_namespace"), F.col("name").alias("repo_name")
+    ).agg(F.max_by("action", "seq").alias("action"), F.max("seq").alias("seq"))
+    before = applied.select(*REPO, F.col("seq").alias("applied_seq"))
+    return newest.join(before, REPO, "left").where("applied_seq is null or seq > applied_seq").drop("applied_seq")
 
 
 def apply_batch(
@@ -43,21 +48,22 @@ def apply_batch(
     if catalog_store.is_published(spark, catalog_root, name):
         return
     latest = catalog_store.latest_snapshot(spark, catalog_root)
-    if latest is None:
-        charts, repos, files = initial_charts, initial_repos, None
-    else:
-        charts = catalog_store.read_table(spark, catalog_root, "charts", latest)
-        repos = catalog_store.read_table(spark, catalog_root, "repos", latest)
-        files = catalog_store.read_table(spark, catalog_root, "files", latest)
-    last = last_actions(actions)
-    to_sync = repo_specs.join(last.where(F.col("action") == "sync").select(*REPO), REPO, "left_semi")
-    to_delete = last.where(F.col("action") == "cleanup").select(*REPO)
-    out = S.sync_catalog(to_sync, index_fetches, asset_fetches, charts, repos, files)
-    charts2, repos2, files2 = S.delete_repos(out["charts"], out["repos"], out["files"], to_delete)
+    stored = lambda table: catalog_store.read_table(spark, catalog_root, table, latest)
+    charts, repos = (initial_charts, initial_repos) if latest is None else (stored("charts"), stored("repos"))
+    applied = stored("actions")
+    # Stored once: every step below reads it, and the batch would be computed each time.
+    due = materialize(due_actions(actions, applied), "due-actions")
+    to_sync = repo_specs.join(due.where("action = 'sync'").select(*REPO), REPO, "left_semi")
+    to_delete = due.where("action = 'cleanup'").select(*REPO)
+    out = S.sync_catalog(to_sync, index_fetches, asset_fetches, charts, repos, stored("files"), icons=stored("icons"))
+    charts, repos, files = S.delete_repos(out["charts"], out["repos"], out["files"], to_delete)
     catalog_store.write_snapshot(
         spark,
         catalog_root,
-        {"charts": charts2, "repos": repos2, "files": files2, "report": out["report"], "actions": last},
+        {
+            "charts": charts, "repos": repos, "files": files, "icons": out["icons"].join(to_delete, REPO, "left_anti"),
+            "report": out["report"], "actions": applied.join(due, REPO, "left_anti").unionByName(due),
+        },
         name=name,
     )
 
@@ -82,7 +88,7 @@ def start_continuous_sync(
 
     w = actions.writeStream.outputMode("append").foreachBatch(each).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 minutes")
-    return w.start()
+    return start_with_state(spark, w)
 
 
 def catalog_summary(spark: SparkSession, catalog_root: str) -> DataFrame:
