@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.functions.late_columns import rows_near
 from chartlake.functions.ordering import with_positions
-from chartlake.functions.semver import semver_bound, semver_floor, semver_key
+from chartlake.functions.semver import next_number, semver_key
 from chartlake.functions.urls import resolve_against_directory
 
 REPO = ["repo_namespace", "repo_name"]
@@ -125,11 +126,23 @@ def _repo_filter(charts: DataFrame, repo: tuple[str, str] | None) -> DataFrame:
 
 
 def list_charts(charts: DataFrame, repo: tuple[str, str] | None = None, show_duplicates: bool = False) -> DataFrame:
-    """Repository filter, then de-duplication, then 1-based ``position`` by name."""
+    """Repository filter, then de-duplication, then 1-based ``position`` by name.
+    Returns the keys of the charts and their positions."""
     picked = _repo_filter(charts, repo)
-    if not show_duplicates:
-        picked = dedupe(picked)
-    return with_positions(picked, [F.col(c) for c in ("name", "repo_namespace", "repo_name", "chart_id")])
+    return positioned(picked if show_duplicates else dedupe(picked))
+
+
+def positioned(charts: DataFrame) -> DataFrame:
+    """Keys of the charts and their 1-based ``position`` by name. Only keys are sorted
+    and stored; the charts themselves are read for the wanted page (:func:`page_of`)."""
+    order = ["name", "repo_namespace", "repo_name", "chart_id"]
+    return with_positions(charts.select(*order), [F.col(c) for c in order])
+
+
+def page_of(charts: DataFrame, paged: DataFrame) -> DataFrame:
+    """The listing projection of the charts on a page of a positioned list."""
+    keys = paged.select("chart_id", "position", "total_pages")
+    return chart_summaries(rows_near(charts, keys, ["chart_id"])).join(keys, "chart_id")
 
 
 def paginate(listed: DataFrame, page: int = 1, size: int = 0) -> DataFrame:
@@ -215,7 +228,8 @@ def list_versions(charts: DataFrame, top: int | None = None) -> DataFrame:
 
 def lookup_versions(charts: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request (``request_id, chart_id, version``): the first stored
-    version equal to the requested text, or the latest when it is ''."""
+    version equal to the requested text, or the latest when it is ''. A chart
+    without versions is found when none is named."""
     c = charts.select("chart_id", "versions")
     joined = requests.join(c, "chart_id", "left")
     want = F.coalesce(F.col("version"), F.lit(""))
@@ -224,7 +238,7 @@ def lookup_versions(charts: DataFrame, requests: DataFrame) -> DataFrame:
     return joined.select(
         "request_id",
         "chart_id",
-        (F.col("versions").isNotNull() & hit.isNotNull()).alias("found"),
+        (F.col("versions").isNotNull() & ((want == "") | hit.isNotNull())).alias("found"),
         hit["version"].alias("version"),
     )
 
@@ -298,28 +312,37 @@ def chart_summaries(charts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- resolution
 
 
-def _constraint_bounds(req: Column) -> tuple[Column, Column, Column]:
-    """(kind, lower key inclusive, upper key exclusive) of a version request."""
-    caret = r"^\^v?(\d{1,18})\.(\d{1,18})\.(\d{1,18})$"
-    tilde = r"^~v?(\d{1,18})\.(\d{1,18})(?:\.(\d{1,18}))?$"
-    cm, cn, cp = (F.regexp_extract(req, caret, i).cast("long") for i in (1, 2, 3))
-    tm, tn = (F.regexp_extract(req, tilde, i).cast("long") for i in (1, 2))
-    tp = F.regexp_extract(req, tilde, 3)
-    tp = F.when(tp == "", F.lit(0)).otherwise(tp).cast("long")
-    is_caret = req.rlike(caret)
-    is_tilde = req.rlike(tilde)
-    lower = F.when(is_caret, semver_bound(cm, cn, cp)).when(is_tilde, semver_bound(tm, tn, tp))
-    # Upper bounds sit below every pre-release of the excluded version.
-    upper = F.when(
-        is_caret,
-        F.when(cm == 0, semver_floor(cm, cn + 1, F.lit(0))).otherwise(semver_floor(cm + 1, F.lit(0), F.lit(0))),
-    ).when(is_tilde, semver_floor(tm, tn + 1, F.lit(0)))
-    kind = (
-        F.when(req == "", F.lit("newest"))
-        .when(is_caret | is_tilde, F.lit("range"))
-        .otherwise(F.lit("exact"))
-    )
-    return kind, lower, upper
+CARET = r"^\^v?(\d+)\.(\d+)\.(\d+)$"
+TILDE = r"^~v?(\d+)\.(\d+)(?:\.(\d+))?$"
+
+
+def _bounds(want: Column) -> tuple[Column, Column]:
+    """Keys of the least version in a ``^`` or ``~`` range and of the release above it; null for other texts."""
+    part = lambda pattern, i: F.regexp_extract(want, pattern, i)
+    release = lambda *numbers: semver_key(F.concat_ws(".", *numbers))
+    zero = F.lit("0")
+    caret, tilde = want.rlike(CARET), want.rlike(TILDE)
+    major, minor = (F.when(caret, part(CARET, i)).otherwise(part(TILDE, i)) for i in (1, 2))
+    patch = F.when(caret, part(CARET, 3)).otherwise(F.concat(zero, part(TILDE, 3)))
+    by_major = caret & ~major.rlike("^0+$")
+    above = F.when(by_major, release(next_number(major), zero, zero)).otherwise(release(major, next_number(minor), zero))
+    return F.when(caret | tilde, release(major, minor, patch)), F.when(caret | tilde, above)
+
+
+def _count_below(versions: Column, key: Column, or_equal: Column) -> Column:
+    """How many elements of an array sorted by ``key`` are below a key (or equal to it), by binary search."""
+    def halve(range_: Column, _: Column) -> Column:
+        middle = F.shiftright(range_["lo"] + range_["hi"], 1)
+        at = F.get(versions, middle)["key"]
+        below = (at < key) | (or_equal & (at == key))
+        searching = range_["lo"] < range_["hi"]
+        return F.struct(
+            F.when(searching & below, middle + 1).otherwise(range_["lo"]).alias("lo"),
+            F.when(searching & ~below, middle).otherwise(range_["hi"]).alias("hi"),
+        )
+
+    steps = F.sequence(F.lit(0), F.length(F.bin(F.size(versions))))
+    return F.aggregate(steps, F.struct(F.lit(0).alias("lo"), F.size(versions).alias("hi")), halve)["lo"]
 
 
 def resolve_packages(entries: DataFrame, requests: DataFrame) -> DataFrame:
@@ -328,45 +351,44 @@ def resolve_packages(entries: DataFrame, requests: DataFrame) -> DataFrame:
     ``entries`` are index entries of each repository's current fetch with the
     fetch ``url``, deprecated ones included. '' picks the newest release,
     exact text picks that entry, ``^`` and ``~`` ranges the newest match,
-    anything else the newest entry of equal version. Relative URLs resolve
+    anything else the newest entry of equal version. A pre-release sorts below its
+    release, so a range holds those of the release that ends it. Relative URLs resolve
     against the index URL's directory. Status is ok, not_found or no_urls.
+
+    Each chart is one row with its versions in order, in which a request's version is
+    found by binary search; no request meets all versions of its chart.
     """
-    package = [*REPO, "name", "want"]
-    asked = requests.select("request_id", *REPO, "name", F.trim(F.coalesce(F.col("version"), F.lit(""))).alias("want"))
-    kind, lower, upper = _constraint_bounds(F.col("want"))
+    chart = [*REPO, "name"]
+    asked = requests.select("request_id", *chart, F.trim(F.coalesce(F.col("version"), F.lit(""))).alias("want"))
+    offered = entries.select(
+        *chart, "version", "pos", semver_key("version").alias("key"),
+        F.struct("version", F.get("urls", F.lit(0)).alias("first_url"), F.col("url").alias("index_url")).alias("entry"),
+    )
+    # Of equal versions, the first in the index stands last.
+    version = F.struct("key", (-F.col("pos")).alias("place"), "entry")
+    charts = offered.where("key is not null").groupBy(*chart).agg(
+        F.sort_array(F.collect_list(version)).alias("versions"),
+        F.max_by("entry", F.when(F.col("key.is_release") == 1, F.struct("key", -F.col("pos")))).alias("newest"),
+    )
+    same_text = offered.groupBy(*chart, F.col("version").alias("want")).agg(F.min_by("entry", "pos").alias("named"))
+    lower, upper = _bounds(F.col("want"))
     # Many requests ask for the same package: each is resolved once.
-    req = asked.select(*package).distinct().select("*", kind.alias("kind"), lower.alias("lo"), upper.alias("hi"), semver_key("want").alias("wkey"))
-    cand = entries.select(
-        *REPO,
-        "name",
-        "pos",
-        "version",
-        "urls",
-        F.col("url").alias("index_url"),
-        semver_key("version").alias("key"),
+    wanted = asked.select(*chart, "want").distinct().join(same_text, [*chart, "want"], "left").join(charts, chart, "left")
+    wanted = wanted.withColumn("lower", lower).withColumn("key", F.coalesce(upper, semver_key("want")))
+    last = _count_below(F.col("versions"), F.col("key"), F.col("lower").isNull()) - 1
+    found = wanted.withColumn("last", F.when(F.col("key").isNotNull() & F.col("versions").isNotNull(), last)).withColumn(
+        "near", F.when(F.col("last") >= 0, F.get("versions", "last"))
     )
-    j = req.join(cand, REPO + ["name"])
-    ok_newest = (F.col("kind") == "newest") & (F.col("key")["is_release"] == 1)
-    ok_exact_text = (F.col("kind") == "exact") & (F.col("version") == F.col("want"))
-    ok_range = (F.col("kind") == "range") & (F.col("key") >= F.col("lo")) & (F.col("key") < F.col("hi"))
-    ok_equal = (F.col("kind") == "exact") & F.col("wkey").isNotNull() & (F.col("key") == F.col("wkey"))
-    # Preference: exact text beats an equal version; then the newest key; then index order.
-    tier = F.when(ok_exact_text, 2).when(ok_newest | ok_range | ok_equal, 1)
-    m = j.withColumn("_tier", tier).where(F.col("_tier").isNotNull())
-    w = Window.partitionBy(*package).orderBy(
-        F.col("_tier").desc(), F.col("key").desc_nulls_last(), F.col("pos").asc()
+    fits = F.col("near.key") >= F.coalesce("lower", "key")
+    entry = F.when(F.col("want") == "", F.col("newest")).otherwise(
+        F.coalesce(F.when(F.col("lower").isNull(), F.col("named")), F.when(fits, F.col("near.entry")))
     )
-    best = m.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    out = asked.join(best.select(*package, "version", "urls", "index_url"), package, "left")
-    first_url = F.get(F.col("urls"), 0)
+    out = asked.join(found.select(*chart, "want", entry.alias("entry")), [*chart, "want"], "left")
     return out.select(
         "request_id",
-        F.when(F.col("version").isNull() & F.col("urls").isNull(), F.lit("not_found"))
-        .when(first_url.isNull(), F.lit("no_urls"))
-        .otherwise(F.lit("ok"))
-        .alias("status"),
-        "version",
-        resolve_against_directory(first_url, F.col("index_url")).alias("url"),
+        F.when(F.col("entry").isNull(), "not_found").when(F.col("entry.first_url").isNull(), "no_urls").otherwise("ok").alias("status"),
+        "entry.version",
+        resolve_against_directory(F.col("entry.first_url"), F.col("entry.index_url")).alias("url"),
     )
 
 

@@ -248,6 +248,22 @@ def rollback_targets(releases: DataFrame) -> DataFrame:
     )
 
 
+def rollback_history(releases: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each release, the ``revisions`` it was rolled back to in order of the
+    requests, their number, and how many requests were ``rejected`` because they name
+    no revision or one that isn't in its history."""
+    asked = requests.where(F.lower("action") == "rollback").select(*REVISION, "requested_at", "request_id")
+    known = releases.select(*REVISION).distinct().withColumn("known", F.lit(True))
+    told = asked.join(known, REVISION, "left").groupBy(*RELEASE).agg(
+        F.sort_array(F.collect_list(F.when(F.col("known"), F.struct("requested_at", "request_id", "revision")))).alias("done"),
+        F.count_if(F.col("known").isNull()).alias("rejected"),
+    )
+    revisions = F.coalesce(F.transform("done", lambda r: r["revision"]), F.array().cast("array<int>"))
+    return known.select(*RELEASE).distinct().join(told, RELEASE, "left").select(
+        *RELEASE, F.size(revisions).cast("long").alias("rollbacks"), revisions.alias("revisions"), F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected")
+    )
+
+
 def summarize_tests(log: DataFrame) -> DataFrame:
     """Release-test messages per release and status, joined in arrival order."""
     tests = log.where((F.col("source") == "test") & F.col("status").isNotNull())

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.functions.late_columns import rows_near
 from chartlake.functions.urls import join_to_repo, trimmed
 from chartlake.operators.catalog import CHART, REPO, build_charts
 from chartlake.sources.archives import extract_package_files
@@ -146,6 +147,36 @@ def attach_icons(charts: DataFrame, asset_fetches: DataFrame) -> DataFrame:
     )
 
 
+def asset_failures(charts: DataFrame, asset_fetches: DataFrame, extracted: DataFrame | None = None) -> DataFrame:
+    """Icons and package archives of ``charts`` whose last download failed or can't be used.
+
+    An icon's downloads are those of its own repository, an archive's those of its URL.
+    A later failure counts even after a good download. Downloads are chosen by their
+    narrow columns; only the last archives are opened, unless ``extracted`` holds the
+    results of :func:`chartlake.sources.archives.extract_package_files` already."""
+    newest = F.struct("fetched_at", "fetch_id")
+    image = icon_test(F.col("content"), F.col("content_type")).alias("usable")
+    icons = asset_fetches.where("asset = 'icon'").select(*REPO, F.col("url").alias("icon"), "fetched_at", "fetch_id", "http_status", image)
+    icons = icons.groupBy(*REPO, "icon").agg(F.max_by(F.struct("http_status", "usable"), newest).alias("f"))
+    of_icons = charts.where("icon != ''").join(icons, [*REPO, "icon"]).select(
+        *REPO, "chart_id", F.lit("icon").alias("asset"), F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("version"),
+        F.col("icon").alias("url"), "f.http_status", "f.usable",
+    )
+    versions = version_urls(charts).where("url is not null")
+    archives = asset_fetches.where("asset = 'archive'")
+    last = archives.select("url", "fetched_at", "fetch_id", "http_status").join(versions.select("url").distinct(), "url", "left_semi").groupBy("url").agg(
+        F.max_by(F.struct("fetch_id", "http_status"), newest).alias("f")
+    ).select("url", "f.*")
+    if extracted is None:
+        extracted = extract_package_files(rows_near(archives, last.where("http_status = 200"), ["fetch_id"]))
+    opened = extracted.select("fetch_id", F.col("error").isNull().alias("usable"))
+    of_archives = versions.join(last.join(opened, "fetch_id", "left"), "url").select(
+        *REPO, "chart_id", F.lit("archive").alias("asset"), "pos", "version", "url", "http_status", "usable"
+    )
+    reason = F.when(~F.col("http_status").eqNullSafe(200), "http_error").when(~F.coalesce("usable", F.lit(False)), "bad_content")
+    return of_icons.unionByName(of_archives).withColumn("reason", reason).where("reason is not null").drop("usable")
+
+
 def record_sync(repos: DataFrame, synced: DataFrame, now: Column | None = None) -> DataFrame:
     """Inserts missing repositories; synced ones get the new checksum and ``now``."""
     now = F.current_timestamp() if now is None else now
@@ -185,11 +216,12 @@ def sync_catalog(
     files: DataFrame | None = None,
     now: Column | None = None,
     icons: DataFrame | None = None,
+    failures: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The whole idempotent sync of every declared repository.
 
-    Returns the next ``charts``, ``repos``, ``files`` and ``icons`` tables and a
-    per-repository ``report``. A repository is re-parsed only when its current
+    Returns the next ``charts``, ``repos``, ``files`` and ``icons`` tables, the
+    ``failures`` of their downloads and a per-repository ``report``. A repository is re-parsed only when its current
     index is reachable and its checksum changed; a bad or empty index leaves
     it untouched (and reported); undeclared repositories keep their charts.
     The checksum is recorded only for repositories whose charts were replaced.
@@ -253,7 +285,8 @@ def sync_catalog(
     next_repos = record_sync(stored_repos, synced, now)
     wanted = version_urls(fresh).select("url").where(F.col("url").isNotNull()).distinct()
     archives = asset_fetches.join(wanted, "url", "left_semi")
-    fresh_files = merge_files(None, extract_package_files(archives), fresh)
+    extracted = materialize(extract_package_files(archives), "sync-packages")
+    fresh_files = merge_files(None, extracted, fresh)
     if files is None:
         next_files = fresh_files
     else:
@@ -264,7 +297,9 @@ def sync_catalog(
         *CHART, "chart_id", "icon_content_type", "raw_icon"
     )
     next_icons = fresh_icons if icons is None else icons.join(synced.select(*REPO), REPO, "left_anti").unionByName(fresh_icons)
+    fresh_failures = asset_failures(fresh, asset_fetches, extracted)
     return {
+        "failures": fresh_failures if failures is None else failures.join(synced.select(*REPO), REPO, "left_anti").unionByName(fresh_failures),
         "charts": next_charts,
         "repos": next_repos,
         "files": next_files,

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.operators import catalog as C
-from chartlake.sources import indexes
+from chartlake.session import scratch_path
+from chartlake.sources import api_export, indexes
 from chartlake.sources.tables import Tables
 
 
@@ -110,6 +111,21 @@ SELECT l.chart_id, l.position, n.total_pages, s.latest_version, s.app_version, s
 FROM l, n, s WHERE s.chart_id = l.chart_id AND l.position BETWEEN 1 AND 24
 """
 
+CATALOG_API_EXPORT_SQL = """
+WITH v AS (
+  SELECT chart_id, u.v AS v, row_number() OVER (PARTITION BY chart_id, u.v.version ORDER BY u.pos) AS copy
+  FROM catalog_charts, unnest(versions) WITH ORDINALITY AS u(v, pos)
+)
+SELECT '/v1/charts/' || chart_id AS path, chart_id AS id, 'chart' AS type, 'latestChartVersion' AS relationship,
+       '/v1/charts/' || chart_id || '/versions/' || versions[1].version AS related_path, versions[1].app_version AS app_version,
+       versions[1].digest AS digest, '/v1/assets/' || chart_id || '/versions/' || versions[1].version || '/README.md' AS readme_path
+FROM catalog_charts
+UNION ALL
+SELECT '/v1/charts/' || chart_id || '/versions/' || v.version, chart_id || '-' || v.version, 'chartVersion', 'chart', '/v1/charts/' || chart_id,
+       v.app_version, v.digest, '/v1/assets/' || chart_id || '/versions/' || v.version || '/README.md'
+FROM v WHERE copy = 1
+"""
+
 
 def catalog_charts(t: Tables) -> DataFrame:
     """The stored catalog: one row per chart key (the table holds no repeated rows)."""
@@ -219,7 +235,7 @@ def catalog_listing_page(
 ) -> DataFrame:
     charts = catalog_charts(Tables(spark, base))
     paged = C.paginate(C.list_charts(charts, repo), page, size)
-    return paged.join(C.chart_summaries(charts), "chart_id").select(
+    return C.page_of(charts, paged).select(
         "chart_id", "position", F.col("total_pages").cast("int"), "latest_version", "app_version",
         "short_description", "icon_path",
     )
@@ -228,14 +244,9 @@ def catalog_listing_page(
 def catalog_search_page(
     spark: SparkSession, base: str, pattern: str = "gateway", page: int = 1, size: int = 24
 ) -> DataFrame:
-    from chartlake.functions.ordering import with_positions
-
     charts = catalog_charts(Tables(spark, base))
-    found = with_positions(
-        C.search_charts(charts, pattern), [F.col(c) for c in ("name", "repo_namespace", "repo_name", "chart_id")]
-    )
-    paged = C.paginate(found, page, size)
-    return paged.join(C.chart_summaries(charts), "chart_id").select(
+    paged = C.paginate(C.positioned(C.search_charts(charts, pattern)), page, size)
+    return C.page_of(charts, paged).select(
         "chart_id", "position", F.col("total_pages").cast("int"), "latest_version", "short_description"
     )
 
@@ -249,3 +260,10 @@ def export_documents(spark: SparkSession, base: str, kind: str = "chart") -> Dat
 def repo_mirror_groups(spark: SparkSession, base: str) -> DataFrame:
     """Charts published identically by several repositories (exact mirrors)."""
     return C.mirror_groups(catalog_charts(Tables(spark, base)))
+
+
+def catalog_api_export(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Writes the catalog as API documents under ``target`` (a new folder, by default in
+    the shared checkpoint folder), where :func:`api_export.find_document` finds them by path."""
+    docs = api_export.catalog_documents(catalog_charts(Tables(spark, base)))
+    return api_export.write_documents(docs, target or scratch_path(spark, "catalog-api"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.operators import publishers as P
 from chartlake.operators import releases as R
 from chartlake.plans.catalog import catalog_charts
 from chartlake.session import materialize, write_table
+from chartlake.sources.indexes import current_entries
 from chartlake.sources.tables import Tables
 
 
@@ -105,6 +107,37 @@ LEFT JOIN h ON h.cluster = c.cluster AND h.namespace = c.namespace AND h.release
             AND h.revision = coalesce(c.want_rev, c.head)
 """
 
+ROLLBACK_HISTORY_SQL = """
+WITH known AS (SELECT DISTINCT cluster, namespace, release_name, revision FROM release_revisions),
+asked AS (
+  SELECT q.*, k.revision IS NOT NULL AS done FROM change_requests q
+  LEFT JOIN known k USING (cluster, namespace, release_name, revision) WHERE lower(action) = 'rollback'
+)
+SELECT r.cluster, r.namespace, r.release_name, count(*) FILTER (done) AS rollbacks,
+       coalesce(list(a.revision ORDER BY requested_at, request_id) FILTER (done), []) AS revisions, count(*) FILTER (NOT done) AS rejected
+FROM (SELECT DISTINCT cluster, namespace, release_name FROM known) r LEFT JOIN asked a USING (cluster, namespace, release_name)
+GROUP BY r.cluster, r.namespace, r.release_name
+"""
+
+LISTED_SQL = f"""
+SELECT cluster, namespace, release_name, chart_name, chart_version, app_version FROM ({RELEASE_HISTORY_SQL}) h
+WHERE status IN ('DEPLOYED', 'FAILED')
+QUALIFY row_number() OVER (PARTITION BY cluster, namespace, release_name ORDER BY revision DESC) = 1
+"""
+
+REPO_REMOVAL_IMPACT_SQL = f"""
+WITH offered AS (SELECT repo_namespace, repo_name, name, unnest(versions) AS v FROM catalog_charts),
+pairs AS (
+  SELECT DISTINCT l.cluster, l.namespace, l.release_name, o.repo_namespace, o.repo_name
+  FROM ({LISTED_SQL}) l JOIN offered o ON o.name = l.chart_name AND o.v.version = l.chart_version AND o.v.app_version = l.app_version
+),
+counted AS (SELECT *, count(*) OVER (PARTITION BY cluster, namespace, release_name) AS publishers FROM pairs)
+SELECT r.repo_namespace, r.repo_name, count(c.publishers) AS releases, count(*) FILTER (c.publishers = 1) AS sole_source
+FROM (SELECT repo_namespace, repo_name FROM catalog_charts UNION SELECT repo_namespace, repo_name FROM catalog_repos) r
+LEFT JOIN counted c ON c.repo_namespace = r.repo_namespace AND c.repo_name = r.repo_name
+GROUP BY r.repo_namespace, r.repo_name
+"""
+
 
 def release_history(t: Tables) -> DataFrame:
     """Typed, de-duplicated release history with normalised status."""
@@ -223,3 +256,22 @@ def stale_installs_by_age(spark: SparkSession, base: str) -> DataFrame:
         "update_kind", "latest_created", "updated_at",
         F.floor((F.unix_micros("updated_at") - F.unix_micros("latest_created")) / F.lit(86_400_000_000)).cast("long").alias("days_available"),
     )
+
+
+def release_rollback_history(spark: SparkSession, base: str) -> DataFrame:
+    """How often each release was rolled back, and to which revisions."""
+    t = Tables(spark, base)
+    return R.rollback_history(t.release_revisions, t.change_requests)
+
+
+def repo_removal_impact(spark: SparkSession, base: str) -> DataFrame:
+    """How many installed releases each repository publishes, and how many would lose their only source."""
+    t = Tables(spark, base)
+    return P.removal_impact(listed_releases(t), catalog_charts(t), t.catalog_repos)
+
+
+def deprecated_installs(spark: SparkSession, base: str) -> DataFrame:
+    """Installed releases and whether all repositories that publish their version have deprecated the chart."""
+    t = Tables(spark, base)
+    found = P.deprecated_installs(listed_releases(t), materialize(current_entries(t.index_fetches), "index-entries"))
+    return found.select(*R.RELEASE, "chart_name", "chart_version", "publishers", "deprecated_in", "deprecated")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.operators import availability as V
 from chartlake.operators import releases as R
 from chartlake.operators import resources as K
 from chartlake.sources.manifests import manifest_objects as parse_manifests
@@ -37,6 +38,29 @@ SELECT cluster, kind, namespace, name,
 FROM live WHERE kind IN ('Deployment', 'StatefulSet', 'DaemonSet')
 """
 
+WORKLOAD_AVAILABILITY_SQL = """
+WITH e AS (
+  SELECT DISTINCT ON (seq) cluster, api_version, kind, coalesce(namespace, '') AS namespace, name, seq, received_at, event_type,
+    object->>'$.status.replicas' AS replicas, object->>'$.status.availableReplicas' AS available, object->>'$.status.readyReplicas' AS ready_replicas,
+    object->>'$.status.currentNumberScheduled' AS scheduled, object->>'$.status.numberReady' AS number_ready
+  FROM watch_events WHERE kind IN ('Deployment', 'StatefulSet', 'DaemonSet')
+),
+s AS (
+  SELECT *, CASE WHEN event_type = 'DELETED' THEN 'gone'
+    WHEN CASE kind WHEN 'Deployment' THEN available IS NOT DISTINCT FROM replicas WHEN 'StatefulSet' THEN ready_replicas IS NOT DISTINCT FROM replicas
+                   ELSE number_ready IS NOT DISTINCT FROM scheduled END THEN 'ready' ELSE 'down' END AS state
+  FROM e
+),
+t AS (
+  SELECT *, greatest(epoch_us(coalesce(lead(received_at) OVER w, (SELECT max(received_at) FROM watch_events))) - epoch_us(received_at), 0) AS lasts,
+         state = 'down' AND lag(state) OVER w IS DISTINCT FROM 'down' AS began
+  FROM s WINDOW w AS (PARTITION BY cluster, api_version, kind, namespace, name ORDER BY seq)
+)
+SELECT cluster, api_version, kind, namespace, name, coalesce(sum(lasts) FILTER (state <> 'gone'), 0) / 1e6 AS observed_seconds,
+       coalesce(sum(lasts) FILTER (state = 'ready'), 0) / 1e6 AS ready_seconds, count(*) FILTER (began) AS outages
+FROM t GROUP BY ALL
+"""
+
 
 SERVICE_SUMMARY_SQL = f"""
 WITH live AS ({LIVE_RESOURCES_SQL}),
@@ -215,3 +239,10 @@ def repo_changes(spark: SparkSession, base: str) -> DataFrame:
 
     run = scratch_path(spark, "repo-changes")
     return run_repo_changes(spark, table_path(base, "watch_events"), f"{run}/actions", f"{run}/checkpoint")
+
+
+def workload_availability(spark: SparkSession, base: str, block: int = 100_000) -> DataFrame:
+    """How long every workload was observed and ready, and how often it went down."""
+    events = Tables(spark, base).watch_events
+    end = F.lit(events.agg(F.max("received_at")).first()[0]).cast("timestamp")
+    return V.availability(V.workload_states(events), end, block=block)

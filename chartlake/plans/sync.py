@@ -230,3 +230,9 @@ def continuous_sync(spark: SparkSession, base: str, target: str | None = None) -
     )
     q.awaitTermination()
     return catalog_summary(spark, f"{run}/catalog")
+
+
+def asset_failures(spark: SparkSession, base: str) -> DataFrame:
+    """Icons and package archives of the catalog whose last download failed or can't be used."""
+    t = Tables(spark, base)
+    return S.asset_failures(catalog_charts(t), t.asset_fetches)

@@ -35,6 +35,7 @@ TABLE_SCHEMAS = {"charts": SCHEMAS["catalog_charts"], "repos": SCHEMAS["catalog_
 #: Tables that only the sync jobs write.
 SYNC_SCHEMAS = {
     "icons": "repo_namespace string, repo_name string, name string, chart_id string, icon_content_type string, raw_icon binary",
+    "failures": "repo_namespace string, repo_name string, chart_id string, asset string, pos int, version string, url string, http_status int, reason string",
     "actions": "repo_namespace string, repo_name string, action string, seq long",
 }
 

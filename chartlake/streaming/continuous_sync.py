@@ -55,13 +55,14 @@ def apply_batch(
     due = materialize(due_actions(actions, applied), "due-actions")
     to_sync = repo_specs.join(due.where("action = 'sync'").select(*REPO), REPO, "left_semi")
     to_delete = due.where("action = 'cleanup'").select(*REPO)
-    out = S.sync_catalog(to_sync, index_fetches, asset_fetches, charts, repos, stored("files"), icons=stored("icons"))
+    out = S.sync_catalog(to_sync, index_fetches, asset_fetches, charts, repos, stored("files"), None, stored("icons"), stored("failures"))
     charts, repos, files = S.delete_repos(out["charts"], out["repos"], out["files"], to_delete)
     catalog_store.write_snapshot(
         spark,
         catalog_root,
         {
             "charts": charts, "repos": repos, "files": files, "icons": out["icons"].join(to_delete, REPO, "left_anti"),
+            "failures": out["failures"].join(to_delete, REPO, "left_anti"),
             "report": out["report"], "actions": applied.join(due, REPO, "left_anti").unionByName(due),
         },
         name=name,

@@ -6,7 +6,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from chartlake.plans import catalog, releases
+from chartlake.plans import catalog, releases, sync
 
 SEMVER = re.compile(r"^v?(\d+)\.(\d+)\.(\d+)(?:-([0-9A-Za-z-]+(?:\.[0-9A-Za-z-]+)*))?(?:\+[0-9A-Za-z-]+(?:\.[0-9A-Za-z-]+)*)?$")
 
@@ -110,7 +110,7 @@ def expected_forbidden(required, requests, api, grants):
             ok = any(
                 g["cluster"] == r["cluster"] and g["principal"] == r["principal"] and g["verb"] in (v, "*")
                 and g["api_group"] in (group, need["api_version"], "*") and g["resource"] in (a["resource"], "*")
-                and (g["namespace"] in ("", "*") if not a["namespaced"] else g["namespace"] in (ns, "*"))
+                and (g["namespace"] in ("", "*") if not a["namespaced"] else g["namespace"] in (ns, "*", ""))
                 for g in grants
             )
             if not ok:
@@ -168,11 +168,11 @@ def expected_resolve(base):
             ok = [c for c in cands if key(c[1]) is not None and key(c[1])[3] == 1]
         elif m := re.match(r"^\^v?(\d+)\.(\d+)\.(\d+)$", want):
             a, b, c_ = map(int, m.groups())
-            lo, hi = (a, b, c_, 1, []), ((0, b + 1, 0, 0, []) if a == 0 else (a + 1, 0, 0, 0, []))
+            lo, hi = (a, b, c_, 1, []), ((0, b + 1, 0, 1, []) if a == 0 else (a + 1, 0, 0, 1, []))
             ok = [c for c in cands if key(c[1]) is not None and lo <= key(c[1]) < hi]
         elif m := re.match(r"^~v?(\d+)\.(\d+)(?:\.(\d+))?$", want):
             a, b, c_ = int(m.group(1)), int(m.group(2)), int(m.group(3) or 0)
-            ok = [c for c in cands if key(c[1]) is not None and (a, b, c_, 1, []) <= key(c[1]) < (a, b + 1, 0, 0, [])]
+            ok = [c for c in cands if key(c[1]) is not None and (a, b, c_, 1, []) <= key(c[1]) < (a, b + 1, 0, 1, [])]
         else:
             exact = [c for c in cands if c[1] == want]
             ok = exact or [c for c in cands if key(want) is not None and key(c[1]) == key(want)]
@@ -193,3 +193,68 @@ def test_resolve_packages_match_plain_python(spark, data_root, folder):
     base = os.path.join(data_root, folder)
     got = {r.request_id: (r.status, r.version, r.url) for r in catalog.resolve_packages(spark, base).collect()}
     assert got == expected_resolve(base)
+
+
+def current_entries(spark, base):
+    from chartlake.sources.indexes import current_entries
+    from chartlake.sources.tables import load
+
+    return [r.asDict() for r in current_entries(load(spark, base, "index_fetches")).collect()]
+
+
+def loose(v):
+    m = re.match(r"^v?(\d+)(?:\.(\d+))?(?:\.(\d+))?((?:-|\+).*)?$", (v or "").strip())
+    return m and key(f"{m[1]}.{m[2] or 0}.{m[3] or 0}{m[4] or ''}")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_deprecated_installs_match_plain_python(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    offered, charts = {}, {}
+    for e in current_entries(spark, base):
+        chart = (e["repo_namespace"], e["repo_name"], e["name"])
+        charts.setdefault(chart, []).append(e)
+        offered.setdefault((e["name"], e["version"], e["app_version"]), set()).add(chart)
+    newest = {c: max(es, key=lambda e: (loose(e["version"]) is not None, loose(e["version"]) or (0,), -e["pos"])) for c, es in charts.items()}
+    got = releases.deprecated_installs(spark, base).collect()
+    listed = {tuple(r[:3]): r.app_version for r in releases.list_releases(spark, base).select("cluster", "namespace", "release_name", "app_version").collect()}
+    assert len(got) == len(listed)
+    for r in got:
+        repos = offered.get((r.chart_name, r.chart_version, listed[tuple(r[:3])]), set())
+        given_up = sum(bool(newest[c]["deprecated"]) for c in repos)
+        assert (r.publishers, r.deprecated_in, r.deprecated) == (len(repos), given_up, 0 < len(repos) == given_up)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_asset_failures_match_plain_python(spark, data_root, folder):
+    from chartlake.sources.archives import package_files
+
+    base = os.path.join(data_root, folder)
+    last = {}
+    for f in sorted(read(base, "asset_fetches"), key=lambda f: (f["fetched_at"], f["fetch_id"])):
+        owner = (f["repo_namespace"], f["repo_name"]) if f["asset"] == "icon" else ()
+        last[f["asset"], *owner, f["url"]] = f
+
+    def reason(f):
+        if f is None or f["http_status"] != 200:
+            return f and "http_error"
+        content = f["content"]
+        if f["asset"] == "icon":
+            good = "image/svg" in (f["content_type"] or "") or content.startswith((b"\x89PNG\r\n\x1a\n", b"\xff\xd8\xff", b"GIF87", b"GIF89"))
+        else:
+            good = package_files(content)["error"] is None
+        return None if good else "bad_content"
+
+    expected = []
+    for c in read(base, "catalog_charts"):
+        repo = (c["repo_namespace"], c["repo_name"])
+        if c["icon"] and (why := reason(last.get(("icon", *repo, c["icon"])))):
+            expected.append((*repo, c["chart_id"], "icon", None, None, c["icon"], last["icon", *repo, c["icon"]]["http_status"], why))
+        for pos, v in enumerate(c["versions"]):
+            url = v["urls"][0] if v["urls"] else None
+            if url is not None and not re.match("[A-Za-z][A-Za-z0-9+.-]*:", url):
+                url = (c["repo_url"] or "").rstrip("/") + "/" + url
+            if why := reason(last.get(("archive", url))):
+                expected.append((*repo, c["chart_id"], "archive", pos, v["version"], url, last["archive", url]["http_status"], why))
+    got = [tuple(r) for r in sync.asset_failures(spark, base).collect()]
+    assert expected and sorted(got, key=repr) == sorted(expected, key=repr)

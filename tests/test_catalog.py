@@ -102,16 +102,23 @@ def test_resolve_packages_rules(spark):
         ("ns", "r", "app", 1, "1.4.0", ["https://cdn.example/a-1.4.0.tgz"], base),
         ("ns", "r", "app", 2, "2.0.0-rc.1", ["/abs/a-2.0.0-rc.1.tgz"], base),
         ("ns", "r", "app", 3, "1.4.5", [], base),
+        ("ns", "r", "old", 0, "0.3.0-a", ["a"], base),
+        ("ns", "r", "old", 1, "odd text", ["b"], base),
     ])
     req = spark.createDataFrame(
         [(1, "ns", "r", "app", ""), (2, "ns", "r", "app", "^1.2.0"), (3, "ns", "r", "app", "~1.2"),
          (4, "ns", "r", "app", "1.2.3"), (5, "ns", "r", "app", "3.0.0"), (6, "ns", "r", "app", "2.0.0-rc.1"),
-         (7, "ns", "r", "nope", "")],
+         (7, "ns", "r", "nope", ""), (8, "ns", "r", "app", "^1.2.9"), (9, "ns", "r", "app", "1.2.3+other"), (10, "ns", "r", "app", "^2.0.0"),
+         (11, "ns", "r", "old", ""), (12, "ns", "r", "old", "~0.3"), (13, "ns", "r", "old", "odd text")],
         "request_id long, repo_namespace string, repo_name string, name string, version string",
     )
     got = {r.request_id: (r.status, r.version, r.url) for r in C.resolve_packages(e, req).collect()}
     assert got[1] == ("no_urls", "1.4.5", None)
-    assert got[2] == ("no_urls", "1.4.5", None)
+    # A pre-release is below its release, so the range up to 2.0.0 holds it.
+    assert got[2] == got[8] == ("ok", "2.0.0-rc.1", "https://h.example/abs/a-2.0.0-rc.1.tgz")
+    assert got[9][:2] == ("ok", "1.2.3")
+    assert got[10] == got[11] == got[12] == ("not_found", None, None)
+    assert got[13][:2] == ("ok", "odd text")
     assert got[3] == ("ok", "1.2.3", "https://h.example/repo/files/a-1.2.3.tgz")
     assert got[4] == ("ok", "1.2.3", "https://h.example/repo/files/a-1.2.3.tgz")
     assert got[5] == ("not_found", None, None)

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from chartlake.functions.semver import semver_key
+from chartlake.functions.semver import next_number, semver_key
 
 
 def ordered(spark, versions, loose=False):
@@ -36,3 +36,12 @@ def test_strict_rejects_two_parts_loose_accepts(spark):
 def test_null_version_gives_null_key(spark):
     df = spark.createDataFrame([(None,)], "v string")
     assert df.select(semver_key(F.col("v")).isNull()).first()[0] is True
+
+
+def test_numbers_of_any_length(spark):
+    long = "9" * 45
+    vs = [f"1.{long}.0", f"1.1{'0' * 45}.0", f"2.0.0-{long}", f"2.0.0-1{'0' * 45}", "2.0.0"]
+    assert ordered(spark, vs[::-1]) == vs
+    assert ordered(spark, ["1.002.0", "1.1.0", "1.0.0"]) == ["1.0.0", "1.1.0", "1.002.0"]
+    df = spark.createDataFrame([("0",), ("9",), ("1099",), (long,), ("41",)], "v string")
+    assert [int(r[0]) for r in df.select(next_number(F.col("v"))).collect()] == [1, 10, 1100, 10**45, 42]
