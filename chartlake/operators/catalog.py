@@ -7,6 +7,8 @@ Charts are rows shaped like the stored catalog: one per (repo, name) with a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -329,22 +331,36 @@ def _bounds(want: Column) -> tuple[Column, Column]:
     return F.when(caret | tilde, release(major, minor, patch)), F.when(caret | tilde, above)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _count_below(versions: Column, key: Column, or_equal: Column) -> Column:
     """How many elements of an array sorted by ``key`` are below a key (or equal to it), by binary search."""
     def halve(range_: Column, _: Column) -> Column:
         middle = F.shiftright(range_["lo"] + range_["hi"], 1)
         at = F.get(versions, middle)["key"]
-        below = (at < key) | (or_equal & (at == key))
-        searching = range_["lo"] < range_["hi"]
-        return F.struct(
-            F.when(searching & below, middle + 1).otherwise(range_["lo"]).alias("lo"),
-            F.when(searching & ~below, middle).otherwise(range_["hi"]).alias("hi"),
-        )
+        step = lambda below: F.when(range_["lo"] >= range_["hi"], range_).when(
+            below, F.struct((middle + 1).alias("lo"), range_["hi"].alias("hi"))
+        ).otherwise(F.struct(range_["lo"].alias("lo"), middle.alias("hi")))
+        return step((at < key) | (or_equal & (at == key)))
 
     steps = F.sequence(F.lit(0), F.length(F.bin(F.size(versions))))
     return F.aggregate(steps, F.struct(F.lit(0).alias("lo"), F.size(versions).alias("hi")), halve)["lo"]
 
 
+def _find_version(versions: Column, want: Column) -> Column:
+    """The newest of the sorted versions that a range holds or that equals a version."""
+    lower, upper = _bounds(want)
+
+    def search(ask: Column) -> Column:
+        last = F.get(versions, _count_below(versions, ask["key"], ask["lower"].isNull()) - 1)
+        return _let(last, lambda near: F.when(near["key"] >= F.coalesce(ask["lower"], ask["key"]), near["entry"]))
+
+    return _let(F.struct(lower.alias("lower"), F.coalesce(upper, semver_key(want)).alias("key")), search)
+
+
 def resolve_packages(entries: DataFrame, requests: DataFrame) -> DataFrame:
     """Download URL for each ``(request_id, repo_namespace, repo_name, name, version)``.
 
@@ -371,19 +387,15 @@ def resolve_packages(entries: DataFrame, requests: DataFrame) -> DataFrame:
         F.max_by("entry", F.when(F.col("key.is_release") == 1, F.struct("key", -F.col("pos")))).alias("newest"),
     )
     same_text = offered.groupBy(*chart, F.col("version").alias("want")).agg(F.min_by("entry", "pos").alias("named"))
-    lower, upper = _bounds(F.col("want"))
     # Many requests ask for the same package: each is resolved once.
     wanted = asked.select(*chart, "want").distinct().join(same_text, [*chart, "want"], "left").join(charts, chart, "left")
-    wanted = wanted.withColumn("lower", lower).withColumn("key", F.coalesce(upper, semver_key("want")))
-    last = _count_below(F.col("versions"), F.col("key"), F.col("lower").isNull()) - 1
-    found = wanted.withColumn("last", F.when(F.col("key").isNotNull() & F.col("versions").isNotNull(), last)).withColumn(
-        "near", F.when(F.col("last") >= 0, F.get("versions", "last"))
-    )
-    fits = F.col("near.key") >= F.coalesce("lower", "key")
+    is_range = F.col("want").rlike(CARET) | F.col("want").rlike(TILDE)
     entry = F.when(F.col("want") == "", F.col("newest")).otherwise(
-        F.coalesce(F.when(F.col("lower").isNull(), F.col("named")), F.when(fits, F.col("near.entry")))
+        F.coalesce(F.when(~is_range, F.col("named")), _find_version(F.col("versions"), F.col("want")))
     )
-    out = asked.join(found.select(*chart, "want", entry.alias("entry")), [*chart, "want"], "left")
+    # Kept apart from what is read from it, so that the search isn't repeated for each of those columns.
+    found = wanted.select(*chart, "want", F.explode(F.array(entry)).alias("entry"))
+    out = asked.join(found, [*chart, "want"], "left")
     return out.select(
         "request_id",
         F.when(F.col("entry").isNull(), "not_found").when(F.col("entry.first_url").isNull(), "no_urls").otherwise("ok").alias("status"),

@@ -2,9 +2,9 @@
 
 Documents are ``(doc_id, text)`` rows of JSON. Flattening turns each into
 ``value_nodes`` rows (path, type, scalar JSON, ordinal), on which lookups,
-pruning and fleet roll-ups are plain joins and aggregations. Order-dependent
-work on a single document (applying edits, structural diff, three-way merge,
-schema checks) runs in vectorised Python UDFs, one document per call.
+pruning, differences, form parameters and fleet roll-ups are plain joins and
+aggregations. Order-dependent work on a single document (applying edits, replaying
+changes, schema checks) runs in vectorised Python UDFs, one document per call.
 """
 
 from __future__ import annotations
@@ -12,18 +12,19 @@ from __future__ import annotations
 
 import pandas as pd
 import yaml
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from chartlake.functions import valuetree as vt
 from chartlake.functions.partitioning import spread
+from chartlake.session import materialize
 
 NODES = "array<struct<path:array<string>,type:string,value_json:string,ordinal:int>>"
-OPS = "array<struct<op:string,path:array<string>,value_json:string>>"
+WHOLE_NODES = "array<struct<path:array<string>,way:string,type:string,text:string,same:string>>"
 FORM = (
-    "array<struct<path:string,parent:string,type:string,title:string,value_json:string,hidden:boolean,"
-    "slider_value:double>>"
+    "array<struct<path:array<string>,type:string,title:string,default_json:string,slider_min:double,hidden:boolean,"
+    "hidden_path:array<string>,hidden_value:string>>"
 )
 VIOLATIONS = "array<struct<path:array<string>,keyword:string,message:string>>"
 
@@ -101,45 +102,34 @@ def __apply_udf_impl(text: pd.Series, edits: pd.Series) -> pd.Series:
 _apply_udf = F.pandas_udf(__apply_udf_impl, StringType()).asNondeterministic()
 
 
-def __diff_udf_impl(old: pd.Series, new: pd.Series) -> pd.Series:
-    def one(a, b):
-        x, y = vt.loads(a), vt.loads(b)
-        x = None if x is vt.MISSING else x
-        y = None if y is vt.MISSING else y
-        return vt.dumps(vt.diff(x, y))
+def __whole_nodes_udf_impl(text: pd.Series, is_yaml: pd.Series) -> pd.Series:
+    def one(t, from_yaml):
+        doc = load_yaml_values(t) if from_yaml else vt.loads(t)
+        return vt.dumps(vt.flatten_whole(None if doc is vt.MISSING else doc))
 
-    return pd.Series([one(a, b) for a, b in zip(old, new)])
+    return pd.Series([one(t, y) for t, y in zip(text, is_yaml)], dtype=object)
 
 
 # Marked non-deterministic so the optimizer never copies the call into a
 # pushed-down filter, which would run the Python code twice.
-_diff_udf = F.pandas_udf(__diff_udf_impl, StringType()).asNondeterministic()
+_whole_nodes_udf = F.pandas_udf(__whole_nodes_udf_impl, StringType()).asNondeterministic()
 
 
-def __rebase_udf_impl(old_defaults: pd.Series, new_defaults: pd.Series, deployed: pd.Series) -> pd.Series:
-    def one(o, n, d):
-        old, new, dep = load_yaml_values(o), load_yaml_values(n), vt.loads(d)
-        if old is vt.MISSING or new is vt.MISSING or dep is vt.MISSING:
-            return None
-        return vt.dumps(vt.apply_ops(new, vt.diff(old, dep)))
+def __replay_udf_impl(defaults: pd.Series, changes: pd.Series) -> pd.Series:
+    def one(text, ops):
+        doc = load_yaml_values(text)
+        return None if doc is vt.MISSING else vt.dumps(vt.apply_ops(doc, [] if ops is None else list(ops)))
 
-    return pd.Series([one(o, n, d) for o, n, d in zip(old_defaults, new_defaults, deployed)])
+    return pd.Series([one(t, ops) for t, ops in zip(defaults, changes)], dtype=object)
 
 
 # Marked non-deterministic so the optimizer never copies the call into a
 # pushed-down filter, which would run the Python code twice.
-_rebase_udf = F.pandas_udf(__rebase_udf_impl, StringType()).asNondeterministic()
+_replay_udf = F.pandas_udf(__replay_udf_impl, StringType()).asNondeterministic()
 
 
-def __form_udf_impl(schema: pd.Series, values: pd.Series) -> pd.Series:
-    def one(s, v):
-        sch = vt.loads(s)
-        if sch is vt.MISSING or not isinstance(sch, dict):
-            return "[]"
-        vals = load_yaml_values(v)
-        return vt.dumps(vt.form_parameters(sch, None if vals is vt.MISSING else vals))
-
-    return pd.Series([one(s, v) for s, v in zip(schema, values)])
+def __form_udf_impl(schema: pd.Series) -> pd.Series:
+    return schema.map(lambda s: vt.dumps(vt.form_properties(vt.loads(s))))
 
 
 # Marked non-deterministic so the optimizer never copies the call into a
@@ -204,22 +194,98 @@ def edited_documents(docs: DataFrame, edits: DataFrame) -> DataFrame:
     return j.select("doc_id", F.col("text").alias("original"), _apply_udf("text", "edits").alias("document"))
 
 
-def diff_values(pairs: DataFrame, keys: list[str], old: str = "original", new: str = "document") -> DataFrame:
-    """Structural operations turning ``old`` into ``new`` per row of ``pairs``."""
-    ops = spread(pairs).select(*keys, F.from_json(_diff_udf(old, new), OPS).alias("o"))
-    return ops.select(*keys, F.explode("o").alias("x")).select(*keys, "x.op", "x.path", "x.value_json")
+def whole_nodes(docs: DataFrame, keys: list[str], text: str = "text", is_yaml: Column | None = None) -> DataFrame:
+    """One row per node with the JSON of its subtree (``text``), the containers on the
+    way to it (``way``) and what scalars compare by (``same``). A text that doesn't
+    parse counts as null."""
+    parsed = spread(docs).select(*keys, F.from_json(_whole_nodes_udf(text, F.lit(False) if is_yaml is None else is_yaml), WHOLE_NODES).alias("n"))
+    return parsed.select(*keys, F.explode("n").alias("x")).select(*keys, "x.*")
 
 
-def rebase_values(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Replays the user's changes (old defaults to deployed) on the new defaults;
-    null when one of the three documents does not parse."""
-    return rows.select(*keys, _rebase_udf("old_defaults", "new_defaults", "deployed").alias("document"))
+def diff_values(pairs: DataFrame, keys: list[str], old: str = "original", new: str = "document", old_is_yaml: bool = False) -> DataFrame:
+    """Structural operations turning ``old`` into ``new`` per row of ``pairs``."""
+    sides = F.array(*[F.struct(F.lit(is_new).alias("is_new"), F.col(c).alias("text")) for is_new, c in ((False, old), (True, new))])
+    both = pairs.select(*keys, F.explode(sides).alias("s")).select(*keys, "s.*")
+    return diff_nodes(whole_nodes(both, [*keys, "is_new"], is_yaml=~F.col("is_new") & F.lit(old_is_yaml)), keys)
+
+
+def diff_nodes(nodes: DataFrame, keys: list[str]) -> DataFrame:
+    """Structural operations between two documents for each of ``keys``; ``is_new`` tells whose node it is.
+
+    Nodes of both documents meet by path and by the containers on the way to them, so
+    two nodes that meet have equal surroundings. A node that differs is replaced; one
+    that stands alone is added or removed if its parent is the same container in both."""
+    own = lambda is_new, *columns: F.max(F.when(F.col("is_new") == is_new, F.struct("type", "same", *columns)))
+    met = nodes.groupBy(*keys, "path", "way").agg(own(False).alias("old"), own(True, "text").alias("new"))
+    alike = F.col("old.type") == F.col("new.type")
+    both_open = alike & F.col("old.same").isNull() & F.col("new.same").isNull()
+    op = (
+        F.when(F.col("old").isNull(), "add").when(F.col("new").isNull(), "remove")
+        .when(~(both_open | (alike & F.col("old.same").eqNullSafe(F.col("new.same")))), "replace")
+    )
+    told = met.select(*keys, "path", "way", op.alias("op"), both_open.alias("open"), F.when(op != "remove", F.col("new.text")).alias("value_json"))
+    told = materialize(told.where("op is not null or open"), "met-nodes")
+    parent = told.where("open").select(*keys, F.col("path").alias("parent"), F.col("way").alias("parent_way"))
+    alone = told.where("op in ('add', 'remove')").withColumn("parent", F.expr("slice(path, 1, size(path) - 1)")).withColumn(
+        "parent_way", F.expr("left(way, length(way) - 1)")
+    )
+    found = told.where("op = 'replace'").unionByName(alone.join(parent, [*keys, "parent", "parent_way"], "left_semi").select(*told.columns))
+    return found.select(*keys, "op", "path", "value_json")
+
+
+def revision_drift(history: DataFrame, release: list[str]) -> DataFrame:
+    """Structural changes of ``values`` from each revision to the next number, if both exist.
+    Every document is read once, as the new one of its revision and the old one of the next."""
+    rows = history.select(*release, "revision", "values").repartition(*release).dropDuplicates([*release, "revision"])
+    order, this = Window.partitionBy(*release).orderBy("revision"), F.col("revision")
+    sides = F.array(
+        F.when(F.lag("revision").over(order) == this - 1, F.struct("revision", F.lit(True).alias("is_new"))),
+        F.when(F.lead("revision").over(order) == this + 1, F.struct((this + 1).alias("revision"), F.lit(False).alias("is_new"))),
+    )
+    docs = rows.withColumn("sides", F.array_compact(sides)).where(F.size("sides") > 0)
+    nodes = whole_nodes(docs, [*release, "sides"], "values").withColumn("s", F.explode("sides"))
+    return diff_nodes(nodes.select(*release, "s.*", "path", "way", "type", "text", "same"), [*release, "revision"])
 
 
-def form_parameters(schemas: DataFrame, keys: list[str]) -> DataFrame:
-    """Form-marked schema properties with their current value (``schema``, ``values`` columns)."""
-    p = schemas.select(*keys, F.from_json(_form_udf("schema", "values"), FORM).alias("p"))
-    return p.select(*keys, F.explode("p").alias("x")).select(*keys, "x.*")
+def rebase_values(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Replays the user's changes (old defaults to deployed) on the new defaults. Null
+    when the new defaults don't parse; deployed values that don't parse give no row."""
+    known = rows.where(F.try_parse_json("deployed").isNotNull())
+    changes = diff_values(known, keys, "old_defaults", "deployed", old_is_yaml=True).groupBy(*keys).agg(
+        F.collect_list(F.struct("op", "path", "value_json")).alias("changes")
+    )
+    return known.select(*keys, "new_defaults").join(changes, keys, "left").select(*keys, _replay_udf("new_defaults", "changes").alias("document"))
+
+
+def form_parameters(schemas: DataFrame, documents: DataFrame, keys: list[str]) -> DataFrame:
+    """Form-marked schema properties with the current value in each document.
+
+    ``schemas``: ``fetch_id, schema`` (JSON text); ``documents``: ``fetch_id`` of the
+    schema that each goes with, ``keys`` that identify it, ``text`` and ``is_yaml``. Each
+    schema is read once and each document once; their rows meet by path. A missing or
+    null value gives the schema's default. ``slider_value`` is the number that the value
+    begins with, like 10 of '10Gi', else the slider's least one."""
+    props = schemas.select("fetch_id", F.explode(F.from_json(_form_udf("schema"), FORM)).alias("p")).select("fetch_id", "p.*")
+    asked = documents.select("fetch_id", *keys).join(props, "fetch_id")
+    nodes = materialize(whole_nodes(documents, ["fetch_id", *keys], is_yaml=F.col("is_yaml")), "document-nodes")
+    at = lambda path, *columns: nodes.select(*[F.col(k).alias(f"_{k}") for k in ("fetch_id", *keys)], F.col("path").alias(path), *columns)
+    own = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in ("fetch_id", *keys)]
+
+    def beside(rows: DataFrame, path: str, *columns: Column) -> DataFrame:
+        """Adds columns of the node at a path, if there is one."""
+        node = at(f"_{path}", *columns)
+        return rows.join(node, [*own, F.col(path) == F.col(f"_{path}")], "left").drop(f"_{path}", *[f"_{k}" for k in ("fetch_id", *keys)])
+
+    found = beside(asked, "path", F.when(F.col("type") != "null", F.col("text")).alias("current"))
+    found = beside(found, "hidden_path", F.coalesce("same", "text").alias("shown"))
+    value = F.coalesce("current", "default_json")
+    number = F.regexp_extract(value, r'^"?\s*(-?\d+(?:\.\d+)?)', 1).try_cast("double")
+    return found.select(
+        "fetch_id", *keys, F.array_join("path", "/").alias("path"), F.array_join(F.expr("slice(path, 1, size(path) - 1)"), "/").alias("parent"),
+        "type", "title", value.alias("value_json"),
+        (F.col("hidden") | F.coalesce(F.col("shown") == F.col("hidden_value"), F.lit(False))).alias("hidden"),
+        F.coalesce(number, "slider_min").alias("slider_value"),
+    )
 
 
 def validate_values(pairs: DataFrame, keys: list[str]) -> DataFrame:

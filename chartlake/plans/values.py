@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.functions.late_columns import rows_near
 from chartlake.functions.partitioning import spread
 from chartlake.operators import releases as R
 from chartlake.operators import sync as S
@@ -81,10 +82,7 @@ def diff_values(spark: SparkSession, base: str) -> DataFrame:
 
 def release_values_drift(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    h = release_history(t).select(*RELEASE, "revision", "values")
-    prev = h.select(*RELEASE, (F.col("revision") + 1).alias("revision"), F.col("values").alias("old"))
-    pairs = h.join(prev, RELEASE + ["revision"]).where(F.col("revision") > 1)
-    return V.diff_values(spread(pairs, after_shuffle=True), RELEASE + ["revision"], old="old", new="values")
+    return V.revision_drift(t.release_revisions, RELEASE)
 
 
 def prune_empty_parameters(spark: SparkSession, base: str) -> DataFrame:
@@ -133,9 +131,19 @@ def schema_files(t: Tables) -> DataFrame:
 
 
 def form_parameters(spark: SparkSession, base: str) -> DataFrame:
+    """Deployment form of every archive's schema, filled with the archive's own values
+    and with those of every release of that chart version."""
     t = Tables(spark, base)
-    params = V.form_parameters(schema_files(t).select("fetch_id", "schema", "values"), ["fetch_id"])
-    return params.select("fetch_id", "path", "parent", "type", "title", "value_json", "hidden")
+    files = materialize(schema_files(t).where(F.coalesce("schema", F.lit("")) != ""), "schema-files")
+    nobody = [F.lit(None).cast("string").alias(c) for c in RELEASE]
+    own = files.select("fetch_id", *nobody, F.col("values").alias("text"), F.lit(True).alias("is_yaml"))
+    charts = files.select("fetch_id", "chart_name", "chart_version")
+    heads = t.release_revisions.groupBy(*RELEASE).agg(F.max(F.struct("revision", "chart_name", "chart_version")).alias("r")).select(*RELEASE, "r.*")
+    wanted = heads.join(charts, ["chart_name", "chart_version"]).select("fetch_id", *RELEASE, "revision")
+    # Only values of revisions that have a schema are moved.
+    texts = rows_near(t.release_revisions.select(*RELEASE, "revision", "values"), wanted, RELEASE + ["revision"]).dropDuplicates(RELEASE + ["revision"])
+    installed = wanted.join(texts, RELEASE + ["revision"]).select("fetch_id", *RELEASE, F.col("values").alias("text"), F.lit(False).alias("is_yaml"))
+    return V.form_parameters(files.select("fetch_id", "schema"), own.unionByName(installed), RELEASE).drop("slider_value")
 
 
 def validate_values(spark: SparkSession, base: str) -> DataFrame:

@@ -18,16 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from chartlake.functions.partitioning import spread
+from chartlake.functions.yamltext import PARSE_ERRORS, as_text, load_text_yaml
 
 CORRUPT = "corrupt archive"
 MAX_DECOMPRESSED = 256 * 1024 * 1024
-WANTED = {"readme.md": "readme", "values.yaml": "values", "values.schema.json": "schema"}
+WANTED = {"readme.md": "readme", "values.yaml": "values", "values.schema.json": "schema", "chart.yaml": "chart"}
 
 FILES_SCHEMA = StructType(
     [
         StructField("readme", StringType()),
         StructField("values", StringType()),
         StructField("schema", StringType()),
+        StructField("chart_name", StringType()),
+        StructField("chart_version", StringType()),
         StructField("error", StringType()),
     ]
 )
@@ -57,11 +60,11 @@ def package_files(content: bytes | None) -> dict:
 
     File names compare case-insensitively, only directly under the top folder
     (the first path segment of the first member); the last match wins; a
-    missing file is ''.
+    missing file is ''. ``chart_name`` and ``chart_version`` are what ``Chart.yaml`` says.
     """
-    found = {"readme": "", "values": "", "schema": ""}
+    found = dict.fromkeys(WANTED.values(), "")
     if content is None:
-        return {**{k: None for k in found}, "error": CORRUPT}
+        return {**dict.fromkeys(FILES_SCHEMA.fieldNames()), "error": CORRUPT}
     try:
         raw = gzip.GzipFile(fileobj=io.BytesIO(bytes(content)))
         stream = io.BufferedReader(_Capped(raw, MAX_DECOMPRESSED))
@@ -82,12 +85,21 @@ def package_files(content: bytes | None) -> dict:
                 f = tar.extractfile(member)
                 found[key] = f.read().decode("utf-8", errors="replace") if f is not None else ""
     except (tarfile.TarError, OSError, EOFError, zlib.error, ValueError):
-        return {"readme": None, "values": None, "schema": None, "error": CORRUPT}
-    return {**found, "error": None}
+        return {**dict.fromkeys(FILES_SCHEMA.fieldNames()), "error": CORRUPT}
+    return {**_chart_of(found.pop("chart")), **found, "error": None}
+
+
+def _chart_of(text: str) -> dict:
+    try:
+        told = load_text_yaml(text)
+    except PARSE_ERRORS:
+        told = None
+    told = told if isinstance(told, dict) else {}
+    return {"chart_name": as_text(told.get("name")), "chart_version": as_text(told.get("version"))}
 
 
 def __package_files_udf_impl(content: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([package_files(c) for c in content], columns=["readme", "values", "schema", "error"])
+    return pd.DataFrame([package_files(c) for c in content], columns=FILES_SCHEMA.fieldNames())
 
 
 # Marked non-deterministic so the optimizer never copies the call into a
@@ -96,8 +108,8 @@ _package_files_udf = F.pandas_udf(__package_files_udf_impl, FILES_SCHEMA).asNond
 
 
 def extract_package_files(asset_fetches: DataFrame) -> DataFrame:
-    """One row per successfully downloaded archive with its three texts or an error."""
+    """One row per successfully downloaded archive with its texts or an error."""
     archives = spread(asset_fetches.where((F.col("asset") == "archive") & (F.col("http_status") == 200)))
     return archives.select("fetch_id", "url", "fetched_at", "repo_namespace", "repo_name", _package_files_udf("content").alias("f")).select(
-        "fetch_id", "url", "fetched_at", "repo_namespace", "repo_name", "f.readme", "f.values", "f.schema", "f.error"
+        "fetch_id", "url", "fetched_at", "repo_namespace", "repo_name", "f.*"
     )

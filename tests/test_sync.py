@@ -27,10 +27,10 @@ def tgz(files):
 
 
 def test_package_files_case_and_missing():
-    arc = tgz([("app/Chart.yaml", "name: app"), ("app/Readme.md", "hello"), ("app/values.yaml", "a: 1"),
+    arc = tgz([("app/Chart.yaml", "name: app\nversion: 1.10\n"), ("app/Readme.md", "hello"), ("app/values.yaml", "a: 1"),
                ("app/charts/sub/README.md", "nested"), ("app/README.MD", "last wins")])
     out = package_files(arc)
-    assert out == {"readme": "last wins", "values": "a: 1", "schema": "", "error": None}
+    assert out == {"readme": "last wins", "values": "a: 1", "schema": "", "chart_name": "app", "chart_version": "1.10", "error": None}
     assert package_files(arc[: len(arc) // 2])["error"] == "corrupt archive"
     assert package_files(b"<html>not found</html>")["error"] == "corrupt archive"
 

@@ -1,4 +1,6 @@
 import json
+import random
+from collections import defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -21,12 +23,43 @@ def test_nest_inverts_flatten(doc):
     assert vt.dumps(vt.nest(vt.flatten(doc))) == vt.dumps(doc)
 
 
-@settings(max_examples=200, deadline=None)
-@given(trees, trees)
-def test_applying_the_diff_gives_the_new_document(a, b):
-    # Equal as data: object key order is not part of the comparison.
-    out = vt.apply_ops(json.loads(json.dumps(a)), vt.diff(a, b))
-    assert json.dumps(out, sort_keys=True) == json.dumps(b, sort_keys=True)
+def plain_diff(old, new, path=()):
+    """The same operations by walking both documents together."""
+    if isinstance(old, dict) and isinstance(new, dict) or isinstance(old, list) and isinstance(new, list):
+        items = [d if isinstance(d, dict) else dict(enumerate(d)) for d in (old, new)]
+        for k in {**items[0], **items[1]}:
+            at = (*path, str(k))
+            if k not in items[1]:
+                yield "remove", at, None
+            elif k not in items[0]:
+                yield "add", at, vt.dumps(items[1][k])
+            else:
+                yield from plain_diff(items[0][k], items[1][k], at)
+    elif vt.kind(old) != vt.kind(new) or old != new:
+        yield "replace", path, vt.dumps(new)
+
+
+def test_differences_equal_walking_both_documents(spark):
+    rng = random.Random(2)
+
+    def tree(depth):
+        pick = rng.random()
+        if depth and pick < 0.4:
+            return {k: tree(depth - 1) for k in rng.sample(["a", "b", "0", "1", "x.y"], rng.randint(0, 4))}
+        if depth and pick < 0.7:
+            return [tree(depth - 1) for _ in range(rng.randint(0, 3))]
+        return rng.choice([None, True, False, 0, 1, 1.0, 2.5, "", "0", "é", "1"])
+
+    pairs = [(i, tree(3), tree(3)) for i in range(400)]
+    pairs += [(i + 400, a, {**a, "a": [a]} if isinstance(a, dict) else [a, 1]) for i, a, _ in pairs]
+    df = spark.createDataFrame([(i, json.dumps(a), json.dumps(b)) for i, a, b in pairs], "doc_id long, original string, document string")
+    found = defaultdict(list)
+    for r in V.diff_values(df, ["doc_id"]).collect():
+        found[r.doc_id].append({"op": r.op, "path": list(r.path), "value_json": r.value_json})
+    for i, a, b in pairs:
+        got = sorted((o["op"], tuple(o["path"]), o["value_json"]) for o in found[i])
+        assert got == sorted(plain_diff(a, b)), (a, b)
+        assert vt.compared(vt.apply_ops(json.loads(json.dumps(a)), found[i])) == vt.compared(b)
 
 
 def test_edits(spark):
@@ -64,17 +97,38 @@ def test_prune_and_key_usage(spark):
     ]
 
 
-def test_form_parameters_and_validation():
+def test_form_parameters(spark):
     schema = {"properties": {
-        "replicas": {"type": "integer", "form": True, "title": "Replicas", "default": 1},
-        "svc": {"type": "object", "form": True, "properties": {"type": {"type": ["string", "null"], "form": True, "hidden": {"path": "svc/off", "value": True}}}},
-        "plain": {"type": "object", "properties": {"debug": {"type": "boolean", "form": True}}},
+        "replicas": {"type": "integer", "form": True, "title": "Replicas", "default": 1, "sliderMin": 0},
+        "disk": {"type": "string", "form": True, "default": "10.5Gi", "minimum": 2}, "cpu": {"form": True, "minimum": 3},
+        "svc": {"type": "object", "form": True, "properties": {
+            "type": {"type": ["string", "null"], "form": True, "hidden": {"path": "svc/hide", "value": True}},
+            "port": {"type": "number", "form": True, "default": 80, "hidden": "svc.hide"},
+        }},
+        "plain": {"type": "object", "properties": {"debug": {"type": "boolean", "form": True, "hidden": True}}},
+        "list": {"type": "array", "properties": {"no": {"form": True}}},
     }}
-    params = vt.form_parameters(schema, {"svc": {"off": True}, "plain": {"debug": False}})
-    by = {p["path"]: p for p in params}
-    assert by["replicas"]["value_json"] == "1" and by["svc/type"]["hidden"] is True and by["svc/type"]["type"] == "string"
-    assert by["plain/debug"]["value_json"] == "false" and by["plain/debug"]["parent"] == "plain"
-    assert vt.slider_value("10Gi", {}) == 10.0 and vt.slider_value(None, {"sliderMin": 2}) == 2.0
+    schemas = spark.createDataFrame([(1, json.dumps(schema)), (2, "{}"), (3, "not json")], "fetch_id long, schema string")
+    docs = spark.createDataFrame(
+        [(1, None, "svc: {hide: true, port: null}\nplain: {debug: false}\n", True), (1, "r", '{"replicas": 0, "svc": {"hide": 1}}', False), (2, None, "a: 1", True), (3, None, "a: 1", True)],
+        "fetch_id long, release string, text string, is_yaml boolean",
+    )
+    got = {(r.release, r.path): (r.parent, r.type, r.value_json, r.hidden) for r in V.form_parameters(schemas, docs, ["release"]).collect()}
+    sliders = V.form_parameters(schemas, docs, ["release"]).where("release is null").select("path", "slider_value")
+    assert dict(rows(sliders)) == {"replicas": 1.0, "disk": 10.5, "cpu": 3.0, "svc": None, "svc/type": None, "svc/port": 80.0, "plain/debug": None}
+    for path in ("disk", "cpu"):
+        assert got.pop((None, path)) == got.pop(("r", path))
+    assert got == {
+        (None, "replicas"): ("", "integer", "1", False), (None, "svc"): ("", "object", '{"hide":true,"port":null}', False),
+        (None, "svc/type"): ("svc", "string", None, True), (None, "svc/port"): ("svc", "number", "80", True),
+        (None, "plain/debug"): ("plain", "boolean", "false", True),
+        ("r", "replicas"): ("", "integer", "0", False), ("r", "svc"): ("", "object", '{"hide":1}', False),
+        ("r", "svc/type"): ("svc", "string", None, False), ("r", "svc/port"): ("svc", "number", "80", False),
+        ("r", "plain/debug"): ("plain", "boolean", None, True),
+    }
+
+
+def test_validation():
     bad = vt.validate({"properties": {"replicas": {"type": "integer"}}, "required": ["image"], "uniqueItems": True}, {"replicas": "3"})
     assert {(tuple(v["path"]), v["keyword"]) for v in bad} == {(("replicas",), "type"), (("image",), "required"), ((), "unsupported")}
 
@@ -84,3 +138,10 @@ def test_rebase_keeps_user_changes(spark):
     df = spark.createDataFrame(rows_, "k string, old_defaults string, new_defaults string, deployed string")
     out = V.rebase_values(df, ["k"]).first().document
     assert json.loads(out) == {"a": 10, "b": 5, "c": 3, "l": [1, 3], "u": True}
+
+
+def test_drift_between_consecutive_revisions(spark):
+    history = [("a", 1, '{"x": 1}'), ("a", 2, '{"x": 2}'), ("a", 2, '{"x": 2}'), ("a", 4, '{"x": 2, "y": [1]}'), ("a", 5, '{"x": 2, "y": []}'), ("a", 6, '{"y": [], "x": 2.0}'), ("b", 1, "{}")]
+    df = spark.createDataFrame(history, "release string, revision int, values string")
+    got = [(r.revision, r.op, tuple(r.path), r.value_json) for r in V.revision_drift(df, ["release"]).collect()]
+    assert sorted(got) == [(2, "replace", ("x",), "2"), (5, "remove", ("y", "0"), None)]
