@@ -48,7 +48,7 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     mix = mixing.plan_mix(sized, {s: t for s, (_, t) in targets.items()}, F.array("source")).copies(sized, F.array("source"))
     known = spark.createDataFrame([(s, *x) for s, x in targets.items()], "name string, source_size long, target double")
     return mix.join(known, F.col("source").eqNullSafe(F.col("name")), "left").select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source"
     )
 
 
@@ -114,7 +114,10 @@ def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     rules = quality_rules.learn_rules(labelled)
     rule = quality_rules.rejected_by(rules)
     failed = (F.col("stats.n_words") < 20) | (100 * F.col("stats.n_repeat_words") > 30 * F.col("stats.n_words"))
-    return measured.select("doc_id", "stats.*", failed.alias("base_failed"), (~failed & rule.isNull()).alias("kept"), rule.alias("rule"))
+    return measured.select(
+        "doc_id", *[f"stats.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        failed.alias("base_failed"), (~failed & rule.isNull()).alias("kept"), rule.alias("rule"), "stats.n_capitals", "stats.n_lines",
+    )
 
 
 def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
