@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.late_columns import rows_near
@@ -99,8 +99,9 @@ def merge_files(stored: DataFrame | None, extracted: DataFrame, charts: DataFram
     download from it. Rows without a repository are rejected.
     """
     good = extracted.where(F.col("error").isNull())
-    w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
-    latest = good.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select("url", "readme", "values", "schema")
+    latest = good.groupBy("url").agg(
+        F.max_by(F.struct("readme", "values", "schema"), F.struct("fetched_at", "fetch_id")).alias("f")
+    ).select("url", "f.*")
     incoming = version_urls(charts).join(latest, "url").select(
         *CHART,
         "version",
@@ -129,10 +130,9 @@ def attach_icons(charts: DataFrame, asset_fetches: DataFrame) -> DataFrame:
     """Adds ``has_icon``, ``icon_content_type`` and ``raw_icon`` from each chart's
     latest icon download; failed or non-image downloads leave none."""
     icons = asset_fetches.where(F.col("asset") == "icon")
-    w = Window.partitionBy(*REPO, "url").orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
-    latest = icons.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(
-        *REPO, F.col("url").alias("icon"), "http_status", "content_type", "content"
-    )
+    latest = icons.groupBy(*REPO, F.col("url").alias("icon")).agg(
+        F.max_by(F.struct("http_status", "content_type", "content"), F.struct("fetched_at", "fetch_id")).alias("f")
+    ).select(*REPO, "icon", "f.*")
     j = charts.join(latest, REPO + ["icon"], "left")
     has = (
         (F.coalesce(F.col("icon"), F.lit("")) != "")
@@ -227,8 +227,8 @@ def sync_catalog(
     The checksum is recorded only for repositories whose charts were replaced.
     Only archives and icons of replaced charts are read.
 
-    The per-repository state and the parsed entries are materialised: every
-    output table reads them, and parsing is the expensive step.
+    The per-repository state and report, the parsed entries, the charts built from them
+    and the opened packages are stored once, because every output table reads them.
     """
     if now is None:
         now = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
@@ -249,7 +249,7 @@ def sync_catalog(
     docs = index_fetches.join(todo, "fetch_id", "left_semi")
     parsed = materialize(parse_index_entries(docs), "sync-entries")
     bad = parsed.where(F.col("error").isNotNull()).select(*REPO).distinct().withColumn("bad", F.lit(True))
-    built = build_charts(parsed.where(F.col("error").isNull()))
+    built = materialize(build_charts(parsed.where(F.col("error").isNull())), "sync-charts")
     built_counts = built.groupBy(*REPO).agg(F.count(F.lit(1)).alias("built"))
     stored_counts = charts.select(*CHART).distinct().groupBy(*REPO).agg(F.count(F.lit(1)).alias("stored"))
     report = (
@@ -275,6 +275,7 @@ def sync_catalog(
         .alias("charts"),
         "spec_url",
     )
+    report = materialize(report, "sync-report")
     synced = report.where(F.col("outcome") == "synced").select(*REPO, "checksum", "spec_url")
     fresh = built.join(synced.select(*REPO, F.col("spec_url").alias("repo_url")), REPO).select(
         *REPO, "chart_id", "name", "repo_url", "description", "home", "icon", "keywords", "sources",
