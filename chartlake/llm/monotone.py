@@ -30,10 +30,12 @@ class MonotoneSequence:
             np.packbits(np.unpackbits((v & WORD((1 << bits) - 1)).astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")[:, :bits], bitorder="little")
             for v in (values[i : i + (1 << 16)] for i in range(0, n, 1 << 16))
         ]
-        bucket = (values >> WORD(bits)).astype(np.int64)
-        ones = np.ones((int(bucket[-1]) + n + 1 if n else 1) + 63 & ~63, np.uint8)
-        ones[np.arange(len(ones) if not n else int(bucket[-1]) + n + 1)] = 0
-        ones[bucket + np.arange(n)] = 1
+        buckets = int(values[-1] >> WORD(bits)) + 1 if n else 1
+        ones = np.zeros(buckets + n + 63 & ~63, np.uint8)
+        ones[buckets + n :] = 1
+        for i in range(0, n, 1 << 16):
+            some = (values[i : i + (1 << 16)] >> WORD(bits)).astype(np.int64)
+            ones[some + np.arange(i, i + len(some))] = 1
         high = np.packbits(ones, bitorder="little").view("<u8")
         zeros = np.concatenate([[0], np.cumsum(64 - np.bitwise_count(high).astype(np.int64))])
         return cls(np.concatenate([*chunks, np.zeros(8, np.uint8)]), high, zeros, bits)

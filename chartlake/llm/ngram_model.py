@@ -42,7 +42,7 @@ STEPS = 1024
 class _Hashes(dict):
     """The hash of each word, remembered while there are fewer than ``most`` words."""
 
-    def __init__(self, most: int = 500_000):
+    def __init__(self, most: int = 250_000):
         self.most = most
 
     def __missing__(self, word: bytes) -> int:
@@ -87,14 +87,24 @@ def _trigrams(words: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np
 
 def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """Ascending keys and their counts, byte by byte of each number, so that empty ones compress."""
-    planes = lambda x: x.view(np.uint8).reshape(-1, 8).T.tobytes()
-    return planes(np.diff(keys, prepend=np.uint64(0))) + planes(counts.astype(np.uint64))
+    planes = lambda x: x.view(np.uint8).reshape(len(x), -1).T.tobytes()
+    return planes(np.diff(keys, prepend=np.uint64(0))) + planes(counts.astype(np.uint32))
 
 
 def _unpack(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(data, np.uint8).reshape(2, 8, -1)
-    numbers = lambda x: np.ascontiguousarray(x.T).view(np.uint64).ravel()
-    return np.cumsum(numbers(planes[0])), numbers(planes[1])
+    planes = np.frombuffer(data, np.uint8).reshape(12, -1)
+    numbers = lambda x, kind: np.ascontiguousarray(x.T).view(kind).ravel()
+    return np.cumsum(numbers(planes[:8], np.uint64)), numbers(planes[8:], np.uint32)
+
+
+def _merge(packed: Iterator[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and the sums of their counts. Each array goes as soon as it is used."""
+    keys, counts = (np.concatenate(x) for x in zip(*map(_unpack, packed), strict=True))
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    del order
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(counts, first, dtype=np.uint64)
 
 
 def _batches(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[tuple[list, np.ndarray]]:
@@ -142,13 +152,14 @@ def _levels(level: str, keys: np.ndarray, counts: np.ndarray, strength: float) -
         return {**_named("words", MonotoneSequence.of(keys)), "counts": counts}
     pair = keys >> np.uint64(FOLLOWER_BITS)
     first = np.flatnonzero(np.diff(pair, prepend=pair[0] + np.uint64(1)))
-    number = np.repeat(np.arange(len(first)), np.diff(first, append=len(pair)))
+    pair, sizes = pair[first], np.diff(first, append=len(pair))
     total = np.add.reduceat(counts, first)
-    follower = number.astype(np.uint64) << np.uint64(FOLLOWER_BITS) | keys & np.uint64((1 << FOLLOWER_BITS) - 1)
-    return {
-        **_named("pairs", MonotoneSequence.of(pair[first])), "backoff": _quantised(strength / (total + strength)),
-        **_named("followers", MonotoneSequence.of(follower)), "share": _quantised(counts / (total[number] + strength)),
-    }
+    levels = {**_named("pairs", MonotoneSequence.of(pair)), "backoff": _quantised(strength / (total + strength))}
+    levels["share"] = _quantised(counts / (np.repeat(total, sizes) + strength))
+    # The number of the pair takes the place of its hash.
+    keys &= np.uint64((1 << FOLLOWER_BITS) - 1)
+    keys |= np.repeat(np.arange(len(first), dtype=np.uint64) << np.uint64(FOLLOWER_BITS), sizes)
+    return {**levels, **_named("followers", MonotoneSequence.of(keys))}
 
 
 def _named(name: str, s: MonotoneSequence) -> dict[str, np.ndarray]:
@@ -253,11 +264,7 @@ def fit(docs: DataFrame, text: str = "text", strength: float = 30.0, part_bytes:
 
     def build(group: pa.Table) -> pa.Table:
         level, number = group["level"][0].as_py(), group["part"][0].as_py()
-        keys, counts = (np.concatenate(x) for x in zip(*(_unpack(d.as_py()) for d in group["data"]), strict=True))
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        keys, counts = keys[first], np.add.reduceat(counts, first)
+        keys, counts = _merge(d.as_buffer() for d in group["data"])
         _write(f"{path}/{level}-{number}", _levels(level, keys, counts, strength))
         return pa.table({"level": [level], "tokens": pa.array([int(counts.sum())], pa.int64()), "grams": pa.array([len(keys)], pa.int64())})
 
