@@ -253,3 +253,19 @@ def ingress_urls(live: DataFrame) -> DataFrame:
         )
     )
     return i.select("cluster", "namespace", "name", F.explode(urls).alias("url")).distinct()
+
+
+def resource_conflicts(asked: DataFrame, declared: DataFrame, live: DataFrame) -> DataFrame:
+    """Live objects that a change would create although its own release doesn't declare
+    them, with the release that does (of several, the smallest).
+
+    ``asked``: ``request_id``, release and object of each change; ``declared``: release
+    and object; ``live``: objects. An object is ``api_version``, ``kind``,
+    ``object_namespace`` and ``name`` within a cluster."""
+    thing = ["cluster", "api_version", "kind", "object_namespace", "name"]
+    found = asked.distinct().join(live.select(*thing), thing, "left_semi")
+    foreign = found.join(declared, [*thing, "namespace", "release_name"], "left_anti")
+    owners = declared.groupBy(*thing).agg(F.min(F.struct("namespace", "release_name")).alias("owner"))
+    return foreign.join(owners, thing, "left").select(
+        "request_id", *thing[1:], F.col("owner.namespace").alias("owner_namespace"), F.col("owner.release_name").alias("owner_release")
+    )

@@ -102,12 +102,13 @@ def __apply_udf_impl(text: pd.Series, edits: pd.Series) -> pd.Series:
 _apply_udf = F.pandas_udf(__apply_udf_impl, StringType()).asNondeterministic()
 
 
-def __whole_nodes_udf_impl(text: pd.Series, is_yaml: pd.Series) -> pd.Series:
-    def one(t, from_yaml):
+def __whole_nodes_udf_impl(text: pd.Series, is_yaml: pd.Series, sort_keys: pd.Series) -> pd.Series:
+    def one(t, from_yaml, ordered):
         doc = load_yaml_values(t) if from_yaml else vt.loads(t)
-        return vt.dumps(vt.flatten_whole(None if doc is vt.MISSING else doc))
+        doc = None if doc is vt.MISSING else doc
+        return vt.dumps(vt.flatten_whole(vt.with_sorted_keys(doc) if ordered else doc))
 
-    return pd.Series([one(t, y) for t, y in zip(text, is_yaml)], dtype=object)
+    return pd.Series([one(*row) for row in zip(text, is_yaml, sort_keys)], dtype=object)
 
 
 # Marked non-deterministic so the optimizer never copies the call into a
@@ -194,11 +195,12 @@ def edited_documents(docs: DataFrame, edits: DataFrame) -> DataFrame:
     return j.select("doc_id", F.col("text").alias("original"), _apply_udf("text", "edits").alias("document"))
 
 
-def whole_nodes(docs: DataFrame, keys: list[str], text: str = "text", is_yaml: Column | None = None) -> DataFrame:
+def whole_nodes(docs: DataFrame, keys: list[str], text: str = "text", is_yaml: Column | None = None, sort_keys: bool = False) -> DataFrame:
     """One row per node with the JSON of its subtree (``text``), the containers on the
     way to it (``way``) and what scalars compare by (``same``). A text that doesn't
     parse counts as null."""
-    parsed = spread(docs).select(*keys, F.from_json(_whole_nodes_udf(text, F.lit(False) if is_yaml is None else is_yaml), WHOLE_NODES).alias("n"))
+    nodes = _whole_nodes_udf(text, F.lit(False) if is_yaml is None else is_yaml, F.lit(sort_keys))
+    parsed = spread(docs).select(*keys, F.from_json(nodes, WHOLE_NODES).alias("n"))
     return parsed.select(*keys, F.explode("n").alias("x")).select(*keys, "x.*")
 
 
@@ -335,3 +337,38 @@ def values_key_usage(nodes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("releases"),
         F.count(F.when(F.col("non_empty"), 1)).alias("non_empty"),
     )
+
+
+def default_overrides(installed: DataFrame, defaults: DataFrame) -> DataFrame:
+    """Per chart and path that some release sets unlike its chart's default: the
+    ``releases`` compared, how many are ``overridden`` there, and their ``common_value``.
+
+    ``installed``: chart, version and ``values`` (JSON) of each release; ``defaults``:
+    chart, version and ``values`` (YAML) of each package. Releases are left out if
+    either document is missing or isn't an object.
+
+    Releases that set the same are counted together before they meet the defaults,
+    which are read once for each package, however many releases have it."""
+    chart = ["chart_name", "chart_version"]
+    node = [*chart, "path", "way"]
+    given = materialize(whole_nodes(defaults, chart, "values", F.lit(True)).select(*node, "type", "same"), "default-nodes")
+    own = whole_nodes(installed, chart, "values", sort_keys=True).withColumn("text", F.when(F.size("path") > 0, F.col("text")))
+    own = materialize(own.groupBy(*node, "type", "same", "text").agg(F.count("*").alias("n")), "set-nodes")
+    root = "size(path) = 0 and type = 'object'"
+    compared = own.where(root).join(given.where(root), chart, "left_semi").groupBy("chart_name").agg(F.sum("n").alias("releases"))
+
+    there = given.select(*node, F.struct("type", "same").alias("given"))
+    # An object or array of the defaults, and how the way to what it holds continues.
+    holders = given.where("type in ('object', 'array')").select(
+        *chart, F.col("path").alias("parent"), F.concat("way", F.left("type", F.lit(1))).alias("way"), F.lit(True).alias("held")
+    )
+    met = own.where("size(path) > 0 and way like 'o%'").withColumn("parent", F.expr("slice(path, 1, size(path) - 1)")).join(there, node, "left").join(
+        holders, [*chart, "parent", "way"], "left"
+    )
+    alike = (F.col("type") == F.col("given.type")) & F.col("same").eqNullSafe(F.col("given.same"))
+    differs = F.when(F.col("given").isNull(), F.col("held").isNotNull()).otherwise(~alike)
+    values = met.where(differs).groupBy("chart_name", "path", "text").agg(F.sum("n").alias("n"))
+    counted = values.groupBy("chart_name", "path").agg(
+        F.sum("n").alias("overridden"), F.min_by("text", F.struct(-F.col("n"), F.col("text"))).alias("common_value")
+    )
+    return counted.join(compared, "chart_name").select("chart_name", "path", "releases", "overridden", "common_value")

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.functions.late_columns import rows_near
 from chartlake.operators import catalog as C
-from chartlake.session import scratch_path
+from chartlake.operators import history as H
+from chartlake.session import materialize, scratch_path
 from chartlake.sources import api_export, indexes
 from chartlake.sources.tables import Tables
 
@@ -267,3 +269,14 @@ def catalog_api_export(spark: SparkSession, base: str, target: str | None = None
     the shared checkpoint folder), where :func:`api_export.find_document` finds them by path."""
     docs = api_export.catalog_documents(catalog_charts(Tables(spark, base)))
     return api_export.write_documents(docs, target or scratch_path(spark, "catalog-api"))
+
+
+def catalog_changelog(spark: SparkSession, base: str) -> DataFrame:
+    """Chart versions published, withdrawn or altered from each good download of an index to the next."""
+    downloads = Tables(spark, base).index_fetches.where("http_status = 200 and content is not null")
+    told = materialize(downloads.select("fetch_id", *C.REPO, "fetched_at", F.sha2("content", 256).alias("checksum")), "index-downloads")
+    # An index is parsed once, however often it was fetched without a change.
+    once = told.groupBy(*C.REPO, "checksum").agg(F.min("fetch_id").alias("fetch_id"))
+    entries = indexes.parse_index_entries(rows_near(downloads, once, ["fetch_id"])).where(F.col("error").isNull())
+    listed = entries.select("fetch_id", "name", "version", "pos", "digest").join(once, "fetch_id")
+    return H.index_changes(told, materialize(listed, "index-entries"))

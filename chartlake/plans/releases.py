@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.operators import history as H
 from chartlake.operators import publishers as P
 from chartlake.operators import releases as R
 from chartlake.plans.catalog import catalog_charts
@@ -138,6 +139,17 @@ LEFT JOIN counted c ON c.repo_namespace = r.repo_namespace AND c.repo_name = r.r
 GROUP BY r.repo_namespace, r.repo_name
 """
 
+UPGRADE_OUTCOMES_SQL = f"""
+WITH n AS (
+  SELECT *, lag(chart_name) OVER w AS name_before, lag(chart_version) OVER w AS from_version,
+         lead(chart_name) OVER w AS name_after, lead(chart_version) OVER w AS version_after
+  FROM ({RELEASE_HISTORY_SQL}) h WINDOW w AS (PARTITION BY cluster, namespace, release_name ORDER BY revision)
+)
+SELECT chart_name, from_version, chart_version AS to_version, count(*) AS steps, count(DISTINCT (cluster, namespace, release_name)) AS releases,
+       count(*) FILTER (status = 'FAILED') AS failed, count(*) FILTER (name_after = chart_name AND version_after = from_version) AS reverted
+FROM n WHERE name_before = chart_name AND from_version <> chart_version GROUP BY chart_name, from_version, chart_version
+"""
+
 
 def release_history(t: Tables) -> DataFrame:
     """Typed, de-duplicated release history with normalised status."""
@@ -275,3 +287,17 @@ def deprecated_installs(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     found = P.deprecated_installs(listed_releases(t), materialize(current_entries(t.index_fetches), "index-entries"))
     return found.select(*R.RELEASE, "chart_name", "chart_version", "publishers", "deprecated_in", "deprecated")
+
+
+def upgrade_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """How often each step between two versions of a chart was taken, failed or was reverted."""
+    return H.upgrade_outcomes(release_history(Tables(spark, base)))
+
+
+def planned_fleet(spark: SparkSession, base: str) -> DataFrame:
+    """The fleet as all planned changes leave it, run one after the other."""
+    from chartlake.plans.access import namespaces
+    from chartlake.plans.catalog import resolve_packages
+
+    t = Tables(spark, base)
+    return H.planned_fleet(release_history(t), t.change_requests, resolve_packages(spark, base), namespaces(t))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlake.operators import availability as V
@@ -10,7 +10,7 @@ from chartlake.operators import releases as R
 from chartlake.operators import resources as K
 from chartlake.sources.manifests import manifest_objects as parse_manifests
 from chartlake.functions.late_columns import rows_near
-from chartlake.session import write_table
+from chartlake.session import materialize, write_table
 from chartlake.sources.tables import Tables
 
 RELEASE = ["cluster", "namespace", "release_name"]
@@ -246,3 +246,47 @@ def workload_availability(spark: SparkSession, base: str, block: int = 100_000)
     events = Tables(spark, base).watch_events
     end = F.lit(events.agg(F.max("received_at")).first()[0]).cast("timestamp")
     return V.availability(V.workload_states(events), end, block=block)
+
+
+def revision_availability(spark: SparkSession, base: str) -> DataFrame:
+    """How long the workloads of each release revision were observed and ready while it was current."""
+    t = Tables(spark, base)
+    end = F.lit(t.watch_events.agg(F.max("received_at")).first()[0]).cast("timestamp")
+    revision = RELEASE + ["revision"]
+    next_one = F.lead("updated_at").over(Window.partitionBy(*RELEASE).orderBy("revision"))
+    current = t.release_revisions.select(*revision, "updated_at").dropDuplicates(revision).select(
+        *revision, F.col("updated_at").alias("begin"),
+        F.when(F.lead("revision").over(Window.partitionBy(*RELEASE).orderBy("revision")).isNull(), end).otherwise(next_one).alias("until"),
+    )
+    objects = parse_manifests(t.release_revisions, revision, "namespace", strict=False).where(F.col("kind").isin(K.WORKLOADS))
+    declared = materialize(objects.select(*revision, "api_version", "kind", "object_namespace", "name").distinct(), "declared-workloads")
+    counts = declared.groupBy(*revision).agg(F.count("*").alias("workloads"))
+    # A release's namespace and that of its objects are different columns.
+    periods = current.join(declared, revision).withColumn("id", F.struct(*revision)).select(
+        "id", "cluster", "api_version", "kind", F.coalesce("object_namespace", F.lit("")).alias("namespace"), "name", "begin", "until"
+    )
+    shared = V.availability_within(periods, ["id"], V.workload_states(t.watch_events), end).select("id.*", "observed_seconds", "ready_seconds")
+    return current.select(*revision).join(counts, revision, "left").join(shared, revision, "left").fillna(0, ["workloads", "observed_seconds", "ready_seconds"])
+
+
+def resource_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Objects that planned installs and upgrades would create, but which exist already."""
+    from chartlake.operators.access import request_objects
+
+    t = Tables(spark, base)
+    wide = t.api_resources.where("not namespaced").select("cluster", "api_version", "kind").distinct().withColumn("wide", F.lit(True))
+    thing = ["api_version", "kind", "object_namespace", "name"]
+
+    def placed(objects: DataFrame) -> DataFrame:
+        """Objects of the whole cluster belong to no namespace."""
+        return objects.join(wide, ["cluster", "api_version", "kind"], "left").withColumn(
+            "object_namespace", F.when(F.col("wide"), "").otherwise(F.col("object_namespace"))
+        ).drop("wide")
+
+    changes = t.change_requests.where(F.lower("action").isin("install", "upgrade"))
+    asked = request_objects(changes).where(F.col("error").isNull()).select("request_id", *thing)
+    asked = placed(asked.join(changes.select("request_id", *RELEASE), "request_id"))
+    heads = R.latest_revisions(R.normalize_releases(t.release_revisions, dedupe=False).select(*RELEASE, "revision", "deleted_at"))
+    declared = declared_objects(t).join(heads.where("deleted_at is null"), RELEASE, "left_semi").select(*RELEASE, *thing)
+    live = K.live_resources(t.watch_events.withColumn("object", F.lit(None).cast("string"))).withColumnRenamed("namespace", "object_namespace")
+    return K.resource_conflicts(asked, materialize(placed(declared).distinct(), "declared-objects"), live)

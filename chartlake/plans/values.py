@@ -160,3 +160,12 @@ def validate_values(spark: SparkSession, base: str) -> DataFrame:
         V.doc_id().alias("doc_id"), "schema", "values"
     )
     return V.validate_values(pairs, ["doc_id"])
+
+
+def default_overrides(spark: SparkSession, base: str) -> DataFrame:
+    """Which default values of each chart installed releases override, and what most set instead."""
+    t = Tables(spark, base)
+    heads = listed_releases(t).select(*RELEASE, "revision", "chart_name", "chart_version")
+    texts = rows_near(t.release_revisions.select(*RELEASE, "revision", "values"), heads, RELEASE + ["revision"]).dropDuplicates(RELEASE + ["revision"])
+    packages = schema_files(t).groupBy("chart_name", "chart_version").agg(F.max_by("values", F.struct("fetched_at", "fetch_id")).alias("values"))
+    return V.default_overrides(heads.join(texts, RELEASE + ["revision"]), packages)
