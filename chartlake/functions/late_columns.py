@@ -19,8 +19,9 @@ def _bit(keys: list[str]) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 64 - MAP_BITS)
 
 
-def rows_near(rows: DataFrame, chosen: DataFrame, keys: list[str]) -> DataFrame:
+def rows_near(rows: DataFrame, chosen: DataFrame, keys: list[str], others: bool = False) -> DataFrame:
     """All rows whose ``keys`` are in ``chosen``, and few others, without moving any row.
+    With ``others``, the remaining rows instead.
 
     A row of another key stays with a chance of chosen keys / 2^26, so callers still
     join or compare the keys. Keys that are null match like values."""
@@ -32,4 +33,4 @@ def rows_near(rows: DataFrame, chosen: DataFrame, keys: list[str]) -> DataFrame:
     )
     marked = rows.withColumn("_bit", bit)
     held = (F.shiftright("_bit", 6) == F.col("_word")) & (F.expr("getbit(_bits, cast(_bit & 63 as int))") == 1)
-    return marked.join(F.broadcast(words), held, "left_semi").drop("_bit")
+    return marked.join(F.broadcast(words), held, "left_anti" if others else "left_semi").drop("_bit")

@@ -68,3 +68,11 @@ def test_inventory_of_heads_and_their_copies(spark, tmp_path):
     asked = spark.createDataFrame([(1, "c", "", "a", None), (2, "c", "n", "a", 1), (3, "c", "n", "a", 9), (4, "c", "m", "a", 1)], "request_id long, cluster string, namespace string, release_name string, revision int")
     got = R.lookup_releases(releases_df(spark, history), asked)
     assert rows(got, "request_id", "found", "revision") == [(1, True, 2), (2, True, 1), (3, False, None), (4, False, None)]
+
+
+def test_rows_near_and_others_are_all_rows(spark):
+    rows = spark.range(2000).selectExpr("if(id % 7 = 0, null, id) as k", "id")
+    chosen = rows.where("k is null or k % 3 = 0")
+    near, others = (rows_near(rows, chosen, ["k"], o) for o in (False, True))
+    assert near.count() + others.count() == 2000 and near.join(others, "id").count() == 0
+    assert others.where("k is null or k % 3 = 0").count() == 0 and others.count() > 1000
