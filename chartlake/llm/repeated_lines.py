@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.similar_documents import _mapped
+from chartlake.functions.late_columns import rows_near
+from chartlake.llm.similar_documents import _arrow_rows, _mapped
 from chartlake.session import materialize
 
 #: A word as bytes.split() sees it, and the space after it in its line.
@@ -31,24 +32,31 @@ BASE = 0x9E3779B97F4A7C17
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(x) for x in (text or "").encode("utf-8", "replace").split()], np.uint64)
+    words = (text or "").encode("utf-8", "replace").split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """The hash of the run of ``length`` words from each word that has so many."""
+def run_hashes(words: np.ndarray, begins: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """The hash of each run of words from one of ``begins`` up to one of ``ends``."""
     powers = lambda base: np.cumprod(np.full(len(words), base, np.uint64))
     upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(BASE))])
-    runs = (upto[length:] - upto[:-length]) * powers(pow(BASE, -1, 1 << 64))[: len(upto) - length]
+    runs = (upto[ends] - upto[begins]) * np.append(powers(pow(BASE, -1, 1 << 64)), np.uint64(0))[begins]
     return ((runs ^ (runs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
 
 
 def anchors(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """For the passage of ``least`` words from each word: where its anchor is, and the anchor's hash."""
+    """Where blocks begin, and the hash of each one's anchor. A block is all passages of
+    ``least`` words that follow each other and have their anchor in the same place."""
     half = (least + 1) // 2
-    runs = run_hashes(words, half)
-    at = np.lib.stride_tricks.sliding_window_view(runs, least - half + 1).argmin(axis=1)
-    at += np.arange(len(at))
-    return at, runs[at]
+    runs = run_hashes(words, slice(None, -half), slice(half, None))
+    lowest, width, window = runs, 1, least - half + 1
+    while width < window:  # the smallest of twice as many runs, or of as many as are still lacking
+        step = min(width, window - width)
+        lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
+    # The next passage has another anchor if this one begins with its own, or a smaller run follows.
+    moves = (runs[: len(lowest) - 1] == lowest[:-1]) | (lowest[1:] < lowest[:-1])
+    begins = np.append(0, np.flatnonzero(moves) + 1)
+    return begins, lowest[begins]
 
 
 def without_words(text: str, spans: list[tuple[int, int]]) -> tuple[str, int, int]:
@@ -86,51 +94,60 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, text: str = "tex
     repeat with the same id and text count as one and keep the same words. A null
     text stays null."""
     own = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).withColumn("copy", F.xxhash64("text"))
-    longs, number = pa.list_(pa.int64()), pa.int64()
+    row, longs = ["doc_id", "copy"], pa.list_(pa.int64())
+    same = lambda a, b, *more: F.expr(" and ".join([f"{a}.{c} <=> {b}.{c}" for c in [*row, *more]]))
 
     def winnow(rows: Iterator[dict]) -> Iterator[tuple]:
         for r in rows:
             words = word_hashes(r["text"])
             if len(words) >= min_words:
-                at, hashes = anchors(words, min_words)
-                found, n = np.unique(hashes[np.flatnonzero(np.diff(at, prepend=-1))], return_counts=True)
+                found, n = np.unique(anchors(words, min_words)[1], return_counts=True)
                 yield r["doc_id"], r["copy"], np.repeat(found, np.minimum(n, 2))  # twice is enough to repeat
 
-    measured = materialize(_mapped(own, winnow, "doc_id long, copy long, anchors array<long>", [number, number, longs]), "anchors")
-    single = measured.dropDuplicates(["doc_id", "copy"]).select("doc_id", "copy", F.explode("anchors").alias("anchor"))
-    twice = single.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    hit = single.join(twice, "anchor").groupBy("doc_id", "copy").agg(F.collect_set("anchor").alias("shared"))
+    measured = materialize(_mapped(own, winnow, "doc_id long, copy long, anchors array<long>", [pa.int64(), pa.int64(), longs]), "anchors")
+    single = measured.select(*row, F.explode("anchors").alias("anchor"))
+    twice = materialize(single.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
+    hit = rows_near(single, twice, ["anchor"]).join(twice, "anchor").groupBy(*row).agg(F.collect_set("anchor").alias("shared"))
+    hit = materialize(hit, "shared-anchors")
 
-    def compare(rows: Iterator[dict]) -> Iterator[tuple]:
-        for r in rows:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for r in _arrow_rows(batches):
             words = word_hashes(r["text"])
-            (at, hashes), passages = anchors(words, min_words), run_hashes(words, min_words)
-            begins = np.flatnonzero(np.diff(at, prepend=-1))
-            ends = np.append(begins[1:], len(at))
-            shared = np.isin(hashes[begins], np.array(r["shared"], np.int64))
-            for b, e in zip(begins[shared].tolist(), ends[shared].tolist(), strict=True):
-                block = passages[b:e]
-                yield hashes[b], xxhash.xxh3_64_intdigest(block.tobytes()) - (1 << 63), r["doc_id"], r["copy"], b, block
-
-    o, h = own.alias("o"), hit.alias("h")
-    found = o.join(h, F.expr("o.doc_id <=> h.doc_id and o.copy = h.copy")).select("o.doc_id", "o.copy", "o.text", "h.shared")
-    blocks = materialize(_mapped(
-        found, compare, "anchor long, block long, doc_id long, copy long, begin long, passages array<long>", [number] * 5 + [longs],
-    ), "blocks")
-    place = F.struct("doc_id", "copy", "begin")
+            begins, hashes = anchors(words, min_words)
+            ends = np.append(begins[1:], len(words) - min_words + 1)
+            shared = np.isin(hashes, np.array(r["shared"], np.int64))
+            begins, ends = begins[shared], ends[shared]
+            passages = run_hashes(words, slice(None, -min_words), slice(min_words, None))
+            sizes = ends - begins
+            borders = np.append(0, np.cumsum(sizes))
+            inside = np.repeat(begins - borders[:-1], sizes) + np.arange(borders[-1])
+            lists = pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(passages[inside]))
+            whole = run_hashes(words, begins, ends + (min_words - 1)) ^ sizes
+            columns = [hashes[shared], whole, np.full(len(begins), r["copy"]), begins]
+            ids = pa.array([r["doc_id"]] * len(begins), pa.int64())
+            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns), lists], ["doc_id", "anchor", "block", "copy", "begin", "passages"])
+
+    # Texts without a shared anchor stay where they are read.
+    found = rows_near(own, hit, row).alias("o").join(hit.alias("h"), same("o", "h")).select("o.*", "h.shared")
+    blocks = materialize(found.mapInArrow(compare, "doc_id long, anchor long, block long, copy long, begin long, passages array<long>"), "blocks")
+    place = F.struct(*row, "begin")
     later = F.expr(f"not (doc_id <=> first.doc_id and copy = first.copy) or begin >= first.begin + {min_words}")
     span = lambda n: F.struct(F.col("begin"), (F.col("begin") + n + (min_words - 1)).alias("end")).alias("span")
 
-    first = blocks.groupBy("block").agg(F.min(place).alias("first"), F.min("anchor").alias("anchor"))
+    # Stored by itself, so that Spark can split the join of a block that many texts share.
+    first = materialize(blocks.groupBy("block").agg(F.min(place).alias("first"), F.min("anchor").alias("anchor")), "first-blocks")
     several = first.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    placed = blocks.join(first.select("block", "first"), "block")
-    passages = placed.where(~later).join(several, "anchor").select("doc_id", "copy", F.posexplode("passages").alias("n", "passage"), "begin")
-    passages = materialize(passages.select("passage", "doc_id", "copy", (F.col("begin") + F.col("n")).alias("begin")), "passages")
+    placed = blocks.select("block", "anchor", *row, "begin", F.size("passages").alias("n")).join(first.select("block", "first"), "block")
+    placed = materialize(placed.select("anchor", *row, "begin", "n", later.alias("later")), "placed-blocks")
+    mixed = materialize(placed.where("not later").join(several, "anchor").select(*row, "begin").distinct(), "mixed-blocks")
+    near = rows_near(blocks.select(*row, "begin", "passages"), mixed, [*row, "begin"])
+    passages = near.alias("b").join(mixed.alias("m"), same("b", "m", "begin"), "left_semi").select(*row, F.posexplode("passages").alias("n", "passage"), "begin")
+    passages = materialize(passages.select("passage", *row, (F.col("begin") + F.col("n")).alias("begin")), "passages")
     repeated = passages.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    spans = (
-        placed.where(later).select("doc_id", "copy", span(F.size("passages")))
-        .union(passages.join(repeated, "passage").where(later).select("doc_id", "copy", span(F.lit(1))))
-        .groupBy("doc_id", "copy").agg(F.collect_set("span").alias("spans"))
+    spans = materialize(
+        placed.where("later").select(*row, span(F.col("n")))
+        .union(passages.join(repeated, "passage").where(later).select(*row, span(F.lit(1))))
+        .groupBy(*row).agg(F.collect_set("span").alias("spans")), "spans",
     )
 
     @F.pandas_udf("text string, removed_lines long, removed_words long")
@@ -142,7 +159,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, text: str = "tex
             ]
             yield pd.DataFrame(out, columns=["text", "removed_lines", "removed_words"])
 
-    s = spans.alias("s")
-    joined = o.join(s, F.expr("o.doc_id <=> s.doc_id and o.copy = s.copy"), "left")
+    joined = rows_near(own, spans, row).alias("o").join(spans.alias("s"), same("o", "s"), "left")
     cut = joined.select("o.doc_id", without.asNondeterministic()(F.col("o.text"), F.col("s.spans")).alias("cut"))
-    return cut.select("doc_id", "cut.text", "cut.removed_lines", "cut.removed_words")
+    whole = rows_near(own, spans, row, others=True).select("doc_id", "text", *[F.lit(0).cast("long").alias(c) for c in ("removed_lines", "removed_words")])
+    return cut.select("doc_id", "cut.text", "cut.removed_lines", "cut.removed_words").union(whole)
