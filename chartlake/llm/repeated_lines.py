@@ -14,49 +14,113 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.late_columns import rows_near
-from chartlake.llm.similar_documents import _arrow_rows, _mapped
+from chartlake.llm.similar_documents import _arrow_rows
 from chartlake.session import materialize
 
 #: A word as bytes.split() sees it, and the space after it in its line.
 WORD = re.compile(r"[^ \t\n\r\x0b\x0c]+[ \t\r\x0b\x0c]*")
-BASE = 0x9E3779B97F4A7C17
+BASE, MODULUS = 0x9E3779B97F4A7C17, 1 << 64
+#: Texts are hashed in pieces of so many bytes, for which the powers are at hand.
+PIECE = 1 << 20
+BLANK = np.isin(np.arange(256), np.frombuffer(b" \t\n\r\x0b\x0c", np.uint8))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    words = (text or "").encode("utf-8", "replace").split()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+def _powers(count: int) -> np.ndarray:
+    """Powers of the base from 0, and those of its inverse."""
+    factors = np.ones((2, count), np.uint64)
+    factors[:, 1:] = np.array([[BASE], [pow(BASE, -1, MODULUS)]], np.uint64)
+    return np.cumprod(factors, axis=1)
+
+
+POWERS = _powers(PIECE + 1)
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word's bytes (their sum, each times the power of its place in the word) and where it begins."""
+    data = np.frombuffer(text, np.uint8)
+    blank = np.ones(len(data) + 2, bool)
+    blank[1:-1] = BLANK[data]
+    borders = np.flatnonzero(blank[1:] != blank[:-1])  # where a word begins, where it ends, and so on
+    upto, back, total = np.empty(len(borders), np.uint64), np.empty(len(borders), np.uint64), 0
+    for at in range(0, len(data) + 1, PIECE):
+        piece, some = data[at : at + PIECE], slice(*np.searchsorted(borders, [at, at + PIECE]))
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(piece * POWERS[0, : len(piece)], out=sums[1:])
+        scale, inverse = pow(BASE, at, MODULUS), pow(BASE, -at, MODULUS)
+        upto[some] = sums[borders[some] - at] * np.uint64(scale) + np.uint64(total)
+        back[some] = POWERS[1, borders[some] - at] * np.uint64(inverse)
+        total = (total + scale * int(sums[-1])) % MODULUS
+    lengths = (borders[1::2] - borders[::2]).astype(np.uint64)
+    return _mixed((upto[1::2] - upto[::2]) * back[::2] + lengths * np.uint64(BASE)), borders[::2]
 
 
 def run_hashes(words: np.ndarray, begins: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
     """The hash of each run of words from one of ``begins`` up to one of ``ends``."""
-    powers = lambda base: np.cumprod(np.full(len(words), base, np.uint64))
-    upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(BASE))])
-    runs = (upto[ends] - upto[begins]) * np.append(powers(pow(BASE, -1, 1 << 64)), np.uint64(0))[begins]
-    return ((runs ^ (runs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
+    forth, back = POWERS if len(words) <= PIECE else _powers(len(words) + 1)
+    upto = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * forth[: len(words)], out=upto[1:])
+    return _mixed((upto[ends] - upto[begins]) * back[: len(words) + 1][begins]).view(np.int64)
+
+
+class Blocks(NamedTuple):
+    """Passages that follow each other and have their anchor in the same place."""
 
+    words: np.ndarray
+    text: np.ndarray  # which of the texts
+    first: np.ndarray  # the text's first word
+    begin: np.ndarray  # the first passage, by the word it begins with
+    size: np.ndarray
+    anchor: np.ndarray
 
-def anchors(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where blocks begin, and the hash of each one's anchor. A block is all passages of
-    ``least`` words that follow each other and have their anchor in the same place."""
+
+def blocks_of(texts: list[str | None], least: int) -> Blocks:
+    """The blocks of passages of ``least`` words in each text, found for all texts at once."""
+    data = [(t or "").encode("utf-8", "replace") for t in texts]
+    words, places = word_hashes(b"\n".join(data))
+    bounds = np.searchsorted(places, np.cumsum([0, *(len(d) + 1 for d in data)]))
     half = (least + 1) // 2
+    if len(words) < least:
+        nothing = np.empty(0, np.int64)
+        return Blocks(words, *[nothing] * 5)
     runs = run_hashes(words, slice(None, -half), slice(half, None))
     lowest, width, window = runs, 1, least - half + 1
     while width < window:  # the smallest of twice as many runs, or of as many as are still lacking
         step = min(width, window - width)
         lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
     # The next passage has another anchor if this one begins with its own, or a smaller run follows.
-    moves = (runs[: len(lowest) - 1] == lowest[:-1]) | (lowest[1:] < lowest[:-1])
-    begins = np.append(0, np.flatnonzero(moves) + 1)
-    return begins, lowest[begins]
+    opens = np.append(True, (runs[: len(lowest) - 1] == lowest[:-1]) | (lowest[1:] < lowest[:-1]))
+    opens[bounds[:-1][bounds[:-1] < len(opens)]] = True
+    begin = np.flatnonzero(opens)
+    text = np.searchsorted(bounds, begin, "right") - 1
+    end = np.minimum(np.append(begin[1:], len(opens)), bounds[text + 1] - least + 1)
+    whole = end > begin  # others reach into the next text
+    begin, text = begin[whole], text[whole]
+    return Blocks(words, text, bounds[text], begin, end[whole] - begin, lowest[begin])
+
+
+def _together(batches: Iterator[pa.RecordBatch], characters: int = 1_000_000) -> Iterator[list[dict]]:
+    some, held = [], 0
+    for row in _arrow_rows(batches):
+        some.append(row)
+        held += len(row["text"] or "")
+        if held > characters:
+            yield some
+            some, held = [], 0
+    if some:
+        yield some
 
 
 def without_words(text: str, spans: list[tuple[int, int]]) -> tuple[str, int, int]:
@@ -94,42 +158,42 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, text: str = "tex
     repeat with the same id and text count as one and keep the same words. A null
     text stays null."""
     own = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).withColumn("copy", F.xxhash64("text"))
-    row, longs = ["doc_id", "copy"], pa.list_(pa.int64())
+    row = ["doc_id", "copy"]
     same = lambda a, b, *more: F.expr(" and ".join([f"{a}.{c} <=> {b}.{c}" for c in [*row, *more]]))
 
-    def winnow(rows: Iterator[dict]) -> Iterator[tuple]:
-        for r in rows:
-            words = word_hashes(r["text"])
-            if len(words) >= min_words:
-                found, n = np.unique(anchors(words, min_words)[1], return_counts=True)
-                yield r["doc_id"], r["copy"], np.repeat(found, np.minimum(n, 2))  # twice is enough to repeat
+    def columns(rows: list[dict], text: np.ndarray, **more: np.ndarray | pa.Array) -> pa.RecordBatch:
+        own = {c: pa.array([r[c] for r in rows], pa.int64()).take(pa.array(text)) for c in row}
+        return pa.RecordBatch.from_pydict(own | {c: pa.array(v) if isinstance(v, np.ndarray) else v for c, v in more.items()})
+
+    def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _together(batches):
+            found = blocks_of([r["text"] for r in rows], min_words)
+            order = np.lexsort((found.anchor, found.text))
+            text, anchor = found.text[order], found.anchor[order]
+            third = np.append([False] * 2, (text[2:] == text[:-2]) & (anchor[2:] == anchor[:-2]))[: len(text)]
+            yield columns(rows, text[~third], anchor=anchor[~third])  # twice is enough to repeat
 
-    measured = materialize(_mapped(own, winnow, "doc_id long, copy long, anchors array<long>", [pa.int64(), pa.int64(), longs]), "anchors")
-    single = measured.select(*row, F.explode("anchors").alias("anchor"))
+    single = materialize(own.mapInArrow(winnow, "doc_id long, copy long, anchor long"), "anchors")
     twice = materialize(single.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
     hit = rows_near(single, twice, ["anchor"]).join(twice, "anchor").groupBy(*row).agg(F.collect_set("anchor").alias("shared"))
     hit = materialize(hit, "shared-anchors")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for r in _arrow_rows(batches):
-            words = word_hashes(r["text"])
-            begins, hashes = anchors(words, min_words)
-            ends = np.append(begins[1:], len(words) - min_words + 1)
-            shared = np.isin(hashes, np.array(r["shared"], np.int64))
-            begins, ends = begins[shared], ends[shared]
+        for rows in _together(batches):
+            words, *parts = blocks_of([r["text"] for r in rows], min_words)
+            shared = np.isin(parts[-1], np.concatenate([r["shared"] for r in rows]))
+            text, first, begin, size, anchor = (p[shared] for p in parts)
+            borders = np.append(0, np.cumsum(size))
             passages = run_hashes(words, slice(None, -min_words), slice(min_words, None))
-            sizes = ends - begins
-            borders = np.append(0, np.cumsum(sizes))
-            inside = np.repeat(begins - borders[:-1], sizes) + np.arange(borders[-1])
-            lists = pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(passages[inside]))
-            whole = run_hashes(words, begins, ends + (min_words - 1)) ^ sizes
-            columns = [hashes[shared], whole, np.full(len(begins), r["copy"]), begins]
-            ids = pa.array([r["doc_id"]] * len(begins), pa.int64())
-            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns), lists], ["doc_id", "anchor", "block", "copy", "begin", "passages"])
+            passages = passages[np.repeat(begin - borders[:-1], size) + np.arange(borders[-1])]
+            yield columns(
+                rows, text, anchor=anchor, block=run_hashes(words, begin, begin + size + (min_words - 1)) ^ size, begin=begin - first,
+                passages=pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(passages)),
+            )
 
     # Texts without a shared anchor stay where they are read.
     found = rows_near(own, hit, row).alias("o").join(hit.alias("h"), same("o", "h")).select("o.*", "h.shared")
-    blocks = materialize(found.mapInArrow(compare, "doc_id long, anchor long, block long, copy long, begin long, passages array<long>"), "blocks")
+    blocks = materialize(found.mapInArrow(compare, "doc_id long, copy long, anchor long, block long, begin long, passages array<long>"), "blocks")
     place = F.struct(*row, "begin")
     later = F.expr(f"not (doc_id <=> first.doc_id and copy = first.copy) or begin >= first.begin + {min_words}")
     span = lambda n: F.struct(F.col("begin"), (F.col("begin") + n + (min_words - 1)).alias("end")).alias("span")

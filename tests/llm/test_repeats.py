@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 from chartlake.llm.components import connected_components
-from chartlake.llm.repeated_lines import remove_repeated_lines
+from chartlake.llm.repeated_lines import remove_repeated_lines, word_hashes
 from chartlake.llm.similar_documents import keep_one_of_each, shingles, similar_documents
 from pyspark.sql import functions as F
 
@@ -135,3 +135,13 @@ def test_repeated_passages_on_odd_rows(spark):
     got = remove_repeated_lines(docs).orderBy(F.col("doc_id")).collect()
     assert [(r.doc_id, r.text, r.removed_lines) for r in got] == [(None, "x", 0), (1, None, 0), (2, "", 0), (3, long, 0), (3, long, 0), (4, "own\nown", 1)]
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_word_hashes_don_t_depend_on_the_place(monkeypatch):
+    words = ["a", "a\0", "\0a", "ab", "ba", "é", "x" * 50, "a", "日本語", "\u00a0"]
+    text = ("  \n".join(words) + " ").encode()
+    hashes = word_hashes(text)[0].tolist()
+    assert len(hashes) == len(words) and len({*hashes}) == len({*words}) and hashes[0] == hashes[7]
+    monkeypatch.setattr("chartlake.llm.repeated_lines.PIECE", 7)  # borders of pieces inside words
+    assert word_hashes(text)[0].tolist() == hashes == [h for w in words for h in word_hashes(w.encode())[0].tolist()]
+    assert word_hashes(b"")[0].tolist() == word_hashes(b" \n")[0].tolist() == []
