@@ -42,14 +42,17 @@ MARKED = "".join(
 )
 #: Punctuation that the tokenizer parts from the letter or digit before it.
 AFTER_LETTER = re.compile(rf"(?<=[^\W_{MARKED}])[.,;:!?]")
+#: Texts whose ids differ from those of their words if spaces, capitals or punctuation matter to a tokenizer.
+PROBES = ["Two  words, one's own.\n\n\tThen 3.5% (more) of İ. x", " a-b_c; naïve 日本語! http://a.b/c?d=E  ", "The the THE tHe. The", "x"]
 
 
-class WordwiseEncoder:
-    """Encodes texts with a tokenizer that lower-cases them, splits letters from
-    punctuation and never joins what a space separates.
+class Encoder:
+    """Encodes texts as the tokenizer encodes them whole.
 
-    Each distinct word is encoded once and remembered. When there are ``max_words``,
-    further ones are forgotten after their batch; common words come early."""
+    A tokenizer that lower-cases, splits letters from punctuation and never joins what
+    a space separates gets each distinct word once, and its ids are remembered. When there
+    are ``max_words``, further ones are forgotten after their batch; common words come
+    early. Any other tokenizer, as ``PROBES`` tell, gets whole texts."""
 
     def __init__(self, tokenizer_json: str, max_words: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -59,6 +62,15 @@ class WordwiseEncoder:
         self.mark = self.tokenizer.encode("\0", add_special_tokens=False).ids
         self.number: defaultdict[str, int] = defaultdict(count().__next__)  # a new word gets the next number
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+        self.by_word = all(map(np.array_equal, self.encode_words(PROBES), self.encode_whole(PROBES)))
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and how many each text has."""
+        return self.encode_words(texts) if self.by_word else self.encode_whole(texts)
+
+    def encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([*found, self.ids[:0]]), np.array([len(x) for x in found], np.int64)
 
     def learn(self, words: list[str]) -> None:
         """Adds the ids of new words. They are encoded as one text with NUL characters
@@ -74,8 +86,7 @@ class WordwiseEncoder:
         self.starts = np.append(self.starts, self.starts[-1] + ends)
         self.ids = np.append(self.ids, found)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and how many each text has."""
+    def encode_words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         split, before = [AFTER_LETTER.sub(r" \g<0>", t.replace("\n", " ")).split(" ") for t in texts], len(self.number)
         rows = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
         if new := len(self.number) - before:
@@ -93,13 +104,13 @@ class WordwiseEncoder:
         return found, np.diff(upto[np.concatenate([[0], np.cumsum([len(x) for x in split])])])
 
 
-_encoders: dict[int, WordwiseEncoder] = {}  # lives as long as the worker process, over many tasks
+_encoders: dict[int, Encoder] = {}  # lives as long as the worker process, over many tasks
 
 
-def _encoder(tokenizer_json: str, max_words: int) -> WordwiseEncoder:
+def _encoder(tokenizer_json: str, max_words: int) -> Encoder:
     key = zlib.crc32(tokenizer_json.encode())
     if key not in _encoders:
-        _encoders[key] = WordwiseEncoder(tokenizer_json)
+        _encoders[key] = Encoder(tokenizer_json)
     _encoders[key].max_words = max_words
     return _encoders[key]
 

@@ -3,13 +3,14 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from chartlake.llm.token_files import AFTER_LETTER, WordwiseEncoder, read_documents, read_sequence, write_token_files
+import pytest
+from chartlake.llm.token_files import AFTER_LETTER, Encoder, read_documents, read_sequence, write_token_files
 
 TEXTS = ["Hello, World!  it's 'so'", "", None, "a\nb\tc d ́e É <|endoftext|> x", "don't " * 3000, "1234 ß ﬁ 漢字", "Wait...what?! (a.b), 'x'. 3.5; ½. _. é: <|ENDOFTEXT|>", "a \0 b\0."]
 
 
-def tokenizer():
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+def tokenizer(name="word_bpe_49k.json"):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
@@ -19,9 +20,11 @@ def plain(rules, text):
     return Tokenizer.from_str(rules).encode(text or "", add_special_tokens=False).ids
 
 
-def test_encoding_by_words_equals_encoding_whole_texts():
-    rules = tokenizer()
-    encoder = WordwiseEncoder(rules, max_words=3)
+@pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_encoding_equals_encoding_whole_texts(name, by_word):
+    rules = tokenizer(name)
+    encoder = Encoder(rules, max_words=3)
+    assert encoder.by_word == by_word
     for _ in range(2):
         ids, counts = encoder.encode([t or "" for t in TEXTS])
         parts = np.split(ids, np.cumsum(counts)[:-1])
@@ -38,7 +41,7 @@ def test_punctuation_after_any_letter_is_encoded_as_in_whole_texts():
         if AFTER_LETTER.search(f"{c}."):
             assert whole.pre_tokenizer.pre_tokenize_str(whole.normalizer.normalize_str(f"{c}."))[-1][0] == ".", hex(ord(c))
     texts = ["TAKSİ. x", "İ! İ; a", "\u0958. x", "\ufb4b, x: y"]
-    ids, counts = WordwiseEncoder(rules).encode(texts)
+    ids, counts = Encoder(rules).encode(texts)
     assert [p.tolist() for p in np.split(ids, np.cumsum(counts)[:-1])] == [plain(rules, t) for t in texts]
 
 
