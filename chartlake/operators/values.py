@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from chartlake.functions import valuetree as vt
-from chartlake.functions.partitioning import spread
+from chartlake.functions.partitioning import join_in_slices, spread
 from chartlake.session import materialize
 
 NODES = "array<struct<path:array<string>,type:string,value_json:string,ordinal:int>>"
@@ -259,33 +259,36 @@ def rebase_values(rows: DataFrame, keys: list[str]) -> DataFrame:
     return known.select(*keys, "new_defaults").join(changes, keys, "left").select(*keys, _replay_udf("new_defaults", "changes").alias("document"))
 
 
-def form_parameters(schemas: DataFrame, documents: DataFrame, keys: list[str]) -> DataFrame:
+def form_parameters(schemas: DataFrame, documents: DataFrame, keys: list[str], on: list[str] | None = None) -> DataFrame:
     """Form-marked schema properties with the current value in each document.
 
-    ``schemas``: ``fetch_id, schema`` (JSON text); ``documents``: ``fetch_id`` of the
-    schema that each goes with, ``keys`` that identify it, ``text`` and ``is_yaml``. Each
-    schema is read once and each document once; their rows meet by path. A missing or
-    null value gives the schema's default. ``slider_value`` is the number that the value
-    begins with, like 10 of '10Gi', else the slider's least one."""
-    props = schemas.select("fetch_id", F.explode(F.from_json(_form_udf("schema"), FORM)).alias("p")).select("fetch_id", "p.*")
-    asked = documents.select("fetch_id", *keys).join(props, "fetch_id")
-    nodes = materialize(whole_nodes(documents, ["fetch_id", *keys], is_yaml=F.col("is_yaml")), "document-nodes")
-    at = lambda path, *columns: nodes.select(*[F.col(k).alias(f"_{k}") for k in ("fetch_id", *keys)], F.col("path").alias(path), *columns)
-    own = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in ("fetch_id", *keys)]
-
-    def beside(rows: DataFrame, path: str, *columns: Column) -> DataFrame:
-        """Adds columns of the node at a path, if there is one."""
-        node = at(f"_{path}", *columns)
-        return rows.join(node, [*own, F.col(path) == F.col(f"_{path}")], "left").drop(f"_{path}", *[f"_{k}" for k in ("fetch_id", *keys)])
-
-    found = beside(asked, "path", F.when(F.col("type") != "null", F.col("text")).alias("current"))
-    found = beside(found, "hidden_path", F.coalesce("same", "text").alias("shown"))
-    value = F.coalesce("current", "default_json")
+    ``schemas``: ``fetch_id, schema`` (JSON text); ``documents``: ``keys`` that identify
+    one, ``text`` and ``is_yaml``. A document goes with every schema that has the same
+    values of ``on``, by default ``fetch_id``. Each schema is read once and each document
+    once, and of a document only the values that a schema asks for are kept, so that what
+    is stored and moved grows with the documents, not with their pairs with schemas.
+
+    A missing or null value gives the schema's default. ``slider_value`` is the number that
+    the value begins with, like 10 of '10Gi', else the slider's least one."""
+    on = on or ["fetch_id"]
+    schema_of = list(dict.fromkeys(["fetch_id", *on]))
+    props = schemas.select(*schema_of, F.explode(F.from_json(_form_udf("schema"), FORM)).alias("p")).select(
+        *schema_of, "p.*", F.array_join("p.path", "/").alias("name"), F.array_join(F.expr("slice(p.path, 1, size(p.path) - 1)"), "/").alias("parent")
+    )
+    props = materialize(props, "form-properties")
+    asked = props.select(*on, F.explode(F.array("path", "hidden_path")).alias("path")).groupBy(*on).agg(F.collect_set("path").alias("asked"))
+    nodes = F.from_json(_whole_nodes_udf("text", "is_yaml", F.lit(False)), WHOLE_NODES)
+    read = spread(documents.join(asked, on), after_shuffle=True).select(*on, *keys, "asked", nodes.alias("n"))
+    node_at = lambda path: F.get("n", (F.array_position("n.path", path) - 1).cast("int"))
+    values = F.transform("asked", lambda path: F.struct(*[node_at(path)[c].alias(c) for c in ("type", "text", "same")]))
+    read = materialize(read.select(*on, *keys, F.map_from_arrays("asked", values).alias("found")), "asked-values")
+
+    current, shown = F.col("found")[F.col("path")], F.col("found")[F.col("hidden_path")]
+    value = F.coalesce(F.when(current["type"] != "null", current["text"]), "default_json")
     number = F.regexp_extract(value, r'^"?\s*(-?\d+(?:\.\d+)?)', 1).try_cast("double")
-    return found.select(
-        "fetch_id", *keys, F.array_join("path", "/").alias("path"), F.array_join(F.expr("slice(path, 1, size(path) - 1)"), "/").alias("parent"),
-        "type", "title", value.alias("value_json"),
-        (F.col("hidden") | F.coalesce(F.col("shown") == F.col("hidden_value"), F.lit(False))).alias("hidden"),
+    return join_in_slices(read, props, on, keys).select(
+        "fetch_id", *keys, F.col("name").alias("path"), "parent", "type", "title", value.alias("value_json"),
+        (F.col("hidden") | F.coalesce(F.coalesce(shown["same"], shown["text"]) == F.col("hidden_value"), F.lit(False))).alias("hidden"),
         F.coalesce(number, "slider_min").alias("slider_value"),
     )
 

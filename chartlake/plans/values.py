@@ -134,16 +134,18 @@ def form_parameters(spark: SparkSession, base: str) -> DataFrame:
     """Deployment form of every archive's schema, filled with the archive's own values
     and with those of every release of that chart version."""
     t = Tables(spark, base)
-    files = materialize(schema_files(t).where(F.coalesce("schema", F.lit("")) != ""), "schema-files")
+    chart = ["chart_name", "chart_version"]
+    files = schema_files(t).where(F.coalesce("schema", F.lit("")) != "").select("fetch_id", *chart, "schema", "values")
+    files = materialize(files, "schema-files")
     nobody = [F.lit(None).cast("string").alias(c) for c in RELEASE]
     own = files.select("fetch_id", *nobody, F.col("values").alias("text"), F.lit(True).alias("is_yaml"))
-    charts = files.select("fetch_id", "chart_name", "chart_version")
-    heads = t.release_revisions.groupBy(*RELEASE).agg(F.max(F.struct("revision", "chart_name", "chart_version")).alias("r")).select(*RELEASE, "r.*")
-    wanted = heads.join(charts, ["chart_name", "chart_version"]).select("fetch_id", *RELEASE, "revision")
+    heads = t.release_revisions.groupBy(*RELEASE).agg(F.max(F.struct("revision", *chart)).alias("r")).select(*RELEASE, "r.*")
+    wanted = heads.join(files.select(*chart), chart, "left_semi")
     # Only values of revisions that have a schema are moved.
     texts = rows_near(t.release_revisions.select(*RELEASE, "revision", "values"), wanted, RELEASE + ["revision"]).dropDuplicates(RELEASE + ["revision"])
-    installed = wanted.join(texts, RELEASE + ["revision"]).select("fetch_id", *RELEASE, F.col("values").alias("text"), F.lit(False).alias("is_yaml"))
-    return V.form_parameters(files.select("fetch_id", "schema"), own.unionByName(installed), RELEASE).drop("slider_value")
+    installed = wanted.join(texts, RELEASE + ["revision"]).select(*chart, *RELEASE, F.col("values").alias("text"), F.lit(False).alias("is_yaml"))
+    forms = V.form_parameters(files, own, RELEASE).unionByName(V.form_parameters(files, installed, RELEASE, chart))
+    return forms.drop("slider_value")
 
 
 def validate_values(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chartlake.functions import valuetree as vt
+from chartlake.functions.partitioning import join_in_slices
 from chartlake.operators import values as V
 from conftest import rows
 
@@ -128,6 +129,27 @@ def test_form_parameters(spark):
     }
 
 
+def test_what_forms_store_grows_with_documents_not_with_pairs(spark, monkeypatch):
+    stored = []
+    store = V.materialize
+    monkeypatch.setattr(V, "materialize", lambda df, purpose: stored.append(store(df, purpose)) or stored[-1])
+    schema = json.dumps({"properties": {"a": {"form": True, "default": 0}, "b": {"form": True, "hidden": "a"}}})
+    schemas = spark.range(20).selectExpr("id as fetch_id", "'c' as chart", f"'{schema}' as schema")
+    docs = spark.range(30).selectExpr("'c' as chart", "id as release", """concat('{"a": ', id, ', "x": [1, 2]}') as text""", "false as is_yaml")
+    got = V.form_parameters(schemas, docs, ["release"], ["chart"])
+    assert rows(got, "fetch_id", "release", "path", "value_json") == sorted(
+        ((f, r, *p) for f in range(20) for r in range(30) for p in (("a", str(r)), ("b", None))), key=repr
+    )
+    assert sorted(df.count() for df in stored) == [30, 40]
+
+
+def test_slices_join_every_pair_once(spark):
+    left = spark.range(50).selectExpr("if(id < 40, 'much', 'little') as k", "id as a")
+    right = spark.range(12).selectExpr("if(id < 9, 'much', 'little') as k", "id as b")
+    got = join_in_slices(left, right, ["k"], ["a"], rows=7)
+    assert rows(got, "k", "a", "b") == rows(left.join(right, "k"), "k", "a", "b")
+
+
 def test_validation():
     bad = vt.validate({"properties": {"replicas": {"type": "integer"}}, "required": ["image"], "uniqueItems": True}, {"replicas": "3"})
     assert {(tuple(v["path"]), v["keyword"]) for v in bad} == {(("replicas",), "type"), (("image",), "required"), ((), "unsupported")}
