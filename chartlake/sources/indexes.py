@@ -1,7 +1,7 @@
 """Repository index documents: reachability scan and typed parsing.
 
 An index is one YAML document per repository that lists every chart version.
-Parsing is the only step that needs Python: a vectorised UDF turns each
+Parsing is the only step that needs Python: a UDF over Arrow batches turns each
 document into a JSON array of normalised entries, and ``from_json`` plus
 ``explode`` do the rest on the JVM. Bad documents become error rows.
 """
@@ -9,8 +9,9 @@ document into a JSON array of normalised entries, and ``from_json`` plus
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -85,13 +86,17 @@ def parse_index_document(content: bytes | None) -> str | None:
     return json.dumps(out, ensure_ascii=False)
 
 
-def __parse_index_udf_impl(content: pd.Series) -> pd.Series:
-    return content.map(parse_index_document)
+def __parse_index_udf_impl(contents: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """One document at a time: parsed ones are as large as what they were read from, and
+    many of them come together."""
+    for some in contents:
+        for content in some:
+            yield pa.array([parse_index_document(content.as_py())], pa.string())
 
 
 # Marked non-deterministic so the optimizer never copies the call into a
 # pushed-down filter, which would run the Python code twice.
-_parse_index_udf = F.pandas_udf(__parse_index_udf_impl, StringType()).asNondeterministic()
+_parse_index_udf = F.arrow_udf(__parse_index_udf_impl, StringType()).asNondeterministic()
 
 
 def current_fetches(index_fetches: DataFrame) -> DataFrame:

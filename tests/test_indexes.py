@@ -1,5 +1,6 @@
 import hashlib
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from chartlake.operators import catalog as C
@@ -56,6 +57,11 @@ def test_bad_documents_are_error_rows(spark):
     assert out == [(i, None, "invalid index") for i in (1, 2, 4, 5, 6)]
 
 
+def test_parsed_documents_are_passed_on_one_at_a_time():
+    read = indexes._parse_index_udf.func(iter([pa.array([INDEX, None, INDEX]), pa.array([b"a: ["])]))
+    assert [[text is not None for text in part.to_pylist()] for part in read] == [[True], [False], [True], [False]]
+
+
 def test_build_charts_newest_first_and_deprecated_chart_dropped(spark):
     e = indexes.parse_index_entries(fetches(spark, [INDEX]))
     charts = C.build_charts(e).collect()
