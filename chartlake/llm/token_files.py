@@ -44,6 +44,8 @@ MARKED = "".join(
 AFTER_LETTER = re.compile(rf"(?<=[^\W_{MARKED}])[.,;:!?]")
 #: Texts whose ids differ from those of their words if spaces, capitals or punctuation matter to a tokenizer.
 PROBES = ["Two  words, one's own.\n\n\tThen 3.5% (more) of İ. x", " a-b_c; naïve 日本語! http://a.b/c?d=E  ", "The the THE tHe. The", "x"]
+#: New words that are encoded as one text. Memory that the tokenizer needs for long texts isn't given back afterwards.
+WORDS_AT_ONCE = 8192
 
 
 class Encoder:
@@ -90,19 +92,32 @@ class Encoder:
         split, before = [AFTER_LETTER.sub(r" \g<0>", t.replace("\n", " ")).split(" ") for t in texts], len(self.number)
         rows = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
         if new := len(self.number) - before:
-            self.learn(list(islice(reversed(self.number), new))[::-1])
+            words = list(islice(reversed(self.number), new))[::-1]
+            for i in range(0, new, WORDS_AT_ONCE):
+                self.learn(words[i : i + WORDS_AT_ONCE])
         lengths = self.starts[rows + 1] - self.starts[rows]
         upto = np.concatenate([[0], np.cumsum(lengths)])
         at = np.arange(upto[-1]) + np.repeat(self.starts[rows] - upto[:-1], lengths)
         found = self.ids[at]
         if len(self.number) > self.max_words:
-            while len(self.number) > before:
-                self.number.popitem()  # the last one added
-            self.number.default_factory = count(before).__next__
-            self.starts = self.starts[: before + 1]
-            self.ids = self.ids[: self.starts[-1]]
+            self.forget(before)
         return found, np.diff(upto[np.concatenate([[0], np.cumsum([len(x) for x in split])])])
 
+    def forget(self, kept: int) -> None:
+        """Forgets all but the first ``kept`` words."""
+        while len(self.number) > kept:
+            self.number.popitem()  # the last one added
+        self.number.default_factory = count(len(self.number)).__next__
+        self.starts = self.starts[: len(self.number) + 1]
+        self.ids = self.ids[: self.starts[-1]]
+
+    def shrink(self, kept: int) -> None:
+        """Forgets all but the first ``kept`` words and frees the memory of the others."""
+        if len(self.number) > kept:
+            self.forget(kept)
+            self.number = defaultdict(self.number.default_factory, self.number.items())
+            self.starts, self.ids = self.starts.copy(), self.ids.copy()
+
 
 _encoders: dict[int, Encoder] = {}  # lives as long as the worker process, over many tasks
 
@@ -131,6 +146,7 @@ def _slices(texts: pa.Array, chars: int = 1 << 20) -> Iterator[list[str]]:
 def write_token_files(
     docs: DataFrame, path: str, tokenizer_json: str, length: int = 2048, end_id: int = 1,
     text: str | Column = "text", doc_id: str | Column = "doc_id", max_words: int = 1_500_000,
+    kept_words: int | None = None,
 ) -> DataFrame:
     """Writes every text's ids, each followed by ``end_id``, in ascending order of
     ``doc_id``, and returns the table of files (part, path, n_docs, n_tokens).
@@ -138,7 +154,9 @@ def write_token_files(
     A null text is empty and has the end id only. Rows without an id come first;
     rows that share an id stand in the order of their texts. ``path`` is a new
     folder that all executors reach. Without rows, no file is written. Each worker
-    remembers the ids of up to ``max_words`` words; fewer take less memory and more time."""
+    remembers the ids of up to ``max_words`` words; fewer take less memory and more time.
+    Workers outlive their tasks, and so do these words, unless ``kept_words`` says how many
+    stay after each task. The memory of the others is free for later jobs of the session."""
     as_column = lambda c: F.col(c) if isinstance(c, str) else c
     docs = docs.select(as_column(doc_id).cast("long").alias("doc_id"), as_column(text).alias("text"))
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -199,6 +217,8 @@ def write_token_files(
             writer.close()
             sink.close()
             yield pa.RecordBatch.from_pylist([{"part": part, "path": name, "n_docs": n_docs, "n_tokens": n_tokens}], pa.schema([("part", pa.int32()), ("path", pa.string()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())]))
+        if kept_words is not None:
+            encoder.shrink(kept_words)
 
     return materialize(ordered.mapInArrow(write, FILE_SCHEMA), "token-files")
 

@@ -49,8 +49,8 @@ def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """Token files of all documents, and where each document is in them."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         rules = file.read()
-    # Workers still hold memory of earlier stages, so they remember fewer words.
-    files = token_files.write_token_files(docs, scratch_path(spark, "tokens"), rules, max_words=700_000)
+    # Workers still hold memory of earlier stages, so they remember fewer words. Later jobs need that memory again.
+    files = token_files.write_token_files(docs, scratch_path(spark, "tokens"), rules, max_words=700_000, kept_words=100_000)
     return token_files.read_documents(spark, files)
 
 

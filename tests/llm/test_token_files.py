@@ -4,6 +4,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from chartlake.llm import token_files
 from chartlake.llm.token_files import AFTER_LETTER, Encoder, read_documents, read_sequence, write_token_files
 
 TEXTS = ["Hello, World!  it's 'so'", "", None, "a\nb\tc d ́e É <|endoftext|> x", "don't " * 3000, "1234 ß ﬁ 漢字", "Wait...what?! (a.b), 'x'. 3.5; ½. _. é: <|ENDOFTEXT|>", "a \0 b\0."]
@@ -66,3 +67,32 @@ def test_files_give_back_every_document_in_order(spark, tmp_path):
 def test_no_documents_no_files(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert read_documents(spark, write_token_files(docs, f"{tmp_path}/none", tokenizer())).count() == 0
+
+
+def test_new_words_are_learnt_in_short_texts(monkeypatch):
+    rules, sizes = tokenizer(), []
+    encoder = Encoder(rules)
+    monkeypatch.setattr(token_files, "WORDS_AT_ONCE", 3)
+    monkeypatch.setattr(encoder, "learn", lambda words: (sizes.append(len(words)), Encoder.learn(encoder, words)))
+    for kept in (1000, 4, 0):
+        ids, counts = encoder.encode([t or "" for t in TEXTS])
+        assert [p.tolist() for p in np.split(ids, np.cumsum(counts)[:-1])] == [plain(rules, t) for t in TEXTS]
+        encoder.shrink(kept)
+        assert len(encoder.number) == len(encoder.starts) - 1 <= kept
+    assert max(sizes) == 3
+
+
+def test_workers_give_back_the_memory_of_words(spark, tmp_path):
+    rules = tokenizer() + " "  # differs from that of other tests, whose words workers may still remember
+    key = zlib.crc32(rules.encode())
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(50))) for i in range(40)], "doc_id long, text string")
+    files = write_token_files(docs, f"{tmp_path}/out", rules, kept_words=7)
+    assert read_documents(spark, files).count() == 40
+
+    def remembered(batches):
+        for batch in batches:
+            n = len(token_files._encoders[key].number) if key in token_files._encoders else -1
+            yield pa.RecordBatch.from_pydict({"n": pa.array([n] * batch.num_rows, pa.int64())})
+
+    found = {r.n for r in spark.range(64).repartition(16).mapInArrow(remembered, "n long").collect()}
+    assert max(found) == 7
